@@ -25,10 +25,14 @@ def materialize_view(df: DataFrame, name: str) -> str:
 
 
 def materialize_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
-    """Rebuild the table ``name`` in full from ``df`` (overwrite, never append)."""
+    """Rebuild the table ``name`` in full from ``df`` (overwrite, never append).
+
+    A partitioned table records dynamic partition overwrite as its own option, so a
+    later overwrite of some partitions (:func:`replace_partitions`) leaves the others.
+    """
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.saveAsTable(name)
     return name
 
@@ -67,18 +71,19 @@ def replace_partitions(spark: SparkSession, df: DataFrame, table: str, partition
     The new contents are first written to ``<table>__staged``, so the overwrite never
     reads the table it replaces and a failed run can simply be repeated.
     """
-    columns = spark.table(table).columns
-    staged = materialize_table(df.select(*columns), f"{table}__staged")
-    (
-        spark.table(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .insertInto(table)
-    )
+    target = spark.table(table)
+    if "partitionOverwriteMode" not in _table_options(spark, table):
+        raise ValueError(f"{table} was not created for partition-wise overwrite; build it with materialize_table")
+    staged = materialize_table(df.select(*target.columns), f"{table}__staged")
+    spark.table(staged).write.mode("overwrite").insertInto(table)
     for value in emptied:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition} = DATE'{value}')")
 
 
+def _table_options(spark: SparkSession, table: str) -> str:
+    return spark.sql(f"SHOW CREATE TABLE {table}").first()[0]
+
+
 def month_range_filter(start: str, end: str) -> F.Column:
     """Rows whose ``crash_date`` lies in [start, end], with the matching ``crash_month`` filter that prunes partitions."""
     start_month = F.trunc(F.lit(start).cast("date"), "month")
