@@ -37,23 +37,29 @@ def latest_versions(cleaned_refresh: DataFrame) -> DataFrame:
     )
 
 
-def upsert_crashes(table: DataFrame, latest: DataFrame) -> DataFrame:
+def upsert_crashes(table: DataFrame, latest: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The table after the merge: rows of refreshed ids replaced by their latest version."""
+    cols = columns or CLEANED_COLUMNS
     kept = table.join(latest.select("collision_id"), "collision_id", "left_anti")
-    return kept.select(*CLEANED_COLUMNS).unionByName(latest.select(*CLEANED_COLUMNS))
+    return kept.select(*cols).unionByName(latest.select(*cols))
 
 
 def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH_COLUMN, truncate_month("crash_date"))
 
 
-def changed_rows(table: DataFrame, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+def changed_rows(
+    table: DataFrame, latest: DataFrame, columns: list[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows a merge removes from the table and the rows it adds."""
-    removed = table.join(latest.select("collision_id"), "collision_id", "left_semi").select(*CLEANED_COLUMNS)
-    return removed, latest.select(*CLEANED_COLUMNS)
+    cols = columns or CLEANED_COLUMNS
+    removed = table.join(latest.select("collision_id"), "collision_id", "left_semi").select(*cols)
+    return removed, latest.select(*cols)
 
 
-def months_touched(before: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+def months_touched(
+    before: DataFrame, removed: DataFrame, added: DataFrame, columns: list[str] | None = None
+) -> DataFrame:
     """Months whose rows differ as a multiset after the merge, with row counts before and after.
 
     Only the changed rows are compared: a month changes exactly when the rows removed
@@ -62,7 +68,7 @@ def months_touched(before: DataFrame, removed: DataFrame, added: DataFrame) -> D
     delta = (
         _with_month(removed).withColumn("d", F.lit(-1))
         .unionByName(_with_month(added).withColumn("d", F.lit(1)))
-        .groupBy(MONTH_COLUMN, *CLEANED_COLUMNS)
+        .groupBy(MONTH_COLUMN, *(columns or CLEANED_COLUMNS))
         .agg(F.sum("d").alias("d"))
     )
     per_month = delta.groupBy(MONTH_COLUMN).agg(
@@ -99,6 +105,20 @@ def refresh_change_summary(table: DataFrame, latest: DataFrame) -> DataFrame:
     return latest.select("collision_id").join(per_id, "collision_id", "left").select("collision_id", status.alias("status"))
 
 
+def newer_than_stored(table: DataFrame, latest: DataFrame, version: str = "extracted_at") -> DataFrame:
+    """The ``latest`` rows whose version is newer than every stored row of their id (rows without a version are oldest)."""
+    stored = (
+        table.join(latest.select("collision_id"), "collision_id", "left_semi")
+        .groupBy("collision_id")
+        .agg(F.max(version).alias("stored_version"))
+    )
+    return (
+        latest.join(stored, "collision_id", "left")
+        .where(F.col("stored_version").isNull() | (F.col(version) > F.col("stored_version")))
+        .drop("stored_version")
+    )
+
+
 def late_reported_crashes(refresh: DataFrame, min_delay_days: int = 30) -> DataFrame:
     """Refresh rows extracted at least ``min_delay_days`` calendar days after the crash date, once each."""
     rows = refresh.select(

@@ -29,17 +29,24 @@ def apply_refresh(spark: SparkSession, table: str, refresh_rows: DataFrame) -> t
 
 
 def merge_latest(spark: SparkSession, table: str, latest: DataFrame) -> tuple[str, list, list]:
-    """Merge one-row-per-id ``latest`` versions into ``table``; see :func:`apply_refresh`."""
+    """Merge one-row-per-id ``latest`` versions into ``table``; see :func:`apply_refresh`.
+
+    Columns of ``table`` other than the month travel with the rows (a stored version
+    column such as ``extracted_at`` included).
+    """
     before = spark.table(table)
-    removed, added = refresh.changed_rows(before, latest)
-    months_table = materialize_table(refresh.months_touched(before, removed, added), f"{table}__months")
+    columns = [c for c in before.columns if c != MONTH_COLUMN]
+    removed, added = refresh.changed_rows(before, latest, columns)
+    months_table = materialize_table(refresh.months_touched(before, removed, added, columns), f"{table}__months")
     # The touched months are partition values: at most one per calendar month of history.
     touched_rows = spark.table(months_table).select(MONTH_COLUMN, "rows_after").collect()
     touched = [r[MONTH_COLUMN] for r in touched_rows]
     emptied = [r[MONTH_COLUMN] for r in touched_rows if r["rows_after"] == 0]
     if touched:
         in_touched = F.col(MONTH_COLUMN).isin(touched)
-        after = refresh.upsert_crashes(before.where(in_touched), with_month(latest, "crash_date").where(in_touched))
+        after = refresh.upsert_crashes(
+            before.where(in_touched), with_month(latest, "crash_date").where(in_touched), columns
+        )
         replace_partitions(spark, with_month(after, "crash_date"), table, MONTH_COLUMN, emptied)
     return months_table, touched, emptied
 
