@@ -136,7 +136,7 @@ def failed_columns(df: DataFrame, columns: list[str] | None = None) -> Column:
 
 def rejected_crash_rows(raw: DataFrame) -> DataFrame:
     """The raw rows cleaning drops: the raw ``collision_id`` and the cleaned columns that came out null."""
-    parsed = parse_crashes(raw, keep={"raw_collision_id": F.col("collision_id")})
+    parsed = parse_crashes(raw, keep={"raw_collision_id": F.col("collision_id").try_cast("bigint")})
     return (
         parsed.select(F.col("raw_collision_id").alias("collision_id"), failed_columns(parsed).alias("failed_columns"))
         .where(F.size("failed_columns") > 0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crashlens.operators import cleaning, reports
 from crashlens.plans.star import build_models
 from crashlens.plans.warehouse import LANDING_TABLE, WAREHOUSE_TABLE, load_warehouse_from_files
-from crashlens.plans.workspace import new_workspace
+from crashlens.plans.workspace import STAGED_CRASHES_SQL, new_workspace
 from crashlens.operators.quality import check_unique
 from crashlens.schema import MODELS, UNIQUE_ID_MODELS
 from crashlens.session import create_database
@@ -73,3 +73,21 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rebuild over ``crash_records``, into a fresh workspace; returns each stage's row count."""
     ws = new_workspace(spark, "daily")
     return daily_refresh_job(spark, f"{data_dir.rstrip('/')}/crash_records.parquet", ws.folder, ws.database)
+
+
+# DuckDB SQL stating the stage row counts of the daily rebuild over crash_records.
+DAILY_REFRESH_SQL = f"""{STAGED_CRASHES_SQL}
+SELECT 'raw' AS stage, (SELECT count(*) FROM crash_records) AS row_count
+UNION ALL SELECT 'cleaned', (SELECT count(*) FROM cleaned)
+UNION ALL SELECT 'warehouse', (SELECT count(*) FROM cleaned)
+UNION ALL SELECT 'staging_accidents', (SELECT count(*) FROM staged)
+UNION ALL SELECT 'accidents_fact',
+  (SELECT count(*) FROM (SELECT DISTINCT collision_id, crash_date, crash_time, crash_timestamp FROM staged))
+UNION ALL SELECT 'location_dim', (SELECT count(*) FROM (SELECT DISTINCT zip_code, borough, street_name FROM staged))
+UNION ALL SELECT 'contributing_factors_dim', (SELECT count(*) FROM staged)
+UNION ALL SELECT 'vehicle_types_dim', (SELECT count(*) FROM staged)
+UNION ALL SELECT 'accidents_by_borough', (SELECT count(DISTINCT borough) FROM staged)
+UNION ALL SELECT 'accidents_by_hour', (SELECT count(DISTINCT hour(crash_timestamp)) FROM staged)
+UNION ALL SELECT 'contributing_factor_share', (SELECT count(DISTINCT contributing_factor) FROM staged)
+UNION ALL SELECT 'riskiest_neighborhoods',
+  (SELECT least(10, count(*)) FROM (SELECT DISTINCT borough, zip_code FROM staged))"""

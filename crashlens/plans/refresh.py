@@ -20,11 +20,13 @@ from crashlens.sources.tables import materialize_table, partition_by_month, repl
 def apply_refresh(spark: SparkSession, table: str, refresh_rows: DataFrame) -> tuple[str, list, list]:
     """Merge ``refresh_rows`` (raw refresh rows) into the month-partitioned ``table`` by collision id.
 
-    Writes the latest versions and the touched months next to ``table`` (``<table>__latest``,
-    ``<table>__months``) and rewrites only the touched months.  Returns the months table's
-    name, the touched months and the months left empty.
+    Writes the cleaned refresh rows, their latest versions and the touched months next to
+    ``table`` (``<table>__refresh``, ``<table>__latest``, ``<table>__months``) and rewrites
+    only the touched months.  Returns the months table's name, the touched months and
+    the months left empty.
     """
-    latest_table = materialize_table(refresh.latest_versions(refresh.clean_refresh(refresh_rows)), f"{table}__latest")
+    cleaned = materialize_table(refresh.clean_refresh(refresh_rows), f"{table}__refresh")
+    latest_table = materialize_table(refresh.latest_versions(spark.table(cleaned)), f"{table}__latest")
     return merge_latest(spark, table, spark.table(latest_table))
 
 
@@ -92,9 +94,17 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each refreshed crash id classified as ``insert``, ``update`` or ``unchanged``."""
-    latest = refresh.latest_versions(refresh.clean_refresh(read_table(spark, data_dir, "crash_refresh")))
-    return refresh.refresh_change_summary(cleaned_crashes(spark, data_dir), latest)
+    """Each refreshed crash id classified as ``insert``, ``update`` or ``unchanged``.
+
+    The cleaned table and the cleaned refresh are written first, as they are in a
+    running deployment, so the comparison joins two plain scans.
+    """
+    ws = new_workspace(spark, "change_summary")
+    table = _crash_table(spark, data_dir, ws)
+    cleaned = materialize_table(
+        refresh.clean_refresh(read_table(spark, data_dir, "crash_refresh")), ws.table("refresh_cleaned")
+    )
+    return refresh.refresh_change_summary(spark.table(table), refresh.latest_versions(spark.table(cleaned)))
 
 
 def late_reported_crashes(spark: SparkSession, data_dir: str) -> DataFrame:

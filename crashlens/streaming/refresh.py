@@ -26,7 +26,8 @@ def create_versioned_table(spark: SparkSession, cleaned: DataFrame, table: str)
 
 def merge_refresh_batch(spark: SparkSession, table: str, batch: DataFrame) -> list:
     """Merge one batch of raw refresh rows into ``table``; returns the months rewritten."""
-    latest = refresh.latest_versions(refresh.clean_refresh(batch))
+    cleaned = materialize_table(refresh.clean_refresh(batch), f"{table}__batch_clean")
+    latest = refresh.latest_versions(spark.table(cleaned))
     newer = refresh.newer_than_stored(spark.table(table), latest, VERSION_COLUMN)
     staged = materialize_table(newer, f"{table}__batch")
     _, touched, _ = merge_latest(spark, table, spark.table(staged))
