@@ -12,9 +12,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that suit this workload on a cluster: adaptive execution re-plans joins and
-# partition counts from runtime sizes, and splits skewed join partitions.
+# partition counts from runtime sizes, and splits skewed join partitions.  Constraint
+# propagation is off because the parsing expressions of cleaning are large: inferring
+# constraints for a join of two parsed inputs can take minutes of optimizer time.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
