@@ -132,3 +132,52 @@ def row_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
     """``(stage, row_count)`` for each named frame, in the given order."""
     parts = [df.select(F.lit(name).alias("stage"), F.count(F.lit(1)).alias("row_count")) for name, df in stages.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+def injury_total_mismatches(staged: DataFrame) -> DataFrame:
+    """Staged rows whose persons injured or killed differ from the sum over pedestrians, cyclists and motorists."""
+    injured = F.col("pedestrians_injured") + F.col("cyclists_injured") + F.col("motorists_injured")
+    killed = F.col("pedestrians_killed") + F.col("cyclists_killed") + F.col("motorists_killed")
+    return staged.select(
+        "collision_id",
+        "crash_date",
+        "persons_injured",
+        injured.alias("group_injured"),
+        "persons_killed",
+        killed.alias("group_killed"),
+    ).where(
+        ~F.col("persons_injured").eqNullSafe(F.col("group_injured"))
+        | ~F.col("persons_killed").eqNullSafe(F.col("group_killed"))
+    )
+
+
+# Whitespace that street spellings vary in: space, tab, line breaks and the no-break space.
+STREET_SPACE = "[ \t\r\n\u00a0]"
+
+
+def street_key(c: Column | str) -> Column:
+    """Street text with outer whitespace removed, inner runs collapsed to one space, lower case."""
+    c = F.col(c) if isinstance(c, str) else c
+    trimmed = F.regexp_replace(c, f"^{STREET_SPACE}+|{STREET_SPACE}+$", "")
+    return F.lower(F.regexp_replace(trimmed, f"{STREET_SPACE}+", " "))
+
+
+def street_spelling_variants(location: DataFrame) -> DataFrame:
+    """Streets of one (zip_code, borough) stored in several spellings that differ only in spacing or case."""
+    keyed = location.select("zip_code", "borough", "street_name", street_key("street_name").alias("street_key"))
+    return (
+        keyed.groupBy("zip_code", "borough", "street_key")
+        .agg(F.count_distinct("street_name").alias("spellings"), F.array_sort(F.collect_set("street_name")).alias("variants"))
+        .where(F.col("spellings") > 1)
+    )
+
+
+def key_collisions(df: DataFrame, dimension: str, key: str, values: list[str]) -> DataFrame:
+    """Keys of ``dimension`` shared by more than one distinct combination of ``values``."""
+    distinct = df.select(key, *values).distinct()
+    return (
+        distinct.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("distinct_values"))
+        .where(F.col("distinct_values") > 1)
+        .select(F.lit(dimension).alias("dimension"), F.col(key).alias("key"), "distinct_values")
+    )

@@ -238,3 +238,58 @@ UNION ALL SELECT 'contributing_factors_dim', (SELECT count(*) FROM staged),
   (SELECT count(*) FROM (SELECT collision_id FROM staged GROUP BY 1 HAVING count(*) > 1))
 UNION ALL SELECT 'vehicle_types_dim', (SELECT count(*) FROM staged),
   (SELECT count(*) FROM (SELECT collision_id FROM staged GROUP BY 1 HAVING count(*) > 1))"""
+
+
+def injury_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged crashes whose persons totals disagree with the sum of the three road-user groups."""
+    return quality.injury_total_mismatches(staged_crashes(spark, data_dir))
+
+
+def street_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location-dimension streets stored in several spellings within one borough and ZIP code."""
+    return quality.street_spelling_variants(models.location_dim(staged_crashes(spark, data_dir)))
+
+
+def dimension_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension keys shared by different descriptive values; empty unless the 60-bit hash collides."""
+    staged = staged_crashes(spark, data_dir)
+    location = models.location_dim_keys(models.location_dim(staged))
+    factors = models.factor_dim_keys(models.contributing_factors_dim(staged))
+    vehicles = models.vehicle_dim_keys(models.vehicle_types_dim(staged))
+    return (
+        quality.key_collisions(location, LOCATION_DIM, "dim_location_key", ["zip_code", "borough", "street_name"])
+        .unionByName(
+            quality.key_collisions(factors, FACTOR_DIM, "dim_contributing_factors_key", ["contributing_factor"])
+        )
+        .unionByName(quality.key_collisions(vehicles, VEHICLE_DIM, "dim_vehicle_types_key", ["vehicle_type"]))
+    )
+
+
+INJURY_TOTAL_MISMATCHES_SQL = f"""{STAGED_CRASHES_SQL}
+SELECT collision_id, crash_date, persons_injured,
+  pedestrians_injured + cyclists_injured + motorists_injured AS group_injured, persons_killed,
+  pedestrians_killed + cyclists_killed + motorists_killed AS group_killed
+FROM staged
+WHERE persons_injured IS DISTINCT FROM pedestrians_injured + cyclists_injured + motorists_injured
+   OR persons_killed IS DISTINCT FROM pedestrians_killed + cyclists_killed + motorists_killed"""
+_SPACE_SQL = "[ \t\r\n\u00a0]"
+STREET_SPELLING_VARIANTS_SQL = f"""{STAGED_CRASHES_SQL}, keyed AS (
+  SELECT zip_code, borough, street_name,
+    lower(regexp_replace(regexp_replace(street_name, '^{_SPACE_SQL}+|{_SPACE_SQL}+$', '', 'g'),
+      '{_SPACE_SQL}+', ' ', 'g')) AS street_key
+  FROM (SELECT DISTINCT zip_code, borough, street_name FROM staged)
+)
+SELECT zip_code, borough, street_key, count(DISTINCT street_name) AS spellings,
+  list_sort(list(DISTINCT street_name)) AS variants
+FROM keyed GROUP BY 1, 2, 3 HAVING count(DISTINCT street_name) > 1"""
+DIMENSION_KEY_COLLISIONS_SQL = f"""{STAGED_CRASHES_SQL}, loc AS (
+  SELECT DISTINCT {_KEY_SQL.format("CAST(zip_code AS VARCHAR) || '-' || borough || '-' || street_name")} AS k,
+    zip_code, borough, street_name FROM staged
+), fac AS (
+  SELECT DISTINCT {_KEY_SQL.format("contributing_factor")} AS k, contributing_factor FROM staged
+), veh AS (
+  SELECT DISTINCT {_KEY_SQL.format("vehicle_type")} AS k, vehicle_type FROM staged
+)
+SELECT 'location_dim' AS dimension, k AS key, count(*) AS distinct_values FROM loc GROUP BY k HAVING count(*) > 1
+UNION ALL SELECT 'contributing_factors_dim', k, count(*) FROM fac GROUP BY k HAVING count(*) > 1
+UNION ALL SELECT 'vehicle_types_dim', k, count(*) FROM veh GROUP BY k HAVING count(*) > 1"""

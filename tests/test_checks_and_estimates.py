@@ -98,3 +98,27 @@ def test_sample_size_and_membership(spark, data_root):
     k = sample.count()
     assert abs(k - 0.01 * n) <= 4 * math.sqrt(n * 0.0099)
     assert sample.exceptAll(staged).count() == 0
+
+
+def test_street_spelling_variants(spark):
+    # made-up streets: padded, doubled inner space, lower case and a no-break space
+    rows = [(11207, "Brooklyn", s) for s in ["1 AVENUE", "1 AVENUE   ", "1  AVENUE", "1 avenue", "1 AVENUE ", "2 AVENUE"]]
+    rows.append((11208, "Brooklyn", " 1 AVENUE"))
+    location = spark.createDataFrame(rows, "zip_code bigint, borough string, street_name string")
+    got = quality.street_spelling_variants(location).collect()
+    assert len(got) == 1 and got[0].zip_code == 11207 and got[0].spellings == 5
+
+
+def test_key_collisions_report_shared_keys(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (2, "c")], "k bigint, v string")
+    got = quality.key_collisions(df, "dim", "k", ["v"]).collect()
+    assert [(r.dimension, r.key, r.distinct_values) for r in got] == [("dim", 1, 2)]
+
+
+def test_injury_total_mismatches(spark):
+    from crashlens.operators.cleaning import clean_crashes
+
+    rows = [crash(1, injured=2), crash(2, injured=3, number_of_motorist_injured=1)]
+    staged = models.staging_accidents(clean_crashes(raw_rows(spark, rows)))
+    got = quality.injury_total_mismatches(staged).collect()
+    assert [(r.collision_id, r.persons_injured, r.group_injured) for r in got] == [(2, 3, 1)]

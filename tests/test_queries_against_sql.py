@@ -38,6 +38,9 @@ CASES = {
     "zip_codes_in_several_boroughs": (star.zip_codes_in_several_boroughs, star.ZIP_CODES_IN_SEVERAL_BOROUGHS_SQL),
     "check_unique_collision_ids": (star.check_unique_collision_ids, star.CHECK_UNIQUE_COLLISION_IDS_SQL),
     "build_star_schema": (star.build_star_schema, star.BUILD_STAR_SCHEMA_SQL),
+    "injury_total_mismatches": (star.injury_total_mismatches, star.INJURY_TOTAL_MISMATCHES_SQL),
+    "street_spelling_variants": (star.street_spelling_variants, star.STREET_SPELLING_VARIANTS_SQL),
+    "dimension_key_collisions": (star.dimension_key_collisions, star.DIMENSION_KEY_COLLISIONS_SQL),
     "clean_crashes": (ingest.clean_crashes, ingest.CLEAN_CRASHES_SQL),
     "clean_crash_extract": (ingest.clean_crash_extract, ingest.CLEAN_CRASH_EXTRACT_SQL),
     "clean_all_feeds": (ingest.clean_all_feeds, ingest.CLEAN_ALL_FEEDS_SQL),
@@ -70,6 +73,7 @@ ODD = [
     "rejected_crash_rows", "duplicate_crash_rows", "conflicting_collision_versions", "riskiest_neighborhoods",
     "riskiest_streets", "upsert_crash_refresh", "months_touched_by_refresh", "incremental_fact_refresh",
     "refresh_change_summary", "late_reported_crashes", "zip_codes_in_several_boroughs", "daily_refresh",
+    "injury_total_mismatches", "street_spelling_variants",
 ]
 
 
