@@ -28,18 +28,14 @@ def parse_date(c: Column | str) -> Column:
 
 
 def format_time(c: Column | str) -> Column:
-    """Normalize a time of day: ``2:39`` gives ``02:39:00``; any other shape gives null."""
+    """Normalize a time of day: ``2:39`` gives ``02:39:00``; any other shape gives null.
+
+    One regular-expression match validates the shape; plain string functions pad it.
+    """
     c = _col(c)
-    hour = F.regexp_extract(c, TIME_OF_DAY_PATTERN, 1)
-    minute = F.regexp_extract(c, TIME_OF_DAY_PATTERN, 2)
-    second = F.regexp_extract(c, TIME_OF_DAY_PATTERN, 4)
-    padded = F.concat_ws(
-        ":",
-        F.lpad(hour, 2, "0"),
-        minute,
-        F.when(second == "", F.lit("00")).otherwise(second),
-    )
-    return F.when(c.rlike(TIME_OF_DAY_PATTERN), padded)
+    padded = F.when(F.substring(c, 2, 1) == ":", F.concat(F.lit("0"), c)).otherwise(c)
+    full = F.when(F.length(padded) == 5, F.concat(padded, F.lit(":00"))).otherwise(padded)
+    return F.when(c.rlike(TIME_OF_DAY_PATTERN), full)
 
 
 def cast_time_strict(c: Column | str) -> Column:

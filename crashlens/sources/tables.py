@@ -24,12 +24,19 @@ def materialize_view(df: DataFrame, name: str) -> str:
     return name
 
 
-def materialize_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+def materialize_table(
+    df: DataFrame, name: str, partition_by: list[str] | None = None, rebalance: bool = True
+) -> str:
     """Rebuild the table ``name`` in full from ``df`` (overwrite, never append).
 
     A partitioned table records dynamic partition overwrite as its own option, so a
     later overwrite of some partitions (:func:`replace_partitions`) leaves the others.
+    With ``rebalance``, rows are first shuffled by the partition columns and adaptive
+    execution sizes the write tasks: a large partition is split over several tasks and
+    small ones share one, so each partition gets a few well-sized files.
     """
+    if partition_by and rebalance:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
@@ -62,7 +69,7 @@ def partition_by_month(df: DataFrame, table: str, ts: str = "crash_timestamp", c
     staged = with_month(df, ts)
     if cluster:
         staged = cluster_by(staged, MONTH_COLUMN, cluster, "collision_id" if "collision_id" in df.columns else None)
-    return materialize_table(staged, table, [MONTH_COLUMN])
+    return materialize_table(staged, table, [MONTH_COLUMN], rebalance=not cluster)
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, table: str, partition: str, emptied: list) -> None:
@@ -75,7 +82,7 @@ def replace_partitions(spark: SparkSession, df: DataFrame, table: str, partition
     if "partitionOverwriteMode" not in _table_options(spark, table):
         raise ValueError(f"{table} was not created for partition-wise overwrite; build it with materialize_table")
     staged = materialize_table(df.select(*target.columns), f"{table}__staged")
-    spark.table(staged).write.mode("overwrite").insertInto(table)
+    spark.table(staged).hint("rebalance", partition).write.mode("overwrite").insertInto(table)
     for value in emptied:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition} = DATE'{value}')")
 

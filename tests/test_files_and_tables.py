@@ -105,7 +105,8 @@ def test_warehouse_layout_and_partition_pruning(spark, data_root):
         assert boroughs == sorted(boroughs)
     ranged = warehouse.crashes_between(spark, table, "2020-03-01", "2021-06-30")
     plan = ranged._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(crash_month" in plan
+    partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "crash_month" in partition_filters and "2020-03-01" in partition_filters
     assert ranged.where(~F.col("crash_date").between("2020-03-01", "2021-06-30")).count() == 0
     # a second load replaces both tables instead of appending
     rows = spark.table(table).count()
