@@ -45,6 +45,29 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed(present) if present else df
 
 
+def convert(c: Column, dtype, to: str) -> Column:
+    """Convert one column to ``to`` with the feed's lenient rules; values that do not convert become null.
+
+    Integers keep the integer part of signed-decimal text, dates read ``M/d/yyyy`` or ISO,
+    ``time`` gives ``HH:mm:ss`` text, and ``string`` keeps text exactly.
+    """
+    if to in ("int", "bigint", "smallint", "tinyint"):
+        return lenient_integer(c, to, dtype)
+    if to == "date":
+        return _date(c, dtype)
+    if to == "time":
+        return _time(c, dtype)
+    if to == "string":
+        return c.cast("string")
+    return c.try_cast(to)
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Convert the named columns to their types in one projection; bad values become null."""
+    dtypes = {f.name: f.dataType for f in df.schema.fields}
+    return df.withColumns({n: convert(F.col(n), dtypes[n], t) for n, t in types.items() if n in dtypes})
+
+
 def drop_incomplete_rows(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
     """Drop every row with a null in any column of ``subset`` (all columns by default)."""
     return df.na.drop(how="any", subset=subset)
@@ -77,10 +100,10 @@ def cleaned_columns(df: DataFrame) -> dict[str, Column]:
     exprs["crash_time"] = _time(F.col("crash_time"), types["crash_time"])
     for name in TEXT_COLUMNS:
         exprs[name] = empty_to_null(F.col(name).cast("string"))
-    exprs["zip_code"] = lenient_integer("zip_code", "int", types["zip_code"])
+    exprs["zip_code"] = convert(F.col("zip_code"), types["zip_code"], "int")
     for name in MEASURES:
-        exprs[name] = lenient_integer(name, "int", types[name])
-    exprs["collision_id"] = lenient_integer("collision_id", "bigint", types["collision_id"])
+        exprs[name] = convert(F.col(name), types[name], "int")
+    exprs["collision_id"] = convert(F.col("collision_id"), types["collision_id"], "bigint")
     exprs["crash_timestamp"] = build_timestamp(exprs["crash_date"], exprs["crash_time"])
     return {name: exprs[name] for name in CLEANED_COLUMNS}
 

@@ -47,6 +47,18 @@ def clean_feed_files(spark: SparkSession, raw_path: str, output: str) -> DataFra
     return spark.read.parquet(output)
 
 
+def clean_feed_csv(spark: SparkSession, raw_csv: str, output: str) -> DataFrame:
+    """Clean raw crash CSV files (typed scan by header name) into Parquet at ``output``; returns the written rows."""
+    parquet_sink(cleaning.clean_crashes(csv_scan_typed(spark, raw_csv)), output)
+    return spark.read.parquet(output)
+
+
+def extract_feed_csv(spark: SparkSession, raw_csv: str, output: str) -> DataFrame:
+    """Turn raw crash CSV files into the 17-column extract, written as CSV at ``output``; returns it read back."""
+    csv_sink(cleaning.extract_crashes(csv_scan_typed(spark, raw_csv)), output)
+    return csv_scan_typed(spark, output, EXTRACT_TYPES)
+
+
 def clean_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned crash table, written as Parquet and read back."""
     ws = new_workspace(spark, "clean")

@@ -120,3 +120,24 @@ def test_extract_cleans_like_the_feed(spark):
     from_feed = cleaning.clean_crashes(raw)
     from_extract = cleaning.clean_crashes(cleaning.extract_crashes(raw))
     assert sorted(from_feed.collect()) == sorted(from_extract.collect())
+
+
+def test_cast_columns_is_lenient(spark):
+    df = spark.createDataFrame([("11208.0", "2", "x", "9/1/2021", "7:05")], "z string, n string, s string, d string, t string")
+    row = cleaning.cast_columns(df, {"z": "int", "n": "bigint", "s": "int", "d": "date", "t": "time"}).first()
+    assert (row.z, row.n, row.s, row.d, row.t) == (11208, 2, None, datetime.date(2021, 9, 1), "07:05:00")
+
+
+def test_csv_feed_jobs_match_parquet_jobs(spark, data_root):
+    from crashlens.plans import ingest
+    from crashlens.plans.workspace import new_workspace
+    from crashlens.sources.csv import csv_sink
+
+    data_dir = f"{data_root}/sf0.001"
+    ws = new_workspace(spark, "t_feed_csv")
+    raw = spark.read.parquet(f"{data_dir}/crash_records.parquet")
+    csv_sink(raw, ws.path("raw_csv"))
+    cleaned = ingest.clean_feed_csv(spark, ws.path("raw_csv"), ws.path("cleaned"))
+    assert sorted(cleaned.collect()) == sorted(cleaning.clean_crashes(raw).collect())
+    extract = ingest.extract_feed_csv(spark, ws.path("raw_csv"), ws.path("extract"))
+    assert extract.count() == raw.count()
