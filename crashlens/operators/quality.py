@@ -47,7 +47,7 @@ def _fits(c: Column, dtype: DataType, declared: str) -> Column:
         if isinstance(dtype, IntegralType):
             return F.lit(True)
         text = c if isinstance(dtype, StringType) else c.cast("string")
-        return F.trim(text).rlike(r"^[+-]?[0-9]+$") & F.trim(text).try_cast("bigint").isNotNull()
+        return text.try_cast("bigint").isNotNull()
     if declared == "date":
         if isinstance(dtype, (DateType, TimestampType, TimestampNTZType)):
             return F.lit(True)
