@@ -23,15 +23,12 @@ from crashlens.schema import (
     RAW_COUNT_COLUMNS,
     RENAMES,
     TEXT_COLUMNS,
+    normalized_name,
 )
 
-# Columns that only the extract has; cleaning does not keep them.
-EXTRACT_ONLY_COLUMNS = ["crash_year", "year"]
-
-
 def normalize_names(df: DataFrame) -> DataFrame:
     """Lower-case each column name and turn each space into an underscore."""
-    return df.toDF(*[c.strip().lower().replace(" ", "_") for c in df.columns])
+    return df.toDF(*[normalized_name(c) for c in df.columns])
 
 
 def drop_columns(df: DataFrame, names: list[str]) -> DataFrame:

@@ -7,6 +7,12 @@ names as arguments; the crash-specific lists live here.
 
 from __future__ import annotations
 
+
+def normalized_name(header: str) -> str:
+    """Feed header to column name: trimmed, lower case, spaces as underscores (``CRASH DATE`` -> ``crash_date``)."""
+    return header.strip().lower().replace(" ", "_")
+
+
 # Raw feed columns, in the feed's order, as lower-case names with spaces turned into
 # underscores.  Integer columns are typed bigint; everything else is text.
 RAW_COLUMNS = [

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.dates import datetime_part, format_time, parse_date
-from crashlens.schema import RAW_TYPES
+from crashlens.schema import RAW_TYPES, normalized_name
 
 # Options shared by reads and writes: a header row, and doubled quotes inside quoted text.
 CSV_READ_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "mode": "PERMISSIVE"}
@@ -26,11 +26,6 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def normalized_name(name: str) -> str:
-    """Feed header to column name: lower case, spaces as underscores."""
-    return name.strip().lower().replace(" ", "_")
-
-
 def _typed(column: str, kind: str) -> F.Column:
     c = F.col(f"`{column}`")
     if kind == "bigint":

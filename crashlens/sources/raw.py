@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.schema import RAW_COLUMNS, RAW_TYPES, normalized_name
+
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet folder, file or wildcard."""
@@ -22,13 +24,11 @@ def read_raw_feed(spark: SparkSession, path: str) -> DataFrame:
     Integers are 64-bit, dates and times stay text (cleaning parses them); columns are
     matched by name, so a file with another column order reads the same.
     """
-    from crashlens.operators.cleaning import normalize_names
-    from crashlens.schema import RAW_COLUMNS, RAW_TYPES
-
-    df = normalize_names(spark.read.parquet(path))
+    df = spark.read.parquet(path)
+    df = df.toDF(*[normalized_name(c) for c in df.columns])
     missing = [c for c in RAW_COLUMNS if c not in df.columns]
     if missing:
         raise ValueError(f"raw crash files lack declared columns {missing}")
     return df.select(
-        *[F.col(c).cast("bigint" if RAW_TYPES[c] == "bigint" else "string").alias(c) for c in RAW_COLUMNS]
+        *[F.col(c).try_cast("bigint" if RAW_TYPES[c] == "bigint" else "string").alias(c) for c in RAW_COLUMNS]
     )
