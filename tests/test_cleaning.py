@@ -141,3 +141,11 @@ def test_csv_feed_jobs_match_parquet_jobs(spark, data_root):
     assert sorted(cleaned.collect()) == sorted(cleaning.clean_crashes(raw).collect())
     extract = ingest.extract_feed_csv(spark, ws.path("raw_csv"), ws.path("extract"))
     assert extract.count() == raw.count()
+
+
+def test_strict_time_cast_fails_on_raw_feed_times(spark, data_root):
+    raw = spark.read.parquet(f"{data_root}/sf0.001/crash_records.parquet")
+    with pytest.raises(Exception, match="malformed time of day"):
+        raw.select(cast_time_strict("crash_time")).collect()
+    cleaned = cleaning.clean_crashes(raw)
+    assert cleaned.select(cast_time_strict("crash_time")).count() == cleaned.count()
