@@ -51,6 +51,15 @@ def borough_hour_heatmap(staged: DataFrame) -> DataFrame:
     )
 
 
+def weekday_hour_heatmap(staged: DataFrame) -> DataFrame:
+    """Crashes per (borough, ISO weekday 1=Monday..7=Sunday, hour of day) that occurs."""
+    return staged.groupBy(
+        "borough",
+        (F.weekday("crash_date") + 1).alias("crash_weekday"),
+        hour_of_day("crash_timestamp").alias("crash_hour"),
+    ).agg(F.count(F.lit(1)).alias("accidents"))
+
+
 def contributing_factor_share(staged: DataFrame) -> DataFrame:
     """Pie chart: crashes per exact factor text and each factor's share of all crashes."""
     counts = staged.groupBy("contributing_factor").agg(F.count(F.lit(1)).alias("accidents"))

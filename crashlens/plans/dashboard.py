@@ -53,6 +53,11 @@ def borough_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.borough_hour_heatmap(staged_crashes(spark, data_dir))
 
 
+def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes per borough, weekday and hour of day."""
+    return reports.weekday_hour_heatmap(staged_crashes(spark, data_dir))
+
+
 def factor_share_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contributing factor's share of the crashes of its borough."""
     return reports.factor_share_by_borough(staged_crashes(spark, data_dir))
@@ -91,6 +96,10 @@ BOROUGH_HOUR_HEATMAP_SQL = (
     f"{STAGED_CRASHES_SQL} SELECT borough, CAST(hour(crash_timestamp) AS INTEGER) AS crash_hour, "
     "count(*) AS accidents FROM staged GROUP BY 1, 2"
 )
+WEEKDAY_HOUR_HEATMAP_SQL = (
+    f"{STAGED_CRASHES_SQL} SELECT borough, CAST(isodow(crash_date) AS INTEGER) AS crash_weekday, "
+    "CAST(hour(crash_timestamp) AS INTEGER) AS crash_hour, count(*) AS accidents FROM staged GROUP BY 1, 2, 3"
+)
 CONTRIBUTING_FACTOR_SHARE_SQL = (
     f"{STAGED_CRASHES_SQL} SELECT contributing_factor, count(*) AS accidents, "
     "count(*) / (SELECT count(*) FROM staged)::DOUBLE AS share FROM staged GROUP BY 1"

@@ -17,6 +17,7 @@ CASES = {
     "contributing_factor_share": (dashboard.contributing_factor_share, dashboard.CONTRIBUTING_FACTOR_SHARE_SQL),
     "factor_share_by_borough": (dashboard.factor_share_by_borough, dashboard.FACTOR_SHARE_BY_BOROUGH_SQL),
     "borough_hour_heatmap": (dashboard.borough_hour_heatmap, dashboard.BOROUGH_HOUR_HEATMAP_SQL),
+    "weekday_hour_heatmap": (dashboard.weekday_hour_heatmap, dashboard.WEEKDAY_HOUR_HEATMAP_SQL),
     "monthly_crash_trend": (dashboard.monthly_crash_trend, dashboard.MONTHLY_CRASH_TREND_SQL),
     "vulnerable_road_users_by_borough": (
         dashboard.vulnerable_road_users_by_borough, dashboard.VULNERABLE_ROAD_USERS_BY_BOROUGH_SQL),

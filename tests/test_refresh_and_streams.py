@@ -159,3 +159,27 @@ def test_late_rows_go_aside(spark):
         datetime.date(2020, 1, 1): (0, 1),
     }
     assert CLEANED_COLUMNS[0] in spark.table(f"{ws.database}.late_crash_rows").columns
+
+
+def test_merge_interrupted_before_overwrite_is_rerun_cleanly(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    ws = new_workspace(spark, "t_interrupt")
+    table = _table(spark, ws, [crash(1, date="01/10/2020"), crash(2, date="02/10/2020")])
+    before = sorted(spark.table(table).collect())
+    feed = _refresh_rows(spark, [(T0, crash(1, date="01/10/2020", injured=4)), (T0, crash(3, date="03/10/2020"))])
+    original = DataFrameWriter.insertInto
+
+    def fail(self, *args, **kwargs):
+        raise RuntimeError("lost the job before the overwrite")
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", fail)
+    try:
+        refresh_jobs.apply_refresh(spark, table, feed)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(DataFrameWriter, "insertInto", original)
+    assert sorted(spark.table(table).collect()) == before
+    refresh_jobs.apply_refresh(spark, table, feed)
+    rows = {(r.collision_id, r.persons_injured) for r in spark.table(table).collect()}
+    assert rows == {(1, 4), (2, 0), (3, 0)}
