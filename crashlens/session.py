@@ -25,6 +25,21 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20, min_partitions: int = 200) -> dict[str, str]:
+    """Shuffle and split sizes for an input of ``input_bytes``.
+
+    The initial shuffle partition count is sized so that a shuffle as large as the input
+    gets ``partition_bytes`` per partition (about 400,000 for 100 TB); adaptive execution
+    then coalesces the small shuffles of later stages toward the same advisory size.
+    """
+    partitions = max(min_partitions, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "crashlens", **conf: str) -> SparkSession:
     """Create or get a session with :data:`RECOMMENDED_CONF`, overridden by ``conf``."""
     builder = SparkSession.builder.appName(app_name)

@@ -71,3 +71,11 @@ def test_hot_id_refresh_replaces_all_its_rows(spark):
     ))
     after = refresh.upsert_crashes(table, latest)
     assert after.count() == 200 and after.where("collision_id = 7").first().persons_injured == 9
+
+
+def test_scale_settings():
+    from crashlens.session import scale_settings
+
+    big = scale_settings(100 * 2**40)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert scale_settings(10)["spark.sql.shuffle.partitions"] == "200"
