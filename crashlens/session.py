@@ -25,14 +25,21 @@ RECOMMENDED_CONF = {
 }
 
 
-def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20, min_partitions: int = 200) -> dict[str, str]:
+def scale_settings(
+    input_bytes: int,
+    partition_bytes: int = 256 << 20,
+    min_partitions: int = 200,
+    max_partitions: int = 100_000,
+) -> dict[str, str]:
     """Shuffle and split sizes for an input of ``input_bytes``.
 
-    The initial shuffle partition count is sized so that a shuffle as large as the input
-    gets ``partition_bytes`` per partition (about 400,000 for 100 TB); adaptive execution
-    then coalesces the small shuffles of later stages toward the same advisory size.
+    The initial shuffle partition count gives a shuffle as large as the input about
+    ``partition_bytes`` per partition, capped at ``max_partitions`` (shuffle bookkeeping
+    grows with map tasks times partitions; projections and partial aggregation make real
+    shuffles much smaller than the input).  Adaptive execution then coalesces small
+    shuffles toward the same advisory size.
     """
-    partitions = max(min_partitions, -(-input_bytes // partition_bytes))
+    partitions = min(max_partitions, max(min_partitions, -(-input_bytes // partition_bytes)))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
