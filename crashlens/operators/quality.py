@@ -39,43 +39,55 @@ def check_unique_collision_ids(models: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _fits(c: Column, dtype: DataType, declared: str) -> Column:
-    """Whether a non-null value converts to the declared type."""
+def _fits(c: Column, dtype: DataType, declared: str) -> Column | bool:
+    """Whether a non-null value converts to the declared type; a bool when the column type decides it."""
     if declared == "string":
-        return F.lit(True)
+        return True
     if declared == "integer":
         if isinstance(dtype, IntegralType):
-            return F.lit(True)
+            return True
+        if isinstance(dtype, (DateType, TimestampType, TimestampNTZType)):
+            return False
         text = c if isinstance(dtype, StringType) else c.cast("string")
         return text.try_cast("bigint").isNotNull()
-    if declared == "date":
-        if isinstance(dtype, (DateType, TimestampType, TimestampNTZType)):
-            return F.lit(True)
-        return c.cast("string").try_cast("date").isNotNull()
-    if declared == "timestamp":
+    if declared in ("date", "timestamp"):
         if isinstance(dtype, (DateType, TimestampType, TimestampNTZType)):
-            return F.lit(True)
-        return c.cast("string").try_cast("timestamp_ntz").isNotNull()
+            return True
+        target = "date" if declared == "date" else "timestamp_ntz"
+        return c.cast("string").try_cast(target).isNotNull()
     raise ValueError(f"unknown declared type {declared!r}")
 
 
 def column_profile(model: str, df: DataFrame) -> DataFrame:
-    """One row per column of ``df``: nulls, and non-null values that do not fit each declarable type."""
-    aggs = []
+    """One row per column of ``df``: nulls, and non-null values that do not fit each declarable type.
+
+    Checks the column type decides (a date always is a date, a bigint always an integer)
+    are constants; only the others are aggregated, all in one pass.
+    """
+    aggs = [F.count(F.lit(1)).alias("#rows")]
+    stacked = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         aggs.append(F.count_if(c.isNull()).alias(f"{f.name}#null"))
+        nulls = F.col(f"`{f.name}#null`")
+        invalid = {}
         for t in DECLARED_TYPES:
-            aggs.append(F.count_if(c.isNotNull() & ~_fits(c, f.dataType, t)).alias(f"{f.name}#{t}"))
-    row = df.agg(*aggs)
-    stacked = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.col(f"`{f.name}#null`").alias("null_rows"),
-            *[F.col(f"`{f.name}#{t}`").alias(f"invalid_{t}") for t in DECLARED_TYPES],
+            fits = _fits(c, f.dataType, t)
+            if fits is True:
+                invalid[t] = F.lit(0).cast("bigint")
+            elif fits is False:
+                invalid[t] = F.col("`#rows`") - nulls
+            else:
+                aggs.append(F.count_if(c.isNotNull() & ~fits).alias(f"{f.name}#{t}"))
+                invalid[t] = F.col(f"`{f.name}#{t}`")
+        stacked.append(
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                nulls.alias("null_rows"),
+                *[invalid[t].alias(f"invalid_{t}") for t in DECLARED_TYPES],
+            )
         )
-        for f in df.schema.fields
-    ]
+    row = df.agg(*aggs)
     return row.select(F.lit(model).alias("model"), F.explode(F.array(*stacked)).alias("p")).select("model", "p.*")
 
 
