@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Date patterns the feed uses: month/day/year as published, ISO for re-extracted files.
-DATE_PATTERNS = ["M/d/yyyy", "yyyy-MM-dd"]
+# Date patterns the feed uses (month/day/year as published, ISO for re-extracted files),
+# each with the text shape it can parse.
+DATE_PATTERNS = [
+    ("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
+    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+]
 
 # A time of day with a one- or two-digit hour 0-23, two-digit minutes and optional seconds.
 TIME_OF_DAY_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?$"
@@ -22,9 +26,13 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_date(c: Column | str) -> Column:
-    """Text to date, trying ``M/d/yyyy`` first, then ``yyyy-MM-dd``; impossible dates give null."""
+    """Text to date, trying ``M/d/yyyy`` first, then ``yyyy-MM-dd``; impossible dates give null.
+
+    A pattern is only tried on text of its shape: a failed parse raises and catches an
+    exception inside Spark, which costs far more than the shape test.
+    """
     c = _col(c)
-    return F.coalesce(*[F.try_to_date(c, p) for p in DATE_PATTERNS])
+    return F.coalesce(*[F.when(c.rlike(shape), F.try_to_date(c, fmt)) for fmt, shape in DATE_PATTERNS])
 
 
 def format_time(c: Column | str) -> Column:

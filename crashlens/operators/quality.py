@@ -49,7 +49,9 @@ def _fits(c: Column, dtype: DataType, declared: str) -> Column | bool:
         if isinstance(dtype, (DateType, TimestampType, TimestampNTZType)):
             return False
         text = c if isinstance(dtype, StringType) else c.cast("string")
-        return text.try_cast("bigint").isNotNull()
+        # the shape test runs first and short-circuits, so failing casts (which raise and
+        # catch an exception per value) only run on digit strings
+        return text.rlike(r"^\s*[+-]?[0-9]+\s*$") & text.try_cast("bigint").isNotNull()
     if declared in ("date", "timestamp"):
         if isinstance(dtype, (DateType, TimestampType, TimestampNTZType)):
             return True
