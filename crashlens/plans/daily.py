@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,9 +65,7 @@ def daily_refresh_job(spark: SparkSession, raw_path: str, output: str, database:
         **{name: count(t) for name, t in report_tables.items()},
     }
     parts = [df.select(F.lit(stage).alias("stage"), "row_count") for stage, df in stages.items()]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
+    result = reduce(DataFrame.unionByName, parts)
     return spark.table(materialize_table(result, f"{database}.stage_row_counts"))
 
 

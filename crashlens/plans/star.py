@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,11 +42,10 @@ def build_star_schema_job(spark: SparkSession, cleaned: DataFrame, database: str
             dup = quality.check_unique(df, "collision_id").select(F.count(F.lit(1))).scalar()
         else:
             dup = F.lit(None).cast("bigint")
-        parts.append(spark.range(1).select(F.lit(model).alias("model"), count.alias("row_count"), dup.alias("duplicate_keys")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return spark.table(materialize_table(out, f"{database}.star_schema_checks"))
+        parts.append(
+            spark.range(1).select(F.lit(model).alias("model"), count.alias("row_count"), dup.alias("duplicate_keys"))
+        )
+    return spark.table(materialize_table(reduce(DataFrame.unionByName, parts), f"{database}.star_schema_checks"))
 
 
 def _model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
