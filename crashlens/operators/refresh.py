@@ -37,10 +37,21 @@ def latest_versions(cleaned_refresh: DataFrame) -> DataFrame:
     )
 
 
-def upsert_crashes(table: DataFrame, latest: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """The table after the merge: rows of refreshed ids replaced by their latest version."""
+def _ids(latest: DataFrame, broadcast_ids: bool) -> DataFrame:
+    ids = latest.select("collision_id")
+    return F.broadcast(ids) if broadcast_ids else ids
+
+
+def upsert_crashes(
+    table: DataFrame, latest: DataFrame, columns: list[str] | None = None, broadcast_ids: bool = False
+) -> DataFrame:
+    """The table after the merge: rows of refreshed ids replaced by their latest version.
+
+    Pass ``broadcast_ids`` only when the number of refreshed ids is known to be small: the
+    table is then filtered in place instead of being shuffled by id.
+    """
     cols = columns or CLEANED_COLUMNS
-    kept = table.join(latest.select("collision_id"), "collision_id", "left_anti")
+    kept = table.join(_ids(latest, broadcast_ids), "collision_id", "left_anti")
     return kept.select(*cols).unionByName(latest.select(*cols))
 
 
@@ -49,11 +60,11 @@ def _with_month(df: DataFrame) -> DataFrame:
 
 
 def changed_rows(
-    table: DataFrame, latest: DataFrame, columns: list[str] | None = None
+    table: DataFrame, latest: DataFrame, columns: list[str] | None = None, broadcast_ids: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows a merge removes from the table and the rows it adds."""
+    """The rows a merge removes from the table and the rows it adds (see :func:`upsert_crashes`)."""
     cols = columns or CLEANED_COLUMNS
-    removed = table.join(latest.select("collision_id"), "collision_id", "left_semi").select(*cols)
+    removed = table.join(_ids(latest, broadcast_ids), "collision_id", "left_semi").select(*cols)
     return removed, latest.select(*cols)
 
 
@@ -105,10 +116,12 @@ def refresh_change_summary(table: DataFrame, latest: DataFrame) -> DataFrame:
     return latest.select("collision_id").join(per_id, "collision_id", "left").select("collision_id", status.alias("status"))
 
 
-def newer_than_stored(table: DataFrame, latest: DataFrame, version: str = "extracted_at") -> DataFrame:
+def newer_than_stored(
+    table: DataFrame, latest: DataFrame, version: str = "extracted_at", broadcast_ids: bool = False
+) -> DataFrame:
     """The ``latest`` rows whose version is newer than every stored row of their id (rows without a version are oldest)."""
     stored = (
-        table.join(latest.select("collision_id"), "collision_id", "left_semi")
+        table.join(_ids(latest, broadcast_ids), "collision_id", "left_semi")
         .groupBy("collision_id")
         .agg(F.max(version).alias("stored_version"))
     )

@@ -17,6 +17,16 @@ from crashlens.sources.raw import read_table
 from crashlens.sources.tables import materialize_table, partition_by_month, replace_partitions, with_month
 
 
+# Largest number of refreshed ids shipped to every task (8 bytes each, about 100 MB as a
+# hash relation); above it the table and the ids meet in a shuffle join.
+MAX_BROADCAST_IDS = 2_000_000
+
+
+def broadcast_ids_if_small(latest: DataFrame, limit: int | None = None) -> bool:
+    """Whether the ids of a written ``latest`` table are few enough to broadcast (counted, not estimated)."""
+    return latest.count() <= (MAX_BROADCAST_IDS if limit is None else limit)
+
+
 def apply_refresh(spark: SparkSession, table: str, refresh_rows: DataFrame) -> tuple[str, list, list]:
     """Merge ``refresh_rows`` (raw refresh rows) into the month-partitioned ``table`` by collision id.
 
@@ -31,14 +41,17 @@ def apply_refresh(spark: SparkSession, table: str, refresh_rows: DataFrame) -> t
 
 
 def merge_latest(spark: SparkSession, table: str, latest: DataFrame) -> tuple[str, list, list]:
-    """Merge one-row-per-id ``latest`` versions into ``table``; see :func:`apply_refresh`.
+    """Merge one-row-per-id ``latest`` versions (a written table) into ``table``; see :func:`apply_refresh`.
 
     Columns of ``table`` other than the month travel with the rows (a stored version
-    column such as ``extracted_at`` included).
+    column such as ``extracted_at`` included).  When the refreshed ids are few (counted),
+    they are broadcast and the table is filtered where it lies; otherwise both sides are
+    shuffled by id, and adaptive execution splits a skewed id.
     """
     before = spark.table(table)
     columns = [c for c in before.columns if c != MONTH_COLUMN]
-    removed, added = refresh.changed_rows(before, latest, columns)
+    small = broadcast_ids_if_small(latest)
+    removed, added = refresh.changed_rows(before, latest, columns, small)
     months_table = materialize_table(refresh.months_touched(before, removed, added, columns), f"{table}__months")
     # The touched months are partition values: at most one per calendar month of history.
     touched_rows = spark.table(months_table).select(MONTH_COLUMN, "rows_after").collect()
@@ -47,7 +60,7 @@ def merge_latest(spark: SparkSession, table: str, latest: DataFrame) -> tuple[st
     if touched:
         in_touched = F.col(MONTH_COLUMN).isin(touched)
         after = refresh.upsert_crashes(
-            before.where(in_touched), with_month(latest, "crash_date").where(in_touched), columns
+            before.where(in_touched), with_month(latest, "crash_date").where(in_touched), columns, small
         )
         replace_partitions(spark, with_month(after, "crash_date"), table, MONTH_COLUMN, emptied)
     return months_table, touched, emptied

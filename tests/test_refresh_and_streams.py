@@ -34,7 +34,12 @@ def _table(spark, ws, rows):
     return partition_by_month(cleaning.clean_crashes(raw_rows(spark, rows)), ws.table("crashes"), "crash_timestamp")
 
 
-def test_upsert_replaces_ids_keeps_others_and_is_idempotent(spark):
+import pytest
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_upsert_replaces_ids_keeps_others_and_is_idempotent(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(refresh_jobs, "MAX_BROADCAST_IDS", broadcast_limit)
     ws = new_workspace(spark, "t_upsert")
     table = _table(spark, ws, [
         crash(1, date="01/10/2020"), crash(1, date="01/10/2020"),
