@@ -6,6 +6,7 @@ import datetime
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from crashlens.operators import cleaning, refresh
@@ -34,9 +35,6 @@ def _table(spark, ws, rows):
     return partition_by_month(cleaning.clean_crashes(raw_rows(spark, rows)), ws.table("crashes"), "crash_timestamp")
 
 
-import pytest
-
-
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_upsert_replaces_ids_keeps_others_and_is_idempotent(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(refresh_jobs, "MAX_BROADCAST_IDS", broadcast_limit)
