@@ -146,3 +146,20 @@ def late_reported_crashes(refresh: DataFrame, min_delay_days: int = 30) -> DataF
         .dropDuplicates(["collision_id", "extracted_at"])
         .select("collision_id", "crash_date", "extracted_at", "delay_days")
     )
+
+
+def refresh_audit(refresh_rows: DataFrame, cleaned_refresh: DataFrame, summary: DataFrame) -> DataFrame:
+    """What a refresh brings, as ``(measure, value)``: rows, rows failing cleaning, refreshed ids by status.
+
+    Row counts are scalar subqueries; the status counts are one aggregation of the summary.
+    """
+    raw = refresh_rows.select(F.count(F.lit(1))).scalar()
+    kept = cleaned_refresh.select(F.count(F.lit(1))).scalar()
+    by_status = summary.agg(
+        F.count(F.lit(1)).alias("refreshed_ids"),
+        *[F.count_if(F.col("status") == s).alias(f"{s}_ids") for s in ["insert", "update", "unchanged"]],
+    )
+    measures = ["refresh_rows", "rejected_rows", "refreshed_ids", "insert_ids", "update_ids", "unchanged_ids"]
+    return by_status.select(
+        raw.alias("refresh_rows"), (raw - kept).alias("rejected_rows"), *measures[2:]
+    ).unpivot([], measures, "measure", "value")

@@ -113,13 +113,23 @@ def refresh_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     running deployment, so the comparison joins two plain scans.
     """
     ws = new_workspace(spark, "change_summary")
-    table = _crash_table(spark, data_dir, ws)
+    table = materialize_table(cleaned_crashes(spark, data_dir), ws.table("crashes"))
     cleaned = materialize_table(
         refresh.clean_refresh(read_table(spark, data_dir, "crash_refresh")), ws.table("refresh_cleaned")
     )
     return refresh.refresh_change_summary(spark.table(table), refresh.latest_versions(spark.table(cleaned)))
 
 
+def refresh_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ``crash_refresh`` brings to the cleaned table: rows, rejected rows and ids by merge status."""
+    ws = new_workspace(spark, "refresh_audit")
+    table = materialize_table(cleaned_crashes(spark, data_dir), ws.table("crashes"))
+    raw = read_table(spark, data_dir, "crash_refresh")
+    cleaned = spark.table(materialize_table(refresh.clean_refresh(raw), ws.table("refresh_cleaned")))
+    summary = refresh.refresh_change_summary(spark.table(table), refresh.latest_versions(cleaned))
+    return refresh.refresh_audit(raw, cleaned, summary)
+
+
 def late_reported_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh rows extracted 30 or more days after their crash date."""
     return refresh.late_reported_crashes(read_table(spark, data_dir, "crash_refresh"), 30)
@@ -181,6 +191,14 @@ per_id AS (
 )
 SELECT collision_id, CASE WHEN table_rows = 0 THEN 'insert'
   WHEN table_rows = 1 AND equal_rows = 1 THEN 'unchanged' ELSE 'update' END AS status FROM per_id"""
+REFRESH_AUDIT_SQL = f"""WITH s AS ({REFRESH_CHANGE_SUMMARY_SQL})
+SELECT 'refresh_rows' AS measure, (SELECT count(*) FROM crash_refresh) AS value
+UNION ALL SELECT 'rejected_rows', (SELECT count(*) FROM crash_refresh) - ({CLEANED_CRASHES_SQL},
+  {cleaned_rows_sql('crash_refresh', 'cleaned_refresh', 'extracted_at')} SELECT count(*) FROM cleaned_refresh)
+UNION ALL SELECT 'refreshed_ids', (SELECT count(*) FROM s)
+UNION ALL SELECT 'insert_ids', (SELECT count(*) FROM s WHERE status = 'insert')
+UNION ALL SELECT 'update_ids', (SELECT count(*) FROM s WHERE status = 'update')
+UNION ALL SELECT 'unchanged_ids', (SELECT count(*) FROM s WHERE status = 'unchanged')"""
 LATE_REPORTED_CRASHES_SQL = f"""{CLEANED_CRASHES_SQL}, {cleaned_rows_sql('crash_refresh', 'cleaned_refresh', 'extracted_at')},
 dated AS (
   SELECT collision_id, CASE WHEN regexp_full_match(crash_date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')

@@ -64,6 +64,7 @@ CASES = {
     "incremental_fact_refresh": (refresh.incremental_fact_refresh, refresh.INCREMENTAL_FACT_REFRESH_SQL),
     "refresh_change_summary": (refresh.refresh_change_summary, refresh.REFRESH_CHANGE_SUMMARY_SQL),
     "late_reported_crashes": (refresh.late_reported_crashes, refresh.LATE_REPORTED_CRASHES_SQL),
+    "refresh_audit": (refresh.refresh_audit, refresh.REFRESH_AUDIT_SQL),
     "daily_refresh": (daily.daily_refresh, daily.DAILY_REFRESH_SQL),
 }
 
@@ -74,7 +75,7 @@ ODD = [
     "rejected_crash_rows", "duplicate_crash_rows", "conflicting_collision_versions", "riskiest_neighborhoods",
     "riskiest_streets", "upsert_crash_refresh", "months_touched_by_refresh", "incremental_fact_refresh",
     "refresh_change_summary", "late_reported_crashes", "zip_codes_in_several_boroughs", "daily_refresh",
-    "injury_total_mismatches", "street_spelling_variants",
+    "injury_total_mismatches", "street_spelling_variants", "refresh_audit",
 ]
 
 
