@@ -37,7 +37,8 @@ def latest_versions(cleaned_refresh: DataFrame) -> DataFrame:
     )
 
 
-def _ids(latest: DataFrame, broadcast_ids: bool) -> DataFrame:
+def refreshed_ids(latest: DataFrame, broadcast_ids: bool = False) -> DataFrame:
+    """The ids of ``latest``, marked for broadcast when they are known to be few."""
     ids = latest.select("collision_id")
     return F.broadcast(ids) if broadcast_ids else ids
 
@@ -51,7 +52,7 @@ def upsert_crashes(
     table is then filtered in place instead of being shuffled by id.
     """
     cols = columns or CLEANED_COLUMNS
-    kept = table.join(_ids(latest, broadcast_ids), "collision_id", "left_anti")
+    kept = table.join(refreshed_ids(latest, broadcast_ids), "collision_id", "left_anti")
     return kept.select(*cols).unionByName(latest.select(*cols))
 
 
@@ -64,36 +65,50 @@ def changed_rows(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows a merge removes from the table and the rows it adds (see :func:`upsert_crashes`)."""
     cols = columns or CLEANED_COLUMNS
-    removed = table.join(_ids(latest, broadcast_ids), "collision_id", "left_semi").select(*cols)
+    removed = table.join(refreshed_ids(latest, broadcast_ids), "collision_id", "left_semi").select(*cols)
     return removed, latest.select(*cols)
 
 
-def months_touched(
-    before: DataFrame, removed: DataFrame, added: DataFrame, columns: list[str] | None = None
+def partition_changes(
+    removed: DataFrame, added: DataFrame, partitions: list[str], columns: list[str] | None = None
 ) -> DataFrame:
-    """Months whose rows differ as a multiset after the merge, with row counts before and after.
+    """Partitions whose rows differ as a multiset after a merge: ``net`` rows gained (negative if lost).
 
-    Only the changed rows are compared: a month changes exactly when the rows removed
-    from it and the rows added to it differ as multisets.
+    Both inputs carry the partition columns.  Only changed rows are compared: a partition
+    changes exactly when the rows removed from it and the rows added to it differ.
     """
     delta = (
-        _with_month(removed).withColumn("d", F.lit(-1))
-        .unionByName(_with_month(added).withColumn("d", F.lit(1)))
-        .groupBy(MONTH_COLUMN, *(columns or CLEANED_COLUMNS))
+        removed.withColumn("d", F.lit(-1))
+        .unionByName(added.withColumn("d", F.lit(1)))
+        .groupBy(*partitions, *(columns or CLEANED_COLUMNS))
         .agg(F.sum("d").alias("d"))
     )
-    per_month = delta.groupBy(MONTH_COLUMN).agg(
-        F.count_if(F.col("d") != 0).alias("changed"),
-        F.sum("d").alias("net"),
-    ).where(F.col("changed") > 0)
-    counts = _with_month(before).groupBy(MONTH_COLUMN).agg(F.count(F.lit(1)).alias("rows_before"))
-    return per_month.join(counts, MONTH_COLUMN, "left").select(
-        MONTH_COLUMN,
-        F.coalesce(F.col("rows_before"), F.lit(0)).alias("rows_before"),
-        (F.coalesce(F.col("rows_before"), F.lit(0)) + F.col("net")).alias("rows_after"),
+    return (
+        delta.groupBy(*partitions)
+        .agg(F.count_if(F.col("d") != 0).alias("changed"), F.sum("d").alias("net"))
+        .where(F.col("changed") > 0)
+        .select(*partitions, "net")
+    )
+
+
+def months_report(changes: DataFrame, month_counts: DataFrame) -> DataFrame:
+    """``(crash_month, rows_before, rows_after)`` from partition changes and each month's row count."""
+    per_month = changes.groupBy(MONTH_COLUMN).agg(F.sum("net").alias("net"))
+    before = F.coalesce(F.col("rows_before"), F.lit(0))
+    return per_month.join(month_counts, MONTH_COLUMN, "left").select(
+        MONTH_COLUMN, before.alias("rows_before"), (before + F.col("net")).alias("rows_after")
     )
 
 
+def months_touched(
+    before: DataFrame, removed: DataFrame, added: DataFrame, columns: list[str] | None = None
+) -> DataFrame:
+    """Months whose rows differ as a multiset after the merge, with row counts before and after."""
+    changes = partition_changes(_with_month(removed), _with_month(added), [MONTH_COLUMN], columns)
+    counts = _with_month(before).groupBy(MONTH_COLUMN).agg(F.count(F.lit(1)).alias("rows_before"))
+    return months_report(changes, counts)
+
+
 def refresh_change_summary(table: DataFrame, latest: DataFrame) -> DataFrame:
     """Status of each refreshed id against the table: ``insert``, ``unchanged`` or ``update``.
 
@@ -121,7 +136,7 @@ def newer_than_stored(
 ) -> DataFrame:
     """The ``latest`` rows whose version is newer than every stored row of their id (rows without a version are oldest)."""
     stored = (
-        table.join(_ids(latest, broadcast_ids), "collision_id", "left_semi")
+        table.join(refreshed_ids(latest, broadcast_ids), "collision_id", "left_semi")
         .groupBy("collision_id")
         .agg(F.max(version).alias("stored_version"))
     )

@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 
 from crashlens.operators import models, refresh
 from crashlens.plans.workspace import CLEANED_CRASHES_SQL, Workspace, cleaned_crashes, cleaned_rows_sql, new_workspace
-from crashlens.schema import CLEANED_COLUMNS, FACT_COLUMNS, MONTH_COLUMN
+from crashlens.schema import CLEANED_COLUMNS, FACT_COLUMNS, ID_BUCKET_COLUMN, MONTH_COLUMN
 from crashlens.sources.raw import read_table
-from crashlens.sources.tables import materialize_table, partition_by_month, replace_partitions, with_month
+from crashlens.sources.tables import (
+    materialize_table,
+    partition_by_month,
+    replace_partitions,
+    table_id_buckets,
+    with_month,
+    with_partitions,
+)
 
 
 # Largest number of refreshed ids shipped to every task (8 bytes each, about 100 MB as a
@@ -43,27 +50,55 @@ def apply_refresh(spark: SparkSession, table: str, refresh_rows: DataFrame) -> t
 def merge_latest(spark: SparkSession, table: str, latest: DataFrame) -> tuple[str, list, list]:
     """Merge one-row-per-id ``latest`` versions (a written table) into ``table``; see :func:`apply_refresh`.
 
-    Columns of ``table`` other than the month travel with the rows (a stored version
-    column such as ``extracted_at`` included).  When the refreshed ids are few (counted),
-    they are broadcast and the table is filtered where it lies; otherwise both sides are
-    shuffled by id, and adaptive execution splits a skewed id.
+    Columns of ``table`` other than its partition columns travel with the rows (a stored
+    version column such as ``extracted_at`` included).  When the refreshed ids are few
+    (counted), they are broadcast and the table is filtered where it lies; otherwise both
+    sides are shuffled by id, and adaptive execution splits a skewed id.  In a table
+    partitioned by id bucket too, only the buckets holding refreshed ids are read, and
+    only the changed (month, bucket) partitions are rewritten.
     """
     before = spark.table(table)
-    columns = [c for c in before.columns if c != MONTH_COLUMN]
+    buckets = table_id_buckets(spark, table)
+    partitions = [MONTH_COLUMN] + ([ID_BUCKET_COLUMN] if buckets else [])
+    columns = [c for c in before.columns if c not in partitions]
     small = broadcast_ids_if_small(latest)
-    removed, added = refresh.changed_rows(before, latest, columns, small)
-    months_table = materialize_table(refresh.months_touched(before, removed, added, columns), f"{table}__months")
-    # The touched months are partition values: at most one per calendar month of history.
-    touched_rows = spark.table(months_table).select(MONTH_COLUMN, "rows_after").collect()
-    touched = [r[MONTH_COLUMN] for r in touched_rows]
-    emptied = [r[MONTH_COLUMN] for r in touched_rows if r["rows_after"] == 0]
-    if touched:
-        in_touched = F.col(MONTH_COLUMN).isin(touched)
-        after = refresh.upsert_crashes(
-            before.where(in_touched), with_month(latest, "crash_date").where(in_touched), columns, small
-        )
-        replace_partitions(spark, with_month(after, "crash_date"), table, MONTH_COLUMN, emptied)
-    return months_table, touched, emptied
+    placed = with_partitions(latest.select(*columns), buckets)
+    scope = before
+    if buckets:
+        # bucket numbers are bounded by the bucket count
+        held = [r[0] for r in placed.select(ID_BUCKET_COLUMN).distinct().collect()]
+        scope = before.where(F.col(ID_BUCKET_COLUMN).isin(held))
+    removed, _ = refresh.changed_rows(scope, latest, columns, small)
+    changes = refresh.partition_changes(with_partitions(removed, buckets), placed, partitions, columns)
+    counts = before.groupBy(*partitions).agg(F.count(F.lit(1)).alias("rows_before"))
+    touched_table = materialize_table(
+        changes.join(counts, partitions, "left").select(
+            *partitions, (F.coalesce(F.col("rows_before"), F.lit(0)) + F.col("net")).alias("rows_after"), "net"
+        ),
+        f"{table}__partitions",
+    )
+    touched_parts = spark.table(touched_table)
+    month_counts = counts.groupBy(MONTH_COLUMN).agg(F.sum("rows_before").alias("rows_before"))
+    months_table = materialize_table(refresh.months_report(touched_parts, month_counts), f"{table}__months")
+    # Touched partitions are partition values: at most one per calendar month (and bucket).
+    rows = touched_parts.select(*partitions, "rows_after").collect()
+    months = spark.table(months_table).select(MONTH_COLUMN, "rows_after").collect()
+    touched = [r[MONTH_COLUMN] for r in months]
+    emptied_months = [r[MONTH_COLUMN] for r in months if r["rows_after"] == 0]
+    if rows:
+        in_scope = F.col(MONTH_COLUMN).isin(sorted({r[MONTH_COLUMN] for r in rows}))
+        if buckets:
+            in_scope = in_scope & F.col(ID_BUCKET_COLUMN).isin(sorted({r[ID_BUCKET_COLUMN] for r in rows}))
+        parts = F.broadcast(touched_parts.select(*partitions))
+        current = before.where(in_scope).join(parts, partitions, "left_semi")
+        incoming = placed.where(in_scope).join(parts, partitions, "left_semi")
+        # every refreshed id leaves the rewritten partitions, even one whose newest version
+        # lies in an unchanged partition; only rows of rewritten partitions come back
+        kept = current.join(refresh.refreshed_ids(latest, small), "collision_id", "left_anti")
+        after = kept.select(*columns).unionByName(incoming.select(*columns))
+        emptied = [tuple(r[c] for c in partitions) for r in rows if r["rows_after"] == 0]
+        replace_partitions(spark, with_partitions(after, buckets), table, partitions, emptied)
+    return months_table, touched, emptied_months
 
 
 def refresh_fact(spark: SparkSession, crash_table: str, fact_table: str, touched: list, emptied: list) -> None:

@@ -168,3 +168,6 @@ UNIQUE_ID_MODELS = [FACT, FACTOR_DIM, VEHICLE_DIM]
 
 # Partition column of the warehouse table.
 MONTH_COLUMN = "crash_month"
+
+# Optional second partition column of merge-maintained tables: a hash bucket of collision_id.
+ID_BUCKET_COLUMN = "id_bucket"

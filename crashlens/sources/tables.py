@@ -6,11 +6,11 @@ catalog deletes and replaces their files; this library never deletes paths itsel
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.dates import truncate_month
-from crashlens.schema import MONTH_COLUMN
+from crashlens.schema import ID_BUCKET_COLUMN, MONTH_COLUMN
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
@@ -64,17 +64,59 @@ def cluster_by(df: DataFrame, partition: str, cols: list[str], tie_breaker: str
     return df.repartitionByRange(*keys).sortWithinPartitions(partition, *cols)
 
 
-def partition_by_month(df: DataFrame, table: str, ts: str = "crash_timestamp", cluster: list[str] | None = None) -> str:
-    """Create or replace ``table`` partitioned by calendar month, rows grouped by ``cluster`` columns within a month."""
-    staged = with_month(df, ts)
+def id_bucket(c: Column | str, buckets: int) -> Column:
+    """Hash bucket 0..buckets-1 of a key (xxHash64), the same in every run."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
+
+
+def with_partitions(df: DataFrame, buckets: int | None, ts: str = "crash_date") -> DataFrame:
+    """Add ``crash_month`` and, with ``buckets``, the ``id_bucket`` of ``collision_id``."""
+    df = with_month(df, ts)
+    return df.withColumn(ID_BUCKET_COLUMN, id_bucket("collision_id", buckets)) if buckets else df
+
+
+def partition_by_month(
+    df: DataFrame,
+    table: str,
+    ts: str = "crash_timestamp",
+    cluster: list[str] | None = None,
+    id_buckets: int | None = None,
+) -> str:
+    """Create or replace ``table`` partitioned by calendar month, rows grouped by ``cluster`` columns within a month.
+
+    With ``id_buckets``, each month is further split by a hash bucket of ``collision_id``,
+    so that a merge of few ids reads and rewrites only the buckets holding them.  Pick it
+    so that a (month, bucket) partition holds about a gigabyte.
+    """
+    staged = with_partitions(df, id_buckets, ts)
+    partitions = [MONTH_COLUMN] + ([ID_BUCKET_COLUMN] if id_buckets else [])
     if cluster:
         staged = cluster_by(staged, MONTH_COLUMN, cluster, "collision_id" if "collision_id" in df.columns else None)
-    return materialize_table(staged, table, [MONTH_COLUMN], rebalance=not cluster)
+    materialize_table(staged, table, partitions, rebalance=not cluster)
+    if id_buckets:
+        df.sparkSession.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('id_buckets' = '{int(id_buckets)}')")
+    return table
+
+
+def table_id_buckets(spark: SparkSession, table: str) -> int | None:
+    """The id-bucket count a table was partitioned with, or None."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {table}").where("key = 'id_buckets'").collect()
+    return int(rows[0]["value"]) if rows else None
 
 
-def replace_partitions(spark: SparkSession, df: DataFrame, table: str, partition: str, emptied: list) -> None:
+def _literal(value) -> str:
+    return f"DATE'{value}'" if hasattr(value, "isoformat") else str(int(value))
+
+
+def replace_partitions(
+    spark: SparkSession, df: DataFrame, table: str, partition: str | list[str], emptied: list
+) -> None:
     """Overwrite only the partitions of ``table`` that ``df`` has rows for, and drop the ``emptied`` ones.
 
+    ``partition`` names the partition column (or columns); each ``emptied`` entry is a
+    value (or a tuple of values in that order).
+
     The new contents are first written to ``<table>__staged``, so the overwrite never
     reads the table it replaces and a failed run can simply be repeated.
     """
@@ -82,9 +124,12 @@ def replace_partitions(spark: SparkSession, df: DataFrame, table: str, partition
     if "partitionOverwriteMode" not in _table_options(spark, table):
         raise ValueError(f"{table} was not created for partition-wise overwrite; build it with materialize_table")
     staged = materialize_table(df.select(*target.columns), f"{table}__staged")
-    spark.table(staged).hint("rebalance", partition).write.mode("overwrite").insertInto(table)
+    columns = [partition] if isinstance(partition, str) else list(partition)
+    spark.table(staged).hint("rebalance", *columns).write.mode("overwrite").insertInto(table)
     for value in emptied:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition} = DATE'{value}')")
+        values = value if isinstance(value, (tuple, list)) else (value,)
+        spec = ", ".join(f"{c} = {_literal(v)}" for c, v in zip(columns, values))
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
 
 
 def _table_options(spark: SparkSession, table: str) -> str:

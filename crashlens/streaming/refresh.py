@@ -12,16 +12,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.operators import refresh
 from crashlens.plans.refresh import broadcast_ids_if_small, merge_latest
-from crashlens.schema import CLEANED_COLUMNS, MONTH_COLUMN
-from crashlens.sources.tables import materialize_table, with_month
+from crashlens.schema import CLEANED_COLUMNS
+from crashlens.sources.tables import materialize_table, partition_by_month
 
 VERSION_COLUMN = "extracted_at"
 
 
-def create_versioned_table(spark: SparkSession, cleaned: DataFrame, table: str) -> str:
-    """Write cleaned crashes as a month-partitioned table with an (empty) ``extracted_at`` version column."""
+def create_versioned_table(
+    spark: SparkSession, cleaned: DataFrame, table: str, id_buckets: int | None = None
+) -> str:
+    """Write cleaned crashes as a month-partitioned table with an (empty) ``extracted_at`` version column.
+
+    ``id_buckets`` splits each month by a hash bucket of the id (see ``partition_by_month``).
+    """
     rows = cleaned.select(*CLEANED_COLUMNS, F.lit(None).cast("timestamp_ntz").alias(VERSION_COLUMN))
-    return materialize_table(with_month(rows, "crash_date"), table, [MONTH_COLUMN])
+    return partition_by_month(rows, table, "crash_date", id_buckets=id_buckets)
 
 
 def merge_refresh_batch(spark: SparkSession, table: str, batch: DataFrame) -> list:

@@ -186,3 +186,31 @@ def test_merge_interrupted_before_overwrite_is_rerun_cleanly(spark, monkeypatch)
     refresh_jobs.apply_refresh(spark, table, feed)
     rows = {(r.collision_id, r.persons_injured) for r in spark.table(table).collect()}
     assert rows == {(1, 4), (2, 0), (3, 0)}
+
+
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_id_with_rows_in_two_months_keeps_one_row(spark, buckets):
+    # crash 1 has a row in January and, identical to its newest version, one in March
+    ws = new_workspace(spark, "t_two_months")
+    rows = [crash(1, date="01/10/2020"), crash(1, date="03/10/2020"), crash(2, date="01/11/2020")]
+    table = partition_by_month(
+        cleaning.clean_crashes(raw_rows(spark, rows)), ws.table("crashes"), "crash_timestamp", id_buckets=buckets
+    )
+    refresh_jobs.apply_refresh(spark, table, _refresh_rows(spark, [(T0, crash(1, date="03/10/2020"))]))
+    got = sorted((r.collision_id, r.crash_date.month) for r in spark.table(table).collect())
+    assert got == [(1, 3), (2, 1)]
+
+
+def test_bucketed_table_merges_like_a_monthly_one(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    results = []
+    for buckets in (None, 4):
+        ws = new_workspace(spark, "t_buckets")
+        cleaned = cleaning.clean_crashes(spark.read.parquet(f"{data_dir}/crash_records.parquet"))
+        table = partition_by_month(cleaned, ws.table("crashes"), "crash_timestamp", id_buckets=buckets)
+        months_table, touched, _ = refresh_jobs.apply_refresh(
+            spark, table, spark.read.parquet(f"{data_dir}/crash_refresh.parquet")
+        )
+        results.append((sorted(spark.table(table).select(*CLEANED_COLUMNS).collect()),
+                        sorted(spark.table(months_table).collect()), sorted(touched)))
+    assert results[0] == results[1]
