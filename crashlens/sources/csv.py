@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from crashlens.functions.dates import datetime_part, format_time, parse_date
 from crashlens.schema import RAW_TYPES, normalized_name
@@ -58,8 +59,16 @@ def bind_by_name(df: DataFrame, types: dict[str, str], strict: bool = True) -> D
 
 
 def csv_text_scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read CSV with a header, every field as text; empty fields read as null."""
-    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(path)
+    """Read CSV with a header, every field as text; empty fields read as null.
+
+    Spark names the columns from the first file's header and reads later files by
+    position.  The header is therefore passed back as the schema with ``enforceSchema``
+    off, so every file's header is checked and a file with another column order fails
+    instead of being read into the wrong columns.
+    """
+    names = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(path).columns
+    schema = StructType([StructField(n, StringType(), True) for n in names])
+    return spark.read.options(**CSV_READ_OPTIONS).option("enforceSchema", "false").schema(schema).csv(path)
 
 
 def csv_scan_typed(spark: SparkSession, path: str | list[str], types: dict[str, str] | None = None) -> DataFrame:

@@ -112,3 +112,16 @@ def test_warehouse_layout_and_partition_pruning(spark, data_root):
     rows = spark.table(table).count()
     warehouse.load_warehouse_job(spark, spark.read.parquet(f"{data_dir}/crash_records.parquet"), ws)
     assert spark.table(table).count() == rows
+
+
+def test_files_with_different_column_orders_are_not_misread(spark):
+    folder = tempfile.mkdtemp(prefix="crashlens-orders-")
+    ws = new_workspace(spark, "t_orders")
+    raw = _odd_feed(spark)
+    csv_sink(raw.select(*RAW_COLUMNS).coalesce(1), ws.path("a"))
+    csv_sink(raw.select(*reversed(RAW_COLUMNS)).coalesce(1), ws.path("b"))
+    for name in ("a", "b"):
+        src = glob.glob(ws.path(name).replace("file:", "") + "/*.csv")[0]
+        os.rename(src, f"{folder}/{name}.csv")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        csv_scan_directory(spark, folder).collect()
