@@ -47,7 +47,9 @@ def apply_refresh(spark: SparkSession, table: str, refresh_rows: DataFrame) -> t
     return merge_latest(spark, table, spark.table(latest_table))
 
 
-def merge_latest(spark: SparkSession, table: str, latest: DataFrame) -> tuple[str, list, list]:
+def merge_latest(
+    spark: SparkSession, table: str, latest: DataFrame, report: bool = True
+) -> tuple[str | None, list, list]:
     """Merge one-row-per-id ``latest`` versions (a written table) into ``table``; see :func:`apply_refresh`.
 
     Columns of ``table`` other than its partition columns travel with the rows (a stored
@@ -55,7 +57,8 @@ def merge_latest(spark: SparkSession, table: str, latest: DataFrame) -> tuple[st
     (counted), they are broadcast and the table is filtered where it lies; otherwise both
     sides are shuffled by id, and adaptive execution splits a skewed id.  In a table
     partitioned by id bucket too, only the buckets holding refreshed ids are read, and
-    only the changed (month, bucket) partitions are rewritten.
+    only the changed (month, bucket) partitions are rewritten.  Without ``report`` the
+    months table is not written (stream batches need only the rewrite).
     """
     before = spark.table(table)
     buckets = table_id_buckets(spark, table)
@@ -78,13 +81,15 @@ def merge_latest(spark: SparkSession, table: str, latest: DataFrame) -> tuple[st
         f"{table}__partitions",
     )
     touched_parts = spark.table(touched_table)
-    month_counts = counts.groupBy(MONTH_COLUMN).agg(F.sum("rows_before").alias("rows_before"))
-    months_table = materialize_table(refresh.months_report(touched_parts, month_counts), f"{table}__months")
     # Touched partitions are partition values: at most one per calendar month (and bucket).
     rows = touched_parts.select(*partitions, "rows_after").collect()
-    months = spark.table(months_table).select(MONTH_COLUMN, "rows_after").collect()
-    touched = [r[MONTH_COLUMN] for r in months]
-    emptied_months = [r[MONTH_COLUMN] for r in months if r["rows_after"] == 0]
+    months_table, touched, emptied_months = None, sorted({r[MONTH_COLUMN] for r in rows}), []
+    if report:
+        month_counts = counts.groupBy(MONTH_COLUMN).agg(F.sum("rows_before").alias("rows_before"))
+        months_table = materialize_table(refresh.months_report(touched_parts, month_counts), f"{table}__months")
+        months = spark.table(months_table).select(MONTH_COLUMN, "rows_after").collect()
+        touched = [r[MONTH_COLUMN] for r in months]
+        emptied_months = [r[MONTH_COLUMN] for r in months if r["rows_after"] == 0]
     if rows:
         in_scope = F.col(MONTH_COLUMN).isin(sorted({r[MONTH_COLUMN] for r in rows}))
         if buckets:

@@ -36,7 +36,7 @@ def merge_refresh_batch(spark: SparkSession, table: str, batch: DataFrame) -> li
     small = broadcast_ids_if_small(spark.table(cleaned))
     newer = refresh.newer_than_stored(spark.table(table), latest, VERSION_COLUMN, small)
     staged = materialize_table(newer, f"{table}__batch")
-    _, touched, _ = merge_latest(spark, table, spark.table(staged))
+    _, touched, _ = merge_latest(spark, table, spark.table(staged), report=False)
     return touched
 
 
