@@ -1,9 +1,11 @@
-"""Command line: run a job with spark-submit or ``python -m crashlens``.
+"""Command line: run a job with ``python -m crashlens`` or spark-submit.
 
 Examples::
 
-    spark-submit -m crashlens daily --raw s3://landing/crash_records/ --output s3://shared/crash_outputs
     python -m crashlens report riskiest_neighborhoods --data /data/landed --show 10
+    zip -r crashlens.zip crashlens
+    spark-submit --py-files crashlens.zip crashlens/__main__.py daily \
+        --raw s3://landing/crash_records/ --output s3://shared/crash_outputs
 """
 
 from __future__ import annotations
