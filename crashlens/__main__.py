@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     daily.add_argument("--raw", required=True, help="raw crash Parquet files or folder")
     daily.add_argument("--output", required=True, help="shared output folder")
     clean = sub.add_parser("clean", help="clean raw crash CSV files into Parquet")
-    clean.add_argument("--raw-csv", required=True)
+    clean.add_argument("--raw-csv", required=True, help="raw crash CSV files: a file, folder or glob such as landing/*.csv")
     clean.add_argument("--output", required=True)
     report = sub.add_parser("report", help="compute a dashboard report over landed tables")
     report.add_argument("name", choices=REPORTS)
