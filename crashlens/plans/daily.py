@@ -66,7 +66,8 @@ def daily_refresh_job(spark: SparkSession, raw_path: str, output: str, database:
     }
     parts = [df.select(F.lit(stage).alias("stage"), "row_count") for stage, df in stages.items()]
     result = reduce(DataFrame.unionByName, parts)
-    return spark.table(materialize_table(result, f"{database}.stage_row_counts"))
+    order = F.array_position(F.array(*[F.lit(stage) for stage in stages]), F.col("stage"))
+    return spark.table(materialize_table(result, f"{database}.stage_row_counts")).orderBy(order)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
