@@ -45,7 +45,8 @@ def build_star_schema_job(spark: SparkSession, cleaned: DataFrame, database: str
         parts.append(
             spark.range(1).select(F.lit(model).alias("model"), count.alias("row_count"), dup.alias("duplicate_keys"))
         )
-    return spark.table(materialize_table(reduce(DataFrame.unionByName, parts), f"{database}.star_schema_checks"))
+    checks = spark.table(materialize_table(reduce(DataFrame.unionByName, parts), f"{database}.star_schema_checks"))
+    return checks.orderBy(F.array_position(F.array(*[F.lit(m) for m in MODELS]), F.col("model")))
 
 
 def _model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
