@@ -136,7 +136,7 @@ def _table_options(spark: SparkSession, table: str) -> str:
     return spark.sql(f"SHOW CREATE TABLE {table}").first()[0]
 
 
-def month_range_filter(start: str, end: str) -> F.Column:
+def month_range_filter(start: str, end: str) -> Column:
     """Rows whose ``crash_date`` lies in [start, end], with the matching ``crash_month`` filter that prunes partitions."""
     start_month = F.trunc(F.lit(start).cast("date"), "month")
     return (
