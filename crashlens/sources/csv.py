@@ -6,7 +6,7 @@ header name (never by position) and converts them with the cleaning rules.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -27,7 +27,7 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def _typed(column: str, kind: str) -> F.Column:
+def _typed(column: str, kind: str) -> Column:
     c = F.col(f"`{column}`")
     if kind == "bigint":
         return c.try_cast("bigint")
