@@ -2,11 +2,12 @@
 
 Intermediate tables and checkpoints go under the shared folder that the cluster names
 in ``spark.checkpoint.dir``; every run takes a fresh sub-folder there, so that runs
-never overwrite each other and no machine-local folder is ever used.
+never overwrite each other and no cluster job writes to a machine-local folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,13 +59,19 @@ def build_session(master: str | None = None, app_name: str = "crashlens", **conf
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``)."""
+    """The shared folder named by ``spark.checkpoint.dir`` or set with ``setCheckpointDir``.
+
+    Without either, a local session takes a temporary folder; on a cluster that is an error.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         try:
             folder = spark.sparkContext.getCheckpointDir()
         except Exception:
             folder = None
+    if not folder and spark.conf.get("spark.master", "").partition("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="crashlens-"))  # one machine shares all its folders
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     return folder.rstrip("/")
