@@ -7,9 +7,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from crashlens.session import new_run_folder
 
@@ -65,6 +66,25 @@ def add_columns(
     return source.mapInArrow(run, StructType([*source.schema.fields[: len(kept)], *fields]))
 
 
+def compress_text(df: DataFrame, text: str = "text") -> DataFrame:
+    """The same table with its texts, null as empty, as compressed bytes: they take less room in a shuffle than Spark's own codec leaves."""
+    others = [c for c in df.columns if c != text]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            small = [compress(t.as_buffer()) for t in batch.column(text).fill_null("").cast(pa.large_binary())]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(small, pa.binary())], names=[*others, text])
+
+    return df.mapInArrow(run, StructType([*(df.schema[c] for c in others), StructField(text, BinaryType())]))
+
+
+def decompress_text(texts: pa.Array) -> pa.Array:
+    """The UTF-8 bytes of texts compressed by :func:`compress_text`."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    return pa.array([decompress(t.as_buffer()) for t in texts], pa.large_binary())
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts, end to end, and the n + 1 offsets of the texts in them."""
     texts = texts.cast(pa.large_binary())

@@ -7,7 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
@@ -160,6 +160,10 @@ def group_by_fingerprint(df: DataFrame, fingerprint: str = "fingerprint", least:
                 offsets = pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32))
                 yield pa.RecordBatch.from_arrays([batch.column("node"), pa.ListArray.from_arrays(offsets, keys.ravel().view(np.int64))], names=["node", "bands"])
 
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([bytes.fromhex(p) for p in batch.column("print").to_pylist()], pa.binary())], names=["node", "sketch"])
+
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
@@ -172,7 +176,9 @@ def group_by_fingerprint(df: DataFrame, fingerprint: str = "fingerprint", least:
 
     schema = StructType([StructField("node", LongType()), StructField("bands", ArrayType(LongType()))])
     members = prints.mapInArrow(bands, schema).select("node", F.explode("bands").alias("bucket"))
-    roots = link_groups(members, confirm)
+    in_bucket = F.count("*").over(Window.partitionBy("bucket"))
+    members = materialize(members.withColumn("n", in_bucket).where("n > 1"), "members")
+    roots = link_groups(members, prints.mapInArrow(sketches, "node long, sketch binary"), least, confirm)
     grouped = df.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("group_id"))
     return grouped.join(smallest, "root").drop("root", "node")

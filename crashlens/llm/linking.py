@@ -1,14 +1,19 @@
-"""Groups of linked items from shared buckets, without comparing all pairs of a bucket."""
+"""Groups of linked items from members buckets, without comparing all pairs of a bucket."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.common import materialize
 
+#: Nodes of a bucket that one task compares with as many others.
+BLOCK_NODES = 2048
+
 
 def connected(edges: DataFrame) -> DataFrame:
     """Connected components of (a, b) edges: (node, root), root being the smallest node of the component.
@@ -33,38 +38,56 @@ def connected(edges: DataFrame) -> DataFrame:
         seen = now
 
 
-def link_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Groups among the nodes of (bucket, node): (node, root) for every node linked to another.
+def _compare(least: float):
+    """Pairs of nodes of different groups whose sketches agree in ``least`` of their bytes."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        nodes, roots = rows["node"].to_numpy(), rows["root"].to_numpy()
+        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
+        asking, a, b = np.flatnonzero(rows["asking"].to_numpy()), [nodes[:0]], [nodes[:0]]
+        other = rows["asked"].to_numpy()
+        for i in asking:
+            near = np.flatnonzero(other & (roots != roots[i]))
+            near = near[(sketches[near] == sketches[i]).mean(axis=1) >= least]
+            a.append(np.minimum(nodes[i], nodes[near]))
+            b.append(np.maximum(nodes[i], nodes[near]))
+        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}).drop_duplicates()
+
+    return run
+
 
-    Nodes of one bucket may be alike; ``confirm`` gets pairs (a, b) and returns those that are
-    linked. Each round compares a few hubs of a bucket with its nodes in other groups, merges the groups
-    that turn out linked, and takes the hubs out of the bucket. It goes on until every bucket's nodes are in one
-    group or have all been compared, so no link that joins two groups is lost. The first hubs are the
-    nodes that share most buckets with others: in a large group of near copies that is a
-    copy close to the original, which links most of the rest at once. Later ones come from the
-    small groups of a bucket, and their number doubles each round.
+def link_groups(members: DataFrame, sketches: DataFrame, least: float, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Groups among the nodes of (bucket, node, n): (node, root) for every node linked to another.
+
+    Nodes of one bucket may be alike; ``n`` is how many it holds, two at least. ``confirm`` gets pairs (a, b) and returns those that are linked;
+    ``sketches`` has a short (node, sketch) of equal length for each, and linked nodes agree in
+    ``least`` of its bytes. Pairs are found in two steps:
+
+    1. Every bucket's hub is compared with the rest of it. The hub is the node that shares most buckets
+       with others: in a large group of near copies a copy close to the original, which links
+       most of the group at once.
+    2. In buckets that still hold several groups, the nodes outside the largest one are compared with all others by
+       their sketches, in blocks of BLOCK_NODES. Only pairs of different groups that look alike leave a task.
     """
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = materialize(members.join(shared, "bucket"), "buckets")
     popular = members.groupBy("node").agg(F.sum("n").alias("popular"))
-    members = materialize(members.join(popular, "node").select("bucket", "node", "popular", F.col("node").alias("root")), "buckets")
-    links, hubs = None, 1
-    while True:
-        split = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        members = materialize(members.join(split.select("bucket"), "bucket"), "buckets")
-        if members.isEmpty():
-            break
-        sizes = members.groupBy("bucket", "root").agg(F.count("*").alias("size"))
-        order = Window.partitionBy("bucket").orderBy("size", F.desc("popular"), "node")
-        first = members.join(sizes, ["bucket", "root"]).withColumn("place", F.row_number().over(order)).where(F.col("place") <= hubs)
-        first = materialize(first.select("bucket", F.col("node").alias("hub"), F.col("root").alias("hub_root")), "hubs")
-        pairs = members.join(first, "bucket").where("root <> hub_root").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-        found = materialize(confirm(pairs.distinct()).select("a", "b"), "links")
-        links = found if links is None else links.union(found)
-        roots = connected(links)
-        left = members.join(first, (members["bucket"] == first["bucket"]) & (members["node"] == first["hub"]), "left_anti")
-        members = left.join(roots.withColumnRenamed("root", "new_root"), "node", "left").select(
-            "bucket", "node", "popular", F.coalesce("new_root", "root").alias("root")
-        )
-        hubs *= 2
-    return connected(links) if links is not None else members.select("node", "root")
+    hubs = members.join(popular, "node").groupBy("bucket").agg(F.max(F.struct("popular", "node")).alias("hub"))
+    hubs = hubs.select("bucket", F.col("hub.node").alias("hub"))
+    pairs = members.join(hubs, "bucket").where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+    links = materialize(confirm(pairs.distinct()).select("a", "b"), "links")
+    roots = connected(links)
+
+    grouped = members.join(roots, "node", "left").select("bucket", "node", "n", F.coalesce("root", "node").alias("root"))
+    held = grouped.groupBy("bucket", "root").agg(F.count("*").alias("held"))
+    largest = held.groupBy("bucket").agg(F.max(F.struct("held", "root")).alias("most"), F.count("*").alias("groups")).where("groups > 1")
+    split = grouped.join(largest.select("bucket", F.col("most.root").alias("largest")), "bucket").join(sketches, "node")
+    blocks = F.ceil(F.col("n") / BLOCK_NODES)
+    own = F.pmod(F.xxhash64("node"), blocks)
+    split = split.withColumn("outside", F.col("root") != F.col("largest")).withColumn("blocks", blocks).withColumn("own", own)
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    asked = split.withColumn("from", F.explode(every)).withColumn("to", F.col("own")).withColumn("asking", F.lit(False))
+    asking = split.where("outside").withColumn("from", F.col("own")).withColumn("to", F.explode(every)).withColumn("asking", F.lit(True))
+    rows = asked.union(asking.select(asked.columns)).withColumn("asked", ~F.col("asking"))
+    rows = rows.select("bucket", "from", "to", "node", "root", "sketch", "asking", "asked")
+    alike = rows.groupBy("bucket", "from", "to").applyInPandas(_compare(least), "a long, b long")
+    more = materialize(confirm(alike.distinct()).select("a", "b"), "links")
+    return roots if more.isEmpty() else connected(links.union(more))

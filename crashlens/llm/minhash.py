@@ -6,11 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
-from crashlens.llm.common import SPACE_BYTES, add_columns, materialize, mix, text_bytes, word_hashes, word_table
+from crashlens.llm.common import SPACE_BYTES, add_columns, compress_text, decompress_text, materialize, mix, text_bytes, word_hashes, word_table
 from crashlens.llm.linking import link_groups
 
 SHINGLE_WORDS = 5
@@ -88,7 +88,11 @@ def _sketch(texts: pa.Array) -> list[pa.Array]:
             bands = mix(bands + rows[:, :, r])
     counts = np.zeros(len(sets) + 1, np.int32)
     counts[full + 1] = BANDS
-    return [pa.array(sizes), pa.array(_keys(sets)), pa.ListArray.from_arrays(np.cumsum(counts, dtype=np.int32), bands.ravel().view(np.int64))]
+    short = [b""] * len(sets)
+    for i, row in zip(full.tolist(), signed.astype(np.uint8) if len(full) else (), strict=True):
+        short[i] = row.tobytes()
+    listed = pa.ListArray.from_arrays(np.cumsum(counts, dtype=np.int32), bands.ravel().view(np.int64))
+    return [pa.array(sizes), pa.array(_keys(sets)), listed, pa.array(short, pa.binary())]
 
 
 def _alike(percent: int):
@@ -114,29 +118,30 @@ def near_duplicates(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     Repeated rows are returned as often as they come; a null id yields to any other of its group,
     and a group of null ids alone has a null component and is kept.
     """
-    longs = [StructField("n_shingles", LongType()), StructField("node", LongType()), StructField("bands", ArrayType(LongType()))]
-    sketched = materialize(add_columns(docs.select("doc_id", "text"), longs, _sketch, keep=["doc_id"]), "sketches")
+    fields = [StructField("n_shingles", LongType()), StructField("node", LongType()), StructField("bands", ArrayType(LongType())), StructField("sketch", BinaryType())]
+    sketched = materialize(add_columns(docs.select("doc_id", "text"), fields, _sketch, keep=["doc_id"]), "sketches")
     items = sketched.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    members = materialize(items.select("doc_id", "node", F.explode("bands").alias("bucket")), "members")
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = materialize(members.join(shared, "bucket"), "members")
+    members = items.select("doc_id", "node", F.explode("bands").alias("bucket"))
+    in_bucket = F.count("*").over(Window.partitionBy("bucket"))
+    members = materialize(members.withColumn("n", in_bucket).where("n > 1"), "members")
 
-    def full_sets(texts: pa.Array) -> list[pa.Array]:
-        sets = _sets(texts)
-        return [pa.array(_keys(sets)), pa.array([s.tobytes() for s in sets], pa.binary())]
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = _sets(decompress_text(batch.column("text")))
+            yield pa.RecordBatch.from_arrays([pa.array(_keys(sets)), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "items"])
 
     wanted = members.select(F.col("doc_id").alias("wanted")).distinct()
-    chosen = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
-    fields = [StructField("node", LongType()), StructField("items", BinaryType())]
-    sets = materialize(add_columns(chosen, fields, full_sets, keep=[]).dropDuplicates(["node"]), "sets")
+    chosen = compress_text(docs.select("doc_id", "text")).join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+    sets = materialize(chosen.select("text").mapInArrow(full_sets, "node long, items binary").dropDuplicates(["node"]), "sets")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         one = sets.select(F.col("node").alias("a"), F.col("items").alias("one"))
         other = sets.select(F.col("node").alias("b"), F.col("items").alias("other"))
         return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(_alike(percent), "a long, b long")
 
-    roots = link_groups(members.select("bucket", "node"), confirm)
-    grouped = sketched.drop("bands").join(roots, "node", "left")
+    # coordinates agree in a share of places close to that of common shingles, standard deviation 0.02 to 0.03
+    roots = link_groups(members.select("bucket", "node", "n"), sketched.select("node", "sketch").dropDuplicates(["node"]), percent / 100 - 0.1, confirm)
+    grouped = sketched.drop("bands", "sketch").join(roots, "node", "left")
     grouped = grouped.withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")))
     smallest = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))

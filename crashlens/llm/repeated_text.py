@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.common import BYTE_VALUES, CHUNK_BYTES, materialize, mix, text_bytes
+from crashlens.llm.common import BYTE_VALUES, CHUNK_BYTES, compress_text, decompress_text, materialize, mix, text_bytes
 
 #: Bytes of a repeated string, and of the names by which positions are first told apart.
 LENGTH, SHORT = 100, 32
@@ -105,8 +105,9 @@ def _own(batch: pa.RecordBatch, row: int, column: str, tag: int) -> np.ndarray:
 def _long_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Names of all strings of LENGTH bytes in the listed stretches."""
     for batch in batches:
-        tags = _tags(batch.column("text"))
-        for row, text in enumerate(batch.column("text").cast(pa.large_binary())):
+        texts = decompress_text(batch.column("text"))
+        tags = _tags(texts)
+        for row, text in enumerate(texts):
             flat = np.frombuffer(text.as_buffer(), np.uint8)
             stretches = _own(batch, row, "stretches", tags[row])
             stretches = stretches[np.argsort(stretches[:, 0])]
@@ -123,8 +124,9 @@ def _long_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tags, rows = _tags(batch.column("text")), []
-        for row, text in enumerate(batch.column("text").cast(pa.large_binary())):
+        texts, rows = decompress_text(batch.column("text")), []
+        tags = _tags(texts)
+        for row, text in enumerate(texts):
             flat, stretches = np.frombuffer(text.as_buffer(), np.uint8), _own(batch, row, "stretches", tags[row])
             edges = np.zeros(len(flat) + 1, np.int64)
             np.add.at(edges, stretches[:, 0], 1)
@@ -169,11 +171,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def listed(stretches: DataFrame) -> DataFrame:
         return stretches.groupBy("doc").agg(F.collect_list(F.struct("at", "more")).alias("stretches"))
 
-    unclear = keyed.join(listed(ranked.where("earliest")), "doc").select("doc", "text", "stretches")
+    packed = compress_text(keyed)
+    unclear = packed.join(listed(ranked.where("earliest")), "doc").select("doc", "text", "stretches")
     names = unclear.mapInArrow(_long_names, "name long, doc long, at long")
     equal = Window.partitionBy("name").orderBy("doc", "at")
     again = names.withColumn("earliest", F.struct(F.first("doc").over(equal), F.first("at").over(equal)) == F.struct("doc", "at"))
     removed = ranked.where("not earliest").select("doc", "at", "more").union(again.where("not earliest").select("doc", "at", F.lit(0)))
-    cut = keyed.join(listed(removed), "doc", "left").select("doc_id", "text", "stretches")
+    cut = packed.join(listed(removed), "doc", "left").select("doc_id", "text", "stretches")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return cut.mapInArrow(_cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
