@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -11,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.llm.common import materialize
+
 CAPACITY = 4096
 END_ID = 2
 #: Classes of pieces, by how many fill a sequence: a piece of class k has at most capacity / k tokens.
@@ -26,6 +29,13 @@ MEMO_STRINGS = 700_000
 SLICE_CHARS = 1 << 20
 
 
+# A word of Latin letters and the sign after it. Such words the tokenizer only lower-cases.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+# The characters by which byte-level vocabularies write bytes: printable ones as they are, the others from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_WRITTEN = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
 class _Ids(dict):
     """Token ids, as little-endian 32-bit words, of strings without spaces or line feeds between them.
 
@@ -37,6 +47,25 @@ class _Ids(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
+        self.model, self.words = self.tokenizer.model, {}
+
+    def _word(self, word: str) -> bytes:
+        if word not in self.words:
+            tokens = self.model.tokenize(word.encode().decode("latin-1").translate(_WRITTEN))
+            self.words[word] = np.array([t.id for t in tokens], "<u4").tobytes()
+        return self.words[word]
+
+    def _add(self, strings: list[str]) -> None:
+        others = []
+        for s in strings:
+            if plain := _PLAIN.fullmatch(s):
+                self[s] = self._word(plain[1].lower()) + (self._word(plain[2]) if plain[2] else b"")
+            else:
+                others.append(s)
+        for i in range(0, len(others), 1000):
+            part = others[i : i + 1000]
+            for s, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                self[s] = np.array(e.ids, "<u4").tobytes()
 
     def of(self, text: str) -> bytes:
         parts, begin = [], 0
@@ -46,11 +75,8 @@ class _Ids(dict):
             strings = text[begin:end].replace("\n", " ").split(" ")
             if len(self) > MEMO_STRINGS:
                 self.clear()
-            missing = [s for s in dict.fromkeys(strings) if s not in self]
-            for i in range(0, len(missing), 1000):
-                part = missing[i : i + 1000]
-                for s, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                    self[s] = np.array(e.ids, "<u4").tobytes()
+                self.words.clear()
+            self._add([s for s in dict.fromkeys(strings) if s not in self])
             parts.append(b"".join(map(self.__getitem__, strings)))
             begin = end
         return b"".join(parts)
@@ -121,6 +147,7 @@ def pack_pieces(pieces: DataFrame) -> DataFrame:
     never gathers in one task. Each group fills sequences with a fixed number of pieces, in any order;
     only its last one can stay short. Repeated rows are packed as often as they come.
     """
+    pieces = materialize(pieces, "pieces")
     # A class holds at most as many groups as its pieces over GROUP_PIECES, rounded up.
     groups = pieces.groupBy("slots").agg(F.ceil(F.count("*") / GROUP_PIECES).alias("groups"))
     tie = F.xxhash64("doc_id", "start", "ids_crc32")
