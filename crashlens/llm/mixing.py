@@ -71,7 +71,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repe
     come close to the target. Equal inputs give equal mixes. Documents without words count with size
     0. A null source is a source; null ids are allowed; repeated rows are separate documents.
     """
-    docs = docs.select("doc_id", "source", "size")
+    docs = materialize(docs.select("doc_id", "source", "size"), "sizes")  # texts are read once
     targets = source_targets(docs.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_repeats)
     tied = docs.withColumn("tie", F.xxhash64("doc_id", F.lit(seed))).withColumn("one", F.lit(1).cast("long"))
     placed = running_sum(tied, "source", ["size", "tie", "doc_id"], "one", "place").drop("tie", "one")
