@@ -178,7 +178,7 @@ def group_by_fingerprint(df: DataFrame, fingerprint: str = "fingerprint", least:
     members = prints.mapInArrow(bands, schema).select("node", F.explode("bands").alias("bucket"))
     in_bucket = F.count("*").over(Window.partitionBy("bucket"))
     members = materialize(members.withColumn("n", in_bucket).where("n > 1"), "members")
-    roots = link_groups(members, prints.mapInArrow(sketches, "node long, sketch binary"), least, confirm)
+    roots = link_groups(members, prints.mapInArrow(sketches, "node long, sketch binary"), sampled, least, confirm)
     grouped = df.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("group_id"))
     return grouped.join(smallest, "root").drop("root", "node")

@@ -1,4 +1,4 @@
-"""Groups of linked items from members buckets, without comparing all pairs of a bucket."""
+"""Groups of linked items from shared buckets, without comparing all pairs of a bucket."""
 
 from __future__ import annotations
 
@@ -38,17 +38,23 @@ def connected(edges: DataFrame) -> DataFrame:
         seen = now
 
 
-def _compare(least: float):
-    """Pairs of nodes of different groups whose sketches agree in ``least`` of their bytes."""
+def _compare(least: float, bands: np.ndarray):
+    """Pairs of nodes of different groups whose sketches agree in ``least`` of their bytes.
+
+    ``bands`` holds the bytes of the sketch that each band is made of. A pair that shares several
+    buckets is returned only from that of its first common band.
+    """
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         nodes, roots = rows["node"].to_numpy(), rows["root"].to_numpy()
         sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
         asking, a, b = np.flatnonzero(rows["asking"].to_numpy()), [nodes[:0]], [nodes[:0]]
         other = rows["asked"].to_numpy()
+        band = int((sketches[:, bands] == sketches[0, bands]).all(axis=(0, 2)).argmax())  # the first one common to all
         for i in asking:
             near = np.flatnonzero(other & (roots != roots[i]))
             near = near[(sketches[near] == sketches[i]).mean(axis=1) >= least]
+            near = near[(sketches[near][:, bands] == sketches[i, bands]).all(axis=2).argmax(axis=1) == band]
             a.append(np.minimum(nodes[i], nodes[near]))
             b.append(np.maximum(nodes[i], nodes[near]))
         return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}).drop_duplicates()
@@ -56,12 +62,12 @@ def _compare(least: float):
     return run
 
 
-def link_groups(members: DataFrame, sketches: DataFrame, least: float, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_groups(members: DataFrame, sketches: DataFrame, bands: np.ndarray, least: float, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Groups among the nodes of (bucket, node, n): (node, root) for every node linked to another.
 
     Nodes of one bucket may be alike; ``n`` is how many it holds, two at least. ``confirm`` gets pairs (a, b) and returns those that are linked;
     ``sketches`` has a short (node, sketch) of equal length for each, and linked nodes agree in
-    ``least`` of its bytes. Pairs are found in two steps:
+    ``least`` of its bytes; nodes of a bucket agree in those of one row of ``bands``. Pairs are found in two steps:
 
     1. Every bucket's hub is compared with the rest of it. The hub is the node that shares most buckets
        with others: in a large group of near copies a copy close to the original, which links
@@ -88,6 +94,6 @@ def link_groups(members: DataFrame, sketches: DataFrame, least: float, confirm:
     asking = split.where("outside").withColumn("from", F.col("own")).withColumn("to", F.explode(every)).withColumn("asking", F.lit(True))
     rows = asked.union(asking.select(asked.columns)).withColumn("asked", ~F.col("asking"))
     rows = rows.select("bucket", "from", "to", "node", "root", "sketch", "asking", "asked")
-    alike = rows.groupBy("bucket", "from", "to").applyInPandas(_compare(least), "a long, b long")
+    alike = rows.groupBy("bucket", "from", "to").applyInPandas(_compare(least, bands), "a long, b long")
     more = materialize(confirm(alike.distinct()).select("a", "b"), "links")
     return roots if more.isEmpty() else connected(links.union(more))

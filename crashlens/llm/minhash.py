@@ -140,7 +140,7 @@ def near_duplicates(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
         return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(_alike(percent), "a long, b long")
 
     # coordinates agree in a share of places close to that of common shingles, standard deviation 0.02 to 0.03
-    roots = link_groups(members.select("bucket", "node", "n"), sketched.select("node", "sketch").dropDuplicates(["node"]), percent / 100 - 0.1, confirm)
+    roots = link_groups(members.select("bucket", "node", "n"), sketched.select("node", "sketch").dropDuplicates(["node"]), np.arange(BANDS * ROWS).reshape(BANDS, ROWS), percent / 100 - 0.1, confirm)
     grouped = sketched.drop("bands", "sketch").join(roots, "node", "left")
     grouped = grouped.withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")))
     smallest = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
