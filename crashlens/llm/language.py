@@ -71,8 +71,8 @@ def _bytes_at(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return np.where(inside, flat[np.minimum(at, len(flat) - 1)], 0)
 
 
-def train_network(texts: list[str], labels: list[str], epochs: int = 8, rate: float = 0.01, seed: int = 7) -> ByteNetwork:
-    """Fit the network to labelled texts with the Adam optimizer."""
+def train_network(texts: list[str], labels: list[str], steps: int = 600, rate: float = 0.01, seed: int = 7) -> ByteNetwork:
+    """Fit the network to labelled texts in ``steps`` batches of 64 windows, with the Adam optimizer."""
     languages = sorted(set(labels))
     rng = np.random.default_rng(seed)
     n = len(WIDTHS) * FILTERS
@@ -96,7 +96,7 @@ def train_network(texts: list[str], labels: list[str], epochs: int = 8, rate: fl
     truth = np.array([languages.index(x) for x in labels])[owner[chosen]]
     parameters = [*net.tables, net.bias, net.dense, net.offset]
     means, squares, step = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters], 0
-    for _ in range(epochs):
+    while step < steps:
         for batch in np.array_split(rng.permutation(len(windows)), max(1, len(windows) // 64)):
             x, y = windows[batch], truth[batch]
             hidden, maps = net.features(x)
