@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     daily = sub.add_parser("daily", help="rebuild cleaned files, warehouse, star schema and dashboard tables")
     daily.add_argument("--raw", required=True, help="raw crash Parquet files or folder")
     daily.add_argument("--output", required=True, help="shared output folder")
+    daily.add_argument("--csv", action="store_true", help="the raw files are CSV, not Parquet")
     clean = sub.add_parser("clean", help="clean raw crash CSV files into Parquet")
     clean.add_argument("--raw-csv", required=True, help="raw crash CSV files: a file, folder or glob such as landing/*.csv")
     clean.add_argument("--output", required=True)
@@ -49,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "daily":
         from crashlens.plans.daily import daily_refresh_job
 
-        daily_refresh_job(spark, args.raw, args.output).show(truncate=False)
+        daily_refresh_job(spark, args.raw, args.output, csv=args.csv).show(truncate=False)
     elif args.command == "clean":
         from crashlens.plans.ingest import clean_feed_csv
 

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 # Date patterns the feed uses (month/day/year as published, ISO for re-extracted files),
 # each with the text shape it can parse.
 DATE_PATTERNS = [
-    ("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
-    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    ("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"),
+    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
 ]
 
 # A time of day with a one- or two-digit hour 0-23, two-digit minutes and optional seconds.
-TIME_OF_DAY_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?$"
+TIME_OF_DAY_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?\z"
 
 
 def _col(c: Column | str) -> Column:

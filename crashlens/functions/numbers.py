@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
 # An optional sign and digits, then an optional fraction; group 1 is the integer part.
-SIGNED_DECIMAL_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+SIGNED_DECIMAL_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 
 
 def safe_cast(c: Column | str, to: str) -> Column:

@@ -37,22 +37,17 @@ def latest_versions(cleaned_refresh: DataFrame) -> DataFrame:
     )
 
 
-def refreshed_ids(latest: DataFrame, broadcast_ids: bool = False) -> DataFrame:
-    """The ids of ``latest``, marked for broadcast when they are known to be few."""
-    ids = latest.select("collision_id")
-    return F.broadcast(ids) if broadcast_ids else ids
+def refreshed_ids(latest: DataFrame) -> DataFrame:
+    """The ids of ``latest``. When it is a written table, Spark knows its size and picks the join."""
+    return latest.select("collision_id")
 
 
 def upsert_crashes(
-    table: DataFrame, latest: DataFrame, columns: list[str] | None = None, broadcast_ids: bool = False
+    table: DataFrame, latest: DataFrame, columns: list[str] | None = None
 ) -> DataFrame:
-    """The table after the merge: rows of refreshed ids replaced by their latest version.
-
-    Pass ``broadcast_ids`` only when the number of refreshed ids is known to be small: the
-    table is then filtered in place instead of being shuffled by id.
-    """
+    """The table after the merge: rows of refreshed ids replaced by their latest version."""
     cols = columns or CLEANED_COLUMNS
-    kept = table.join(refreshed_ids(latest, broadcast_ids), "collision_id", "left_anti")
+    kept = table.join(refreshed_ids(latest), "collision_id", "left_anti")
     return kept.select(*cols).unionByName(latest.select(*cols))
 
 
@@ -61,11 +56,11 @@ def _with_month(df: DataFrame) -> DataFrame:
 
 
 def changed_rows(
-    table: DataFrame, latest: DataFrame, columns: list[str] | None = None, broadcast_ids: bool = False
+    table: DataFrame, latest: DataFrame, columns: list[str] | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The rows a merge removes from the table and the rows it adds (see :func:`upsert_crashes`)."""
     cols = columns or CLEANED_COLUMNS
-    removed = table.join(refreshed_ids(latest, broadcast_ids), "collision_id", "left_semi").select(*cols)
+    removed = table.join(refreshed_ids(latest), "collision_id", "left_semi").select(*cols)
     return removed, latest.select(*cols)
 
 
@@ -132,17 +127,20 @@ def refresh_change_summary(table: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def newer_than_stored(
-    table: DataFrame, latest: DataFrame, version: str = "extracted_at", broadcast_ids: bool = False
+    table: DataFrame, latest: DataFrame, version: str = "extracted_at"
 ) -> DataFrame:
-    """The ``latest`` rows whose version is newer than every stored row of their id (rows without a version are oldest)."""
+    """The ``latest`` rows that no stored row of their id is newer than (rows without a version are oldest).
+
+    A version that is stored already counts too: merging it again finishes a merge that was cut off halfway.
+    """
     stored = (
-        table.join(refreshed_ids(latest, broadcast_ids), "collision_id", "left_semi")
+        table.join(refreshed_ids(latest), "collision_id", "left_semi")
         .groupBy("collision_id")
         .agg(F.max(version).alias("stored_version"))
     )
     return (
         latest.join(stored, "collision_id", "left")
-        .where(F.col("stored_version").isNull() | (F.col(version) > F.col("stored_version")))
+        .where(F.col("stored_version").isNull() | (F.col(version) >= F.col("stored_version")))
         .drop("stored_version")
     )
 

@@ -159,3 +159,23 @@ def preview_rows(df: DataFrame, n: int = 10, order_by: list[str] | None = None)
     first = list(order_by or [])
     keys = first + [c for c in df.columns if c not in first]
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in keys]).limit(n)
+
+
+def vehicle_pairs(raw: DataFrame) -> DataFrame:
+    """Crashes and fatal crashes of every two vehicle types that were in one crash, from all five vehicles of a raw row.
+
+    Types are compared without surrounding spaces and in lower case. A crash counts once for a pair however
+    many rows it has, and is fatal if one of its rows with the pair reports a death.
+    """
+    types = [F.lower(F.trim(F.col(f"vehicle_type_code_{i}"))) for i in range(1, 6)]
+    pairs = [
+        F.when((a != "") & (b != ""), F.struct(F.least(a, b).alias("vehicle_a"), F.greatest(a, b).alias("vehicle_b")))
+        for i, a in enumerate(types)
+        for b in types[i + 1 :]
+    ]
+    fatal = F.coalesce(F.col("number_of_persons_killed") > 0, F.lit(False)).alias("fatal")
+    rows = raw.select("collision_id", fatal, F.explode(F.array_distinct(F.array_compact(F.array(*pairs)))).alias("pair"))
+    crashes = rows.groupBy("pair", "collision_id").agg(F.max("fatal").alias("fatal"))
+    return crashes.groupBy("pair").agg(F.count("collision_id").alias("crashes"), F.count_if("fatal").alias("fatal_crashes")).select(
+        "pair.*", "crashes", "fatal_crashes"
+    )

@@ -13,11 +13,15 @@ from crashlens.plans.warehouse import LANDING_TABLE, WAREHOUSE_TABLE, load_wareh
 from crashlens.plans.workspace import STAGED_CRASHES_SQL, new_workspace
 from crashlens.operators.quality import check_unique
 from crashlens.schema import MODELS, UNIQUE_ID_MODELS
-from crashlens.session import create_database
+from crashlens.session import use_database
+from crashlens.sources.csv import csv_scan_kept
 from crashlens.sources.parquet import parquet_sink
 from crashlens.sources.raw import read_raw_feed
 from crashlens.sources.tables import materialize_table
 
+#: Database of the daily tables; every run replaces them under the same names.
+DATABASE = "crash_warehouse"
+
 REPORTS = {
     "accidents_by_borough": reports.accidents_by_borough,
     "accidents_by_hour": reports.accidents_by_hour,
@@ -26,16 +30,16 @@ REPORTS = {
 }
 
 
-def daily_refresh_job(spark: SparkSession, raw_path: str, output: str, database: str | None = None) -> DataFrame:
+def daily_refresh_job(spark: SparkSession, raw_path: str, output: str, database: str = DATABASE, csv: bool = False) -> DataFrame:
     """Rebuild everything from the raw files at ``raw_path`` into ``output`` and report each stage's row count.
 
     Writes ``<output>/cleaned`` (Parquet), the landing and month-partitioned warehouse
     tables, the staging view and four model tables, the uniqueness test results and
-    the four dashboard tables.  Every output is replaced, so a rerun on the same input
+    the four dashboard tables, all in ``database``.  ``csv`` reads CSV files instead of Parquet.  Every output is replaced, so a rerun on the same input
     leaves the same outputs.  Returns ``(stage, row_count)``.
     """
-    database = database or create_database(spark, f"{output}/tables")
-    raw = read_raw_feed(spark, raw_path)
+    database = use_database(spark, database, f"{output}/tables")
+    raw = csv_scan_kept(spark, raw_path) if csv else read_raw_feed(spark, raw_path)
     raw_rows, kept_rows = Observation("raw"), Observation("cleaned")
     counted = cleaning.clean_crashes(raw.observe(raw_rows, F.count(F.lit(1)).alias("n")))
     parquet_sink(counted.observe(kept_rows, F.count(F.lit(1)).alias("n")), f"{output}/cleaned")

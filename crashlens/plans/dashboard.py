@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators import approx, reports
 from crashlens.plans.workspace import STAGED_CRASHES_SQL, staged_crashes
+from crashlens.sources.raw import read_table
 
 
 def accidents_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,11 @@ def vulnerable_road_users_by_borough(spark: SparkSession, data_dir: str) -> Data
     return reports.vulnerable_road_users_by_borough(staged_crashes(spark, data_dir))
 
 
+def vehicle_pairs_in_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of vehicles crash with each other, and how often someone dies."""
+    return reports.vehicle_pairs(read_table(spark, data_dir, "crash_records"))
+
+
 def monthly_crash_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes, injuries and deaths per month and borough."""
     return reports.monthly_crash_trend(staged_crashes(spark, data_dir))
@@ -138,3 +144,14 @@ APPROX_TOP_STREETS_SQL = (
     f"{STAGED_CRASHES_SQL} SELECT borough, street_name, count(*) AS accidents FROM staged GROUP BY 1, 2 "
     "HAVING count(*) >= 0.01 * (SELECT count(*) FROM staged)"
 )
+
+
+_VEHICLES = ", ".join(f"lower(trim(vehicle_type_code_{i}, ' '))" for i in range(1, 6))
+VEHICLE_PAIRS_IN_CRASHES_SQL = f"""WITH vehicles AS (
+  SELECT collision_id, coalesce(number_of_persons_killed > 0, false) AS fatal, list_filter([{_VEHICLES}], lambda v: v <> '') AS types
+  FROM crash_records),
+pairs AS (
+  SELECT DISTINCT collision_id, fatal, least(types[i], types[j]) AS vehicle_a, greatest(types[i], types[j]) AS vehicle_b
+  FROM vehicles, range(1, 5) AS a(i), range(2, 6) AS b(j) WHERE i < j AND j <= len(types))
+SELECT vehicle_a, vehicle_b, count(DISTINCT collision_id) AS crashes, count(DISTINCT collision_id) FILTER (WHERE fatal) AS fatal_crashes
+FROM pairs GROUP BY ALL"""

@@ -18,7 +18,7 @@ from crashlens.plans.workspace import (
     raw_crashes,
 )
 from crashlens.schema import CLEANED_SCHEMA
-from crashlens.sources.csv import csv_scan_typed, csv_sink
+from crashlens.sources.csv import csv_scan_kept, csv_scan_typed, csv_sink
 from crashlens.sources.parquet import compact_output as compact
 from crashlens.sources.parquet import parquet_sink
 from crashlens.sources.raw import read_raw_feed, read_table
@@ -49,7 +49,7 @@ def clean_feed_files(spark: SparkSession, raw_path: str, output: str) -> DataFra
 
 def clean_feed_csv(spark: SparkSession, raw_csv: str, output: str) -> DataFrame:
     """Clean raw crash CSV files (typed scan by header name) into Parquet at ``output``; returns the written rows."""
-    parquet_sink(cleaning.clean_crashes(csv_scan_typed(spark, raw_csv)), output)
+    parquet_sink(cleaning.clean_crashes(csv_scan_kept(spark, raw_csv)), output)
     return spark.read.parquet(output)
 
 

@@ -24,14 +24,15 @@ from crashlens.sources.tables import (
 )
 
 
-# Largest number of refreshed ids shipped to every task (8 bytes each, about 100 MB as a
-# hash relation); above it the table and the ids meet in a shuffle join.
-MAX_BROADCAST_IDS = 2_000_000
+def pending_months(spark: SparkSession, table: str) -> list:
+    """Months of ``table`` that merges have changed since the fact table was last refreshed."""
+    name = f"{table}__pending"
+    return [r[0] for r in spark.table(name).collect()] if spark.catalog.tableExists(name) else []
 
 
-def broadcast_ids_if_small(latest: DataFrame, limit: int | None = None) -> bool:
-    """Whether the ids of a written ``latest`` table are few enough to broadcast (counted, not estimated)."""
-    return latest.count() <= (MAX_BROADCAST_IDS if limit is None else limit)
+def _set_pending(spark: SparkSession, table: str, months: list) -> None:
+    rows = spark.createDataFrame([(m,) for m in sorted(months)], f"{MONTH_COLUMN} date")
+    materialize_table(rows.coalesce(1), f"{table}__pending")
 
 
 def apply_refresh(spark: SparkSession, table: str, refresh_rows: DataFrame) -> tuple[str, list, list]:
@@ -53,9 +54,7 @@ def merge_latest(
     """Merge one-row-per-id ``latest`` versions (a written table) into ``table``; see :func:`apply_refresh`.
 
     Columns of ``table`` other than its partition columns travel with the rows (a stored
-    version column such as ``extracted_at`` included).  When the refreshed ids are few
-    (counted), they are broadcast and the table is filtered where it lies; otherwise both
-    sides are shuffled by id, and adaptive execution splits a skewed id.  In a table
+    version column such as ``extracted_at`` included).  In a table
     partitioned by id bucket too, only the buckets holding refreshed ids are read, and
     only the changed (month, bucket) partitions are rewritten.  Without ``report`` the
     months table is not written (stream batches need only the rewrite).
@@ -64,14 +63,13 @@ def merge_latest(
     buckets = table_id_buckets(spark, table)
     partitions = [MONTH_COLUMN] + ([ID_BUCKET_COLUMN] if buckets else [])
     columns = [c for c in before.columns if c not in partitions]
-    small = broadcast_ids_if_small(latest)
     placed = with_partitions(latest.select(*columns), buckets)
     scope = before
     if buckets:
         # bucket numbers are bounded by the bucket count
         held = [r[0] for r in placed.select(ID_BUCKET_COLUMN).distinct().collect()]
         scope = before.where(F.col(ID_BUCKET_COLUMN).isin(held))
-    removed, _ = refresh.changed_rows(scope, latest, columns, small)
+    removed, _ = refresh.changed_rows(scope, latest, columns)
     changes = refresh.partition_changes(with_partitions(removed, buckets), placed, partitions, columns)
     counts = before.groupBy(*partitions).agg(F.count(F.lit(1)).alias("rows_before"))
     touched_table = materialize_table(
@@ -99,20 +97,25 @@ def merge_latest(
         incoming = placed.where(in_scope).join(parts, partitions, "left_semi")
         # every refreshed id leaves the rewritten partitions, even one whose newest version
         # lies in an unchanged partition; only rows of rewritten partitions come back
-        kept = current.join(refresh.refreshed_ids(latest, small), "collision_id", "left_anti")
+        kept = current.join(refresh.refreshed_ids(latest), "collision_id", "left_anti")
         after = kept.select(*columns).unionByName(incoming.select(*columns))
         emptied = [tuple(r[c] for c in partitions) for r in rows if r["rows_after"] == 0]
+        if report:  # noted before the table changes, so that a rerun after a lost job still knows them
+            _set_pending(spark, table, {*pending_months(spark, table), *touched})
         replace_partitions(spark, with_partitions(after, buckets), table, partitions, emptied)
     return months_table, touched, emptied_months
 
 
-def refresh_fact(spark: SparkSession, crash_table: str, fact_table: str, touched: list, emptied: list) -> None:
-    """Recompute the fact rows of the ``touched`` months from ``crash_table``; other months stay untouched."""
-    if not touched:
+def refresh_fact(spark: SparkSession, crash_table: str, fact_table: str) -> None:
+    """Recompute the fact rows of the months changed since the last refresh; other months stay untouched."""
+    months = pending_months(spark, crash_table)
+    if not months:
         return
-    rows = spark.table(crash_table).where(F.col(MONTH_COLUMN).isin(touched)).select(*CLEANED_COLUMNS)
-    fact = with_month(models.accidents_fact(models.staging_accidents(rows)), "crash_date")
-    replace_partitions(spark, fact, fact_table, MONTH_COLUMN, emptied)
+    changed = spark.table(crash_table).where(F.col(MONTH_COLUMN).isin(months))
+    held = {r[0] for r in changed.select(MONTH_COLUMN).distinct().collect()}
+    fact = with_month(models.accidents_fact(models.staging_accidents(changed.select(*CLEANED_COLUMNS))), "crash_date")
+    replace_partitions(spark, fact, fact_table, MONTH_COLUMN, [m for m in months if m not in held])
+    _set_pending(spark, crash_table, [])
 
 
 def _crash_table(spark: SparkSession, data_dir: str, ws: Workspace) -> str:
@@ -141,8 +144,8 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _crash_table(spark, data_dir, ws)
     fact = with_month(models.accidents_fact(models.staging_accidents(spark.table(table))), "crash_date")
     fact_table = materialize_table(fact, ws.table("accidents_fact"), [MONTH_COLUMN])
-    _, touched, emptied = apply_refresh(spark, table, read_table(spark, data_dir, "crash_refresh"))
-    refresh_fact(spark, table, fact_table, touched, emptied)
+    apply_refresh(spark, table, read_table(spark, data_dir, "crash_refresh"))
+    refresh_fact(spark, table, fact_table)
     return spark.table(fact_table).select(*FACT_COLUMNS)
 
 

@@ -82,6 +82,13 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/crashlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def use_database(spark: SparkSession, name: str, location: str) -> str:
+    """The database ``name``. Where the catalog lacks it, it is created in a fresh folder under ``location``."""
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE DATABASE {name} LOCATION '{location}/{uuid.uuid4().hex[:12]}'")
+    return name
+
+
 def create_database(spark: SparkSession, location: str, prefix: str = "crashlens") -> str:
     """Create a database stored at ``location`` and return its name; managed tables live there."""
     name = f"{prefix}_{uuid.uuid4().hex[:12]}"

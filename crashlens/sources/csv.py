@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from crashlens.functions.dates import datetime_part, format_time, parse_date
-from crashlens.schema import RAW_TYPES, normalized_name
+from crashlens.schema import DROPPED_COLUMNS, RAW_TYPES, normalized_name
 
-# Options shared by reads and writes: a header row, and doubled quotes inside quoted text.
-CSV_READ_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "mode": "PERMISSIVE"}
+# A header row, doubled quotes inside quoted text, and line breaks there. A file with line breaks in
+# its text can't be split, so the sink limits the rows of each file.
+CSV_READ_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "mode": "PERMISSIVE", "multiLine": "true"}
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -24,6 +25,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
+    "maxRecordsPerFile": "1000000",
 }
 
 
@@ -76,6 +78,12 @@ def csv_scan_typed(spark: SparkSession, path: str | list[str], types: dict[str,
     return bind_by_name(csv_text_scan(spark, path), types or RAW_TYPES)
 
 
+def csv_scan_kept(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read the columns that cleaning keeps from raw crash CSV files; the others may be absent."""
+    kept = {name: kind for name, kind in RAW_TYPES.items() if name not in DROPPED_COLUMNS}
+    return bind_by_name(csv_text_scan(spark, path), kept, strict=False)
+
+
 def csv_scan_inferred(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read a CSV with a header and let the reader infer the column types.
 
@@ -94,8 +102,14 @@ def csv_scan_inferred(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def csv_scan_directory(spark: SparkSession, folder: str, types: dict[str, str] | None = None) -> DataFrame:
     """Read every ``*.csv`` file directly inside ``folder`` as one typed table.
 
-    Other files (markers, ``.txt``, ``.csv.tmp``) and files in sub-folders are not read.
+    Other files (markers, ``.txt``, ``.csv.tmp``) and files in sub-folders are not read. Spark leaves out
+    files whose name starts with ``_`` or ``.``; a CSV file named so is an error, not a gap.
     """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).listStatus(path)
+    hidden = [n for n in (s.getPath().getName() for s in listed) if n[0] in "_." and n.endswith(".csv")]
+    if hidden:
+        raise ValueError(f"Spark does not read CSV files with such names: {hidden}")
     return csv_scan_typed(spark, f"{folder.rstrip('/')}/*.csv", types)
 
 

@@ -54,14 +54,12 @@ def with_month(df: DataFrame, ts: str = "crash_timestamp") -> DataFrame:
     return df.withColumn(MONTH_COLUMN, truncate_month(ts))
 
 
-def cluster_by(df: DataFrame, partition: str, cols: list[str], tie_breaker: str | None = None) -> DataFrame:
-    """Lay rows out so that each task holds a contiguous range of (partition, cols) and stores it sorted.
+def cluster_by(df: DataFrame, partition: str, cols: list[str]) -> DataFrame:
+    """Lay rows out so that each written file holds one part of a partition, sorted by ``cols``.
 
-    Range partitioning samples the keys, so a large month is split over several tasks
-    instead of landing in one; ``tie_breaker`` splits even a single hot (month, borough).
+    Adaptive execution splits a large partition over several tasks, whatever its keys, and merges small ones.
     """
-    keys = [partition, *cols] + ([tie_breaker] if tie_breaker else [])
-    return df.repartitionByRange(*keys).sortWithinPartitions(partition, *cols)
+    return df.hint("rebalance", partition).sortWithinPartitions(partition, *cols)
 
 
 def id_bucket(c: Column | str, buckets: int) -> Column:
@@ -92,7 +90,7 @@ def partition_by_month(
     staged = with_partitions(df, id_buckets, ts)
     partitions = [MONTH_COLUMN] + ([ID_BUCKET_COLUMN] if id_buckets else [])
     if cluster:
-        staged = cluster_by(staged, MONTH_COLUMN, cluster, "collision_id" if "collision_id" in df.columns else None)
+        staged = cluster_by(staged, MONTH_COLUMN, cluster)
     materialize_table(staged, table, partitions, rebalance=not cluster)
     if id_buckets:
         df.sparkSession.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('id_buckets' = '{int(id_buckets)}')")

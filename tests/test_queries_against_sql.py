@@ -21,6 +21,7 @@ CASES = {
     "monthly_crash_trend": (dashboard.monthly_crash_trend, dashboard.MONTHLY_CRASH_TREND_SQL),
     "vulnerable_road_users_by_borough": (
         dashboard.vulnerable_road_users_by_borough, dashboard.VULNERABLE_ROAD_USERS_BY_BOROUGH_SQL),
+    "vehicle_pairs_in_crashes": (dashboard.vehicle_pairs_in_crashes, dashboard.VEHICLE_PAIRS_IN_CRASHES_SQL),
     "approx_top_streets": (dashboard.approx_top_streets, dashboard.APPROX_TOP_STREETS_SQL),
     "staging_accidents": (star.staging_accidents, star.STAGING_ACCIDENTS_SQL),
     "accidents_fact": (star.accidents_fact, star.ACCIDENTS_FACT_SQL),
