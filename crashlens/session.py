@@ -21,6 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -30,17 +31,14 @@ def scale_settings(
     input_bytes: int,
     partition_bytes: int = 256 << 20,
     min_partitions: int = 200,
-    max_partitions: int = 100_000,
 ) -> dict[str, str]:
     """Shuffle and split sizes for an input of ``input_bytes``.
 
     The initial shuffle partition count gives a shuffle as large as the input about
-    ``partition_bytes`` per partition, capped at ``max_partitions`` (shuffle bookkeeping
-    grows with map tasks times partitions; projections and partial aggregation make real
-    shuffles much smaller than the input).  Adaptive execution then coalesces small
+    ``partition_bytes`` per partition.  Adaptive execution then coalesces small
     shuffles toward the same advisory size.
     """
-    partitions = min(max_partitions, max(min_partitions, -(-input_bytes // partition_bytes)))
+    partitions = max(min_partitions, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
