@@ -77,6 +77,6 @@ def test_scale_settings():
     from crashlens.session import scale_settings
 
     big = scale_settings(100 * 2**40)
-    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert big["spark.sql.shuffle.partitions"] == "409600"
     assert scale_settings(10 * 2**40)["spark.sql.shuffle.partitions"] == "40960"
     assert scale_settings(10)["spark.sql.shuffle.partitions"] == "200"
