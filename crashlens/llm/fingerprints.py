@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -174,11 +175,18 @@ def group_by_fingerprint(df: DataFrame, fingerprint: str = "fingerprint", least:
         other = prints.select(F.col("node").alias("b"), F.col("print").alias("other"))
         return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(confirmed, "a long, b long")
 
+    def describe(pairs: DataFrame) -> DataFrame:
+        return pairs.withColumn("detail", F.lit(b""))  # the sketch is the whole fingerprint
+
+    def prepare(rows: pd.DataFrame) -> Callable[[int, np.ndarray], np.ndarray]:
+        whole = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
+        return lambda i, near: likeness(whole[near], whole[i]) >= least
+
     schema = StructType([StructField("node", LongType()), StructField("bands", ArrayType(LongType()))])
     members = prints.mapInArrow(bands, schema).select("node", F.explode("bands").alias("bucket"))
     in_bucket = F.count("*").over(Window.partitionBy("bucket"))
     members = materialize(members.withColumn("n", in_bucket).where("n > 1"), "members")
-    roots = link_groups(members, prints.mapInArrow(sketches, "node long, sketch binary"), sampled, least, confirm)
+    roots = link_groups(members, prints.mapInArrow(sketches, "node long, sketch binary"), least, confirm, describe, prepare)
     grouped = df.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("group_id"))
     return grouped.join(smallest, "root").drop("root", "node")

@@ -13,6 +13,8 @@ from crashlens.llm.common import materialize
 
 #: Nodes of a bucket that one task compares with as many others.
 BLOCK_NODES = 2048
+#: Bytes of details that a block of nodes holds at most, in the mean.
+BLOCK_BYTES = 32 << 20
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -38,62 +40,72 @@ def connected(edges: DataFrame) -> DataFrame:
         seen = now
 
 
-def _compare(least: float, bands: np.ndarray):
-    """Pairs of nodes of different groups whose sketches agree in ``least`` of their bytes.
+def _compare(least: float, prepare: Callable[[pd.DataFrame], Callable[[int, np.ndarray], np.ndarray]]):
+    """Links that join different groups, among nodes whose sketches agree in ``least`` of their bytes.
 
-    ``bands`` holds the bytes of the sketch that each band is made of. A pair that shares several
-    buckets is returned only from that of its first common band.
+    Groups that a link has joined count as one from then on, so no more links leave a task than it has nodes.
     """
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        nodes, roots = rows["node"].to_numpy(), rows["root"].to_numpy()
+        nodes, groups = rows["node"].to_numpy(), rows["root"].to_numpy().copy()
         sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
-        asking, a, b = np.flatnonzero(rows["asking"].to_numpy()), [nodes[:0]], [nodes[:0]]
-        other = rows["asked"].to_numpy()
-        band = int((sketches[:, bands] == sketches[0, bands]).all(axis=(0, 2)).argmax())  # the first one common to all
-        for i in asking:
-            near = np.flatnonzero(other & (roots != roots[i]))
+        asking, linked = rows["asking"].to_numpy(), prepare(rows)
+        a, b = [nodes[:0]], [nodes[:0]]
+        for i in np.flatnonzero(asking):
+            near = np.flatnonzero(~asking & (groups != groups[i]))
             near = near[(sketches[near] == sketches[i]).mean(axis=1) >= least]
-            near = near[(sketches[near][:, bands] == sketches[i, bands]).all(axis=2).argmax(axis=1) == band]
-            a.append(np.minimum(nodes[i], nodes[near]))
-            b.append(np.maximum(nodes[i], nodes[near]))
-        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}).drop_duplicates()
+            if len(near):
+                near = near[linked(i, near)]
+                joined, first = np.unique(groups[near], return_index=True)
+                a.append(np.full(len(joined), nodes[i]))
+                b.append(nodes[near[first]])
+                groups[np.isin(groups, joined)] = groups[i]
+        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     return run
 
 
-def link_groups(members: DataFrame, sketches: DataFrame, bands: np.ndarray, least: float, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_groups(
+    members: DataFrame,
+    sketches: DataFrame,
+    least: float,
+    confirm: Callable[[DataFrame], DataFrame],
+    describe: Callable[[DataFrame], DataFrame],
+    prepare: Callable[[pd.DataFrame], Callable[[int, np.ndarray], np.ndarray]],
+) -> DataFrame:
     """Groups among the nodes of (bucket, node, n): (node, root) for every node linked to another.
 
-    Nodes of one bucket may be alike; ``n`` is how many it holds, two at least. ``confirm`` gets pairs (a, b) and returns those that are linked;
-    ``sketches`` has a short (node, sketch) of equal length for each, and linked nodes agree in
-    ``least`` of its bytes; nodes of a bucket agree in those of one row of ``bands``. Pairs are found in two steps:
+    Nodes of one bucket may be alike; ``n`` is how many it holds, two at least. ``sketches`` has a short (node, sketch) of
+    equal length for each, and linked nodes agree in ``least`` of its bytes. Links are found in two steps:
 
-    1. Every bucket's hub is compared with the rest of it. The hub is the node that shares most buckets
-       with others: in a large group of near copies a copy close to the original, which links
-       most of the group at once.
-    2. In buckets that still hold several groups, the nodes outside the largest one are compared with all others by
-       their sketches, in blocks of BLOCK_NODES. Only pairs of different groups that look alike leave a task.
+    1. Every bucket's hub is compared with the rest of it: ``confirm`` gets pairs (a, b) and returns those that are linked. The hub
+       is the node that shares most buckets with others: in a large group of near copies a copy close to the original,
+       which links most of the group at once.
+    2. In buckets that still hold several groups, the nodes outside the largest one are compared with all others, in blocks
+       of BLOCK_NODES or BLOCK_BYTES. ``describe`` gets pairs (node, hub) and adds ``detail``, bytes that tell the node from its hub;
+       ``prepare`` gets the rows of a block and returns a function of a row and an array of rows
+       that tells which of them it is linked to. Pairs are compared inside the task, and only links that join groups leave it.
     """
     popular = members.groupBy("node").agg(F.sum("n").alias("popular"))
     hubs = members.join(popular, "node").groupBy("bucket").agg(F.max(F.struct("popular", "node")).alias("hub"))
-    hubs = hubs.select("bucket", F.col("hub.node").alias("hub"))
+    hubs = materialize(hubs.select("bucket", F.col("hub.node").alias("hub")), "hubs")
     pairs = members.join(hubs, "bucket").where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
     links = materialize(confirm(pairs.distinct()).select("a", "b"), "links")
     roots = connected(links)
 
-    grouped = members.join(roots, "node", "left").select("bucket", "node", "n", F.coalesce("root", "node").alias("root"))
+    grouped = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
     held = grouped.groupBy("bucket", "root").agg(F.count("*").alias("held"))
     largest = held.groupBy("bucket").agg(F.max(F.struct("held", "root")).alias("most"), F.count("*").alias("groups")).where("groups > 1")
-    split = grouped.join(largest.select("bucket", F.col("most.root").alias("largest")), "bucket").join(sketches, "node")
-    blocks = F.ceil(F.col("n") / BLOCK_NODES)
-    own = F.pmod(F.xxhash64("node"), blocks)
-    split = split.withColumn("outside", F.col("root") != F.col("largest")).withColumn("blocks", blocks).withColumn("own", own)
+    split = grouped.join(largest.select("bucket", F.col("most.root").alias("largest")), "bucket").join(hubs, "bucket")
+    details = describe(split.select("node", "hub").distinct())
+    split = materialize(split.join(details, ["node", "hub"]).join(sketches, "node"), "split")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum(F.length("detail")) / BLOCK_BYTES))
+    split = split.join(split.groupBy("bucket").agg(blocks.alias("blocks")), "bucket")
+    split = split.withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    columns = ["bucket", "from", "to", "node", "root", "sketch", "detail", "asking"]
     asked = split.withColumn("from", F.explode(every)).withColumn("to", F.col("own")).withColumn("asking", F.lit(False))
-    asking = split.where("outside").withColumn("from", F.col("own")).withColumn("to", F.explode(every)).withColumn("asking", F.lit(True))
-    rows = asked.union(asking.select(asked.columns)).withColumn("asked", ~F.col("asking"))
-    rows = rows.select("bucket", "from", "to", "node", "root", "sketch", "asking", "asked")
-    alike = rows.groupBy("bucket", "from", "to").applyInPandas(_compare(least, bands), "a long, b long")
-    more = materialize(confirm(alike.distinct()).select("a", "b"), "links")
+    asking = split.where("root <> largest").withColumn("from", F.col("own")).withColumn("to", F.explode(every)).withColumn("asking", F.lit(True))
+    rows = asked.select(columns).union(asking.select(columns))
+    more = materialize(rows.groupBy("bucket", "from", "to").applyInPandas(_compare(least, prepare), "a long, b long"), "links")
     return roots if more.isEmpty() else connected(links.union(more))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -109,6 +110,41 @@ def _alike(percent: int):
     return run
 
 
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For pairs of sets: the size of the first one, then the items that only one of both has."""
+    for batch in batches:
+        details = []
+        for one, other in zip(batch.column("one"), batch.column("other"), strict=True):
+            x, y = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(other.as_buffer(), np.uint64)
+            details.append(np.r_[np.uint64(len(x)), np.setxor1d(x, y, assume_unique=True)].tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(details, pa.binary())], names=["node", "hub", "detail"])
+
+
+def _by_differences(percent: int):
+    """Exact comparison of sets that are known by their differences from the same hub.
+
+    What two sets do not share is what their differences do not share.
+    """
+
+    def prepare(rows: pd.DataFrame) -> Callable[[int, np.ndarray], np.ndarray]:
+        details = [np.frombuffer(d, np.uint64) for d in rows["detail"]]
+        sizes = np.array([int(d[0]) for d in details])
+        items = [d[1:] for d in details]
+        lengths = np.array([len(d) for d in items])
+
+        def linked(i: int, near: np.ndarray) -> np.ndarray:
+            own, others = items[i], np.concatenate([items[j] for j in near])
+            same = own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others if len(own) else np.zeros(len(others), bool)
+            ends, upto = np.cumsum(lengths[near]), np.r_[0, np.cumsum(same)]
+            apart = lengths[i] + lengths[near] - 2 * (upto[ends] - upto[ends - lengths[near]])
+            both = sizes[i] + sizes[near]  # both - apart is twice the common items, both + apart twice all items
+            return 100 * (both - apart) >= percent * (both + apart)
+
+        return linked
+
+    return prepare
+
+
 def near_duplicates(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """Groups of near-duplicate documents of (doc_id, text): doc_id, n_shingles, component_id, kept.
 
@@ -134,13 +170,20 @@ def near_duplicates(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     chosen = compress_text(docs.select("doc_id", "text")).join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
     sets = materialize(chosen.select("text").mapInArrow(full_sets, "node long, items binary").dropDuplicates(["node"]), "sets")
 
-    def confirm(pairs: DataFrame) -> DataFrame:
+    def with_sets(pairs: DataFrame) -> DataFrame:
         one = sets.select(F.col("node").alias("a"), F.col("items").alias("one"))
         other = sets.select(F.col("node").alias("b"), F.col("items").alias("other"))
-        return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(_alike(percent), "a long, b long")
+        return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other")
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        return with_sets(pairs).mapInArrow(_alike(percent), "a long, b long")
+
+    def describe(pairs: DataFrame) -> DataFrame:
+        return with_sets(pairs.toDF("a", "b")).mapInArrow(_differences, "node long, hub long, detail binary")
 
     # coordinates agree in a share of places close to that of common shingles, standard deviation 0.02 to 0.03
-    roots = link_groups(members.select("bucket", "node", "n"), sketched.select("node", "sketch").dropDuplicates(["node"]), np.arange(BANDS * ROWS).reshape(BANDS, ROWS), percent / 100 - 0.1, confirm)
+    short = sketched.select("node", "sketch").dropDuplicates(["node"])
+    roots = link_groups(members.select("bucket", "node", "n"), short, percent / 100 - 0.1, confirm, describe, _by_differences(percent))
     grouped = sketched.drop("bands", "sketch").join(roots, "node", "left")
     grouped = grouped.withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")))
     smallest = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
