@@ -9,7 +9,7 @@ never gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.dates import parse_date, truncate_month
@@ -145,6 +145,31 @@ def newer_than_stored(
     )
 
 
+def start_history(cleaned: DataFrame) -> DataFrame:
+    """The distinct rows of a cleaned table as versions without a known start or end."""
+    unknown = F.lit(None).cast("timestamp_ntz")
+    return cleaned.select(*CLEANED_COLUMNS).distinct().select("*", unknown.alias("valid_from"), unknown.alias("valid_to"))
+
+
+def extend_history(history: DataFrame, cleaned_refresh: DataFrame) -> DataFrame:
+    """The version history after a refresh: each version with the time span in which it was current.
+
+    A refresh row opens a version at its ``extracted_at`` and closes all that are open, unless it equals the only open
+    one.  The history and the refresh are put in order together, so applying a refresh again
+    changes nothing and a late one finds its place.
+    """
+    arrived = cleaned_refresh.select(*CLEANED_COLUMNS, F.col("extracted_at").alias("valid_from"))
+    versions = history.select(*CLEANED_COLUMNS, "valid_from").unionByName(arrived).distinct()
+    in_time = Window.partitionBy("collision_id").orderBy(F.col("valid_from").asc_nulls_first())
+    content = F.struct(*CLEANED_COLUMNS)
+    several_open = F.lag("valid_from").over(in_time).isNull() & (F.row_number().over(in_time) > 2)
+    repeats = content.eqNullSafe(F.lag(content).over(in_time)) & ~several_open
+    opened = versions.withColumn("opens", F.col("valid_from").isNull() | ~repeats).where("opens").drop("opens")
+    later = Window.partitionBy("collision_id").orderBy(F.col("valid_from").desc_nulls_last())
+    closed = F.min("valid_from").over(later.rowsBetween(Window.unboundedPreceding, -1))
+    return opened.withColumn("valid_to", closed)
+
+
 def late_reported_crashes(refresh: DataFrame, min_delay_days: int = 30) -> DataFrame:
     """Refresh rows extracted at least ``min_delay_days`` calendar days after the crash date, once each."""
     rows = refresh.select(

@@ -15,6 +15,7 @@ from crashlens.plans.workspace import CLEANED_CRASHES_SQL, Workspace, cleaned_cr
 from crashlens.schema import CLEANED_COLUMNS, FACT_COLUMNS, ID_BUCKET_COLUMN, MONTH_COLUMN
 from crashlens.sources.raw import read_table
 from crashlens.sources.tables import (
+    id_bucket,
     materialize_table,
     partition_by_month,
     replace_partitions,
@@ -48,6 +49,16 @@ def apply_refresh(spark: SparkSession, table: str, refresh_rows: DataFrame) -> t
     return merge_latest(spark, table, spark.table(latest_table))
 
 
+def rows_in_buckets_of(spark: SparkSession, table: str, latest: DataFrame) -> DataFrame:
+    """The rows of ``table`` in the id buckets that hold ids of ``latest``; all rows if it has no id buckets."""
+    buckets = table_id_buckets(spark, table)
+    if not buckets:
+        return spark.table(table)
+    # bucket numbers are bounded by the bucket count
+    held = [r[0] for r in latest.select(id_bucket("collision_id", buckets)).distinct().collect()]
+    return spark.table(table).where(F.col(ID_BUCKET_COLUMN).isin(held))
+
+
 def merge_latest(
     spark: SparkSession, table: str, latest: DataFrame, report: bool = True
 ) -> tuple[str | None, list, list]:
@@ -64,14 +75,10 @@ def merge_latest(
     partitions = [MONTH_COLUMN] + ([ID_BUCKET_COLUMN] if buckets else [])
     columns = [c for c in before.columns if c not in partitions]
     placed = with_partitions(latest.select(*columns), buckets)
-    scope = before
-    if buckets:
-        # bucket numbers are bounded by the bucket count
-        held = [r[0] for r in placed.select(ID_BUCKET_COLUMN).distinct().collect()]
-        scope = before.where(F.col(ID_BUCKET_COLUMN).isin(held))
+    scope = rows_in_buckets_of(spark, table, latest)
     removed, _ = refresh.changed_rows(scope, latest, columns)
     changes = refresh.partition_changes(with_partitions(removed, buckets), placed, partitions, columns)
-    counts = before.groupBy(*partitions).agg(F.count(F.lit(1)).alias("rows_before"))
+    counts = (before if report else scope).groupBy(*partitions).agg(F.count(F.lit(1)).alias("rows_before"))
     touched_table = materialize_table(
         changes.join(counts, partitions, "left").select(
             *partitions, (F.coalesce(F.col("rows_before"), F.lit(0)) + F.col("net")).alias("rows_after"), "net"
@@ -173,6 +180,14 @@ def refresh_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_audit(raw, cleaned, summary)
 
 
+def crash_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each crash with the time span in which it was current, for reports as of a past date."""
+    ws = new_workspace(spark, "version_history")
+    start = spark.table(materialize_table(refresh.start_history(cleaned_crashes(spark, data_dir)), ws.table("start")))
+    arrived = refresh.clean_refresh(read_table(spark, data_dir, "crash_refresh"))
+    return spark.table(materialize_table(refresh.extend_history(start, arrived), ws.table("crash_history")))
+
+
 def late_reported_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh rows extracted 30 or more days after their crash date."""
     return refresh.late_reported_crashes(read_table(spark, data_dir, "crash_refresh"), 30)
@@ -191,6 +206,22 @@ after AS (
   UNION ALL SELECT * EXCLUDE (extracted_at) FROM latest
 )"""
 
+_VERSION = ", ".join(CLEANED_COLUMNS)
+CRASH_VERSION_HISTORY_SQL = f"""{_REFRESH_SQL},
+starts AS (SELECT DISTINCT {_VERSION} FROM cleaned),
+only_start AS (SELECT collision_id, any_value(row({_VERSION})) AS content FROM starts GROUP BY 1 HAVING count(*) = 1),
+ordered AS (
+  SELECT *, lag(row({_VERSION})) OVER w AS previous, row_number() OVER w AS nth
+  FROM versions WINDOW w AS (PARTITION BY collision_id ORDER BY extracted_at)
+),
+opened AS (
+  SELECT {_VERSION}, extracted_at FROM ordered LEFT JOIN only_start USING (collision_id)
+  WHERE CASE WHEN nth = 1 THEN content ELSE previous END IS DISTINCT FROM row({_VERSION})
+),
+first_change AS (SELECT collision_id, min(extracted_at) AS valid_to FROM opened GROUP BY 1)
+SELECT {_VERSION}, CAST(NULL AS TIMESTAMP) AS valid_from, valid_to FROM starts LEFT JOIN first_change USING (collision_id)
+UNION ALL
+SELECT {_VERSION}, extracted_at, lead(extracted_at) OVER (PARTITION BY collision_id ORDER BY extracted_at) FROM opened"""
 UPSERT_CRASH_REFRESH_SQL = f"{_REFRESH_SQL} SELECT * FROM after"
 MONTHS_TOUCHED_BY_REFRESH_SQL = f"""{_REFRESH_SQL},
 b AS (SELECT *, count(*) AS n FROM cleaned GROUP BY ALL),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators import joins, models, quality, reports
-from crashlens.plans.workspace import STAGED_CRASHES_SQL, new_workspace, staged_crashes
+from crashlens.plans.workspace import STAGED_CRASHES_SQL, cleaned_crashes, new_workspace, staged_crashes
 from crashlens.schema import FACT, FACTOR_DIM, LOCATION_DIM, MODELS, STAGING, UNIQUE_ID_MODELS, VEHICLE_DIM
 from crashlens.sources.raw import read_table
 from crashlens.sources.tables import materialize_table, materialize_view
@@ -55,6 +55,12 @@ def _model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.table(materialize_table(built, ws.table(name)))
 
 
+def _written_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows over a written cleaned table, for jobs that read them several times: the feed is parsed once."""
+    ws = new_workspace(spark, "staging")
+    return models.staging_accidents(spark.table(materialize_table(cleaned_crashes(spark, data_dir), ws.table("cleaned"))))
+
+
 def staging_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view of the cleaned feed, published under the name ``staging_accidents``."""
     return spark.table(materialize_view(staged_crashes(spark, data_dir), STAGING))
@@ -97,25 +103,25 @@ def vehicle_dim_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_contributing_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows with their contributing factor."""
-    staged = staged_crashes(spark, data_dir)
+    staged = _written_staging(spark, data_dir)
     return joins.join_contributing_factors(models.accidents_fact(staged), models.contributing_factors_dim(staged))
 
 
 def join_vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows with their first vehicle's type."""
-    staged = staged_crashes(spark, data_dir)
+    staged = _written_staging(spark, data_dir)
     return joins.join_vehicle_types(models.accidents_fact(staged), models.vehicle_types_dim(staged))
 
 
 def join_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows with their staged locations."""
-    staged = staged_crashes(spark, data_dir)
+    staged = _written_staging(spark, data_dir)
     return joins.join_location(models.accidents_fact(staged), staged, models.location_dim(staged))
 
 
 def denormalized_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with location, contributing factor and vehicle type attached."""
-    staged = staged_crashes(spark, data_dir)
+    staged = _written_staging(spark, data_dir)
     located = joins.join_location(models.accidents_fact(staged), staged, models.location_dim(staged))
     return joins.denormalized_crashes(
         located, models.contributing_factors_dim(staged), models.vehicle_types_dim(staged)
@@ -139,7 +145,7 @@ def zip_codes_in_several_boroughs(spark: SparkSession, data_dir: str) -> DataFra
 
 def check_unique_collision_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated collision ids in the fact and the two per-crash dimensions."""
-    built = models.star_schema(staged_crashes(spark, data_dir))
+    built = models.star_schema(_written_staging(spark, data_dir))
     return quality.check_unique_collision_ids({m: built[m] for m in UNIQUE_ID_MODELS})
 
 
@@ -154,10 +160,9 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every documented model column against the built models."""
-    from crashlens.plans.workspace import cleaned_crashes
-
     ws = new_workspace(spark, "column_types")
-    names = build_models(spark, cleaned_crashes(spark, data_dir), ws.database)
+    cleaned = materialize_table(cleaned_crashes(spark, data_dir), ws.table("cleaned"))
+    names = build_models(spark, spark.table(cleaned), ws.database)
     documented = read_table(spark, data_dir, "model_columns")
     return quality.check_column_types(documented, {m: spark.table(t) for m, t in names.items()})
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.operators import refresh
-from crashlens.plans.refresh import merge_latest
+from crashlens.plans.refresh import merge_latest, rows_in_buckets_of
 from crashlens.schema import CLEANED_COLUMNS
 from crashlens.sources.tables import materialize_table, partition_by_month
 
@@ -33,7 +33,8 @@ def merge_refresh_batch(spark: SparkSession, table: str, batch: DataFrame) -> li
     """Merge one batch of raw refresh rows into ``table``; returns the months rewritten."""
     cleaned = materialize_table(refresh.clean_refresh(batch), f"{table}__batch_clean")
     latest = refresh.latest_versions(spark.table(cleaned))
-    newer = refresh.newer_than_stored(spark.table(table), latest, VERSION_COLUMN)
+    stored = rows_in_buckets_of(spark, table, spark.table(cleaned))
+    newer = refresh.newer_than_stored(stored, latest, VERSION_COLUMN)
     staged = materialize_table(newer, f"{table}__batch")
     _, touched, _ = merge_latest(spark, table, spark.table(staged), report=False)
     return touched

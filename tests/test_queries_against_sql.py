@@ -64,6 +64,7 @@ CASES = {
     "months_touched_by_refresh": (refresh.months_touched_by_refresh, refresh.MONTHS_TOUCHED_BY_REFRESH_SQL),
     "incremental_fact_refresh": (refresh.incremental_fact_refresh, refresh.INCREMENTAL_FACT_REFRESH_SQL),
     "refresh_change_summary": (refresh.refresh_change_summary, refresh.REFRESH_CHANGE_SUMMARY_SQL),
+    "crash_version_history": (refresh.crash_version_history, refresh.CRASH_VERSION_HISTORY_SQL),
     "late_reported_crashes": (refresh.late_reported_crashes, refresh.LATE_REPORTED_CRASHES_SQL),
     "refresh_audit": (refresh.refresh_audit, refresh.REFRESH_AUDIT_SQL),
     "daily_refresh": (daily.daily_refresh, daily.DAILY_REFRESH_SQL),

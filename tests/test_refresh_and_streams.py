@@ -212,3 +212,24 @@ def test_bucketed_table_merges_like_a_monthly_one(spark, data_root):
         results.append((sorted(spark.table(table).select(*CLEANED_COLUMNS).collect()),
                         sorted(spark.table(months_table).collect()), sorted(touched)))
     assert results[0] == results[1]
+
+
+def test_version_history_keeps_spans_and_ignores_a_repeated_refresh(spark):
+    later = [T0 + datetime.timedelta(days=d) for d in range(4)]
+    start = cleaning.clean_crashes(raw_rows(spark, [
+        crash(1, street="A"), crash(1, street="A"), crash(2, street="A"), crash(2, street="B"), crash(3, street="A"),
+    ]))
+    arrived = refresh.clean_refresh(_refresh_rows(spark, [
+        (later[0], crash(1, street="A")), (later[1], crash(1, street="B")), (later[2], crash(1, street="B")), (later[3], crash(1, street="A")),
+        (later[1], crash(2, street="A")), (later[2], crash(4, street="C")),
+    ]))
+    once = refresh.extend_history(refresh.start_history(start), arrived)
+    spans = {(r.collision_id, r.street_name, r.valid_from, r.valid_to) for r in once.collect()}
+    assert once.count() == len(spans)
+    assert spans == {
+        (1, "A", None, later[1]), (1, "B", later[1], later[3]), (1, "A", later[3], None),
+        (2, "A", None, later[1]), (2, "B", None, later[1]), (2, "A", later[1], None),
+        (3, "A", None, None), (4, "C", later[2], None),
+    }
+    again = refresh.extend_history(once, arrived)
+    assert sorted(map(str, again.collect())) == sorted(map(str, once.collect()))
