@@ -36,6 +36,8 @@ def main(argv: list[str] | None = None) -> None:
     daily.add_argument("--raw", required=True, help="raw crash Parquet files or folder")
     daily.add_argument("--output", required=True, help="shared output folder")
     daily.add_argument("--csv", action="store_true", help="the raw files are CSV, not Parquet")
+    refresh = sub.add_parser("refresh", help="merge a later extract into the daily tables and bring all of them up to date")
+    refresh.add_argument("--extract", required=True, help="Parquet files or folder of the later extract, with extracted_at")
     clean = sub.add_parser("clean", help="clean raw crash CSV files into Parquet")
     clean.add_argument("--raw-csv", required=True, help="raw crash CSV files: a file, folder or glob such as landing/*.csv")
     clean.add_argument("--output", required=True)
@@ -51,6 +53,10 @@ def main(argv: list[str] | None = None) -> None:
         from crashlens.plans.daily import daily_refresh_job
 
         daily_refresh_job(spark, args.raw, args.output, csv=args.csv).show(truncate=False)
+    elif args.command == "refresh":
+        from crashlens.plans.daily import refresh_warehouse_job
+
+        refresh_warehouse_job(spark, spark.read.parquet(args.extract)).show(truncate=False)
     elif args.command == "clean":
         from crashlens.plans.ingest import clean_feed_csv
 

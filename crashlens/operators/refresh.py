@@ -9,7 +9,7 @@ never gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.dates import parse_date, truncate_month
@@ -104,20 +104,26 @@ def months_touched(
     return months_report(changes, counts)
 
 
+def _stored_rows(table: DataFrame, latest: DataFrame, *more: Column) -> DataFrame:
+    """Per refreshed id that ``table`` holds: its rows there, those equal to the latest version, and ``more`` aggregates."""
+    l = latest.select(*[F.col(c).alias(f"new_{c}") for c in CLEANED_COLUMNS])
+    same = F.lit(True)
+    for c in CLEANED_COLUMNS:
+        same = same & F.col(c).eqNullSafe(F.col(f"new_{c}"))
+    return (
+        table.join(l, F.col("collision_id") == F.col("new_collision_id"), "inner")
+        .groupBy("collision_id")
+        .agg(F.count(F.lit(1)).alias("table_rows"), F.count_if(same).alias("equal_rows"), *more)
+    )
+
+
 def refresh_change_summary(table: DataFrame, latest: DataFrame) -> DataFrame:
     """Status of each refreshed id against the table: ``insert``, ``unchanged`` or ``update``.
 
     ``unchanged`` needs exactly one table row for the id, equal to the latest version in
     all 17 columns.
     """
-    l = latest.select(*[F.col(c).alias(f"new_{c}") for c in CLEANED_COLUMNS])
-    matched = table.select(*CLEANED_COLUMNS).join(l, F.col("collision_id") == F.col("new_collision_id"), "inner")
-    same = F.lit(True)
-    for c in CLEANED_COLUMNS:
-        same = same & F.col(c).eqNullSafe(F.col(f"new_{c}"))
-    per_id = matched.groupBy("collision_id").agg(
-        F.count(F.lit(1)).alias("table_rows"), F.count_if(same).alias("equal_rows")
-    )
+    per_id = _stored_rows(table, latest)
     status = (
         F.when(F.col("table_rows").isNull(), F.lit("insert"))
         .when((F.col("table_rows") == 1) & (F.col("equal_rows") == 1), F.lit("unchanged"))
@@ -126,22 +132,48 @@ def refresh_change_summary(table: DataFrame, latest: DataFrame) -> DataFrame:
     return latest.select("collision_id").join(per_id, "collision_id", "left").select("collision_id", status.alias("status"))
 
 
-def newer_than_stored(
-    table: DataFrame, latest: DataFrame, version: str = "extracted_at"
-) -> DataFrame:
-    """The ``latest`` rows that no stored row of their id is newer than (rows without a version are oldest).
+def newest_of_stored_and_latest(table: DataFrame, latest: DataFrame, version: str = "extracted_at") -> DataFrame:
+    """For each id of ``latest`` its newest version, stored in ``table`` or arriving; at equal times the stored one stays.
 
-    A version that is stored already counts too: merging it again finishes a merge that was cut off halfway.
+    Rows without a version are older than any other. A stored newest version is returned too: merging
+    it again changes nothing, or finishes a merge that was cut off halfway.
     """
-    stored = (
-        table.join(refreshed_ids(latest), "collision_id", "left_semi")
-        .groupBy("collision_id")
-        .agg(F.max(version).alias("stored_version"))
+    stored = table.where(F.col(version).isNotNull()).join(refreshed_ids(latest), "collision_id", "left_semi")
+    both = latest.withColumn("stored", F.lit(0)).unionByName(stored.select(*latest.columns, F.lit(1).alias("stored")))
+    newest = F.max_by(F.struct(*latest.columns), F.struct(version, "stored"))
+    return both.groupBy("collision_id").agg(newest.alias("newest")).select("newest.*")
+
+
+def merge_outcomes(table: DataFrame, latest: DataFrame, version: str = "extracted_at") -> DataFrame:
+    """How many ids of ``latest`` a merge into the versioned ``table`` inserts, updates, skips as older and leaves unchanged.
+
+    ``unchanged`` ids have the same version stored, or one row that equals the arriving one. One row, zeros without any id.
+    """
+    stored = _stored_rows(table, latest, F.max(version).alias("stored_version"))
+    arriving = latest.select("collision_id", version).join(stored, "collision_id", "left")
+    same = (F.col(version) == F.col("stored_version")) | ((F.col("table_rows") == 1) & (F.col("equal_rows") == 1))
+    outcome = (
+        F.when(F.col("table_rows").isNull(), "inserted")
+        .when(F.col("stored_version") > F.col(version), "skipped_older")
+        .when(same, "unchanged")
+        .otherwise("updated")
     )
-    return (
-        latest.join(stored, "collision_id", "left")
-        .where(F.col("stored_version").isNull() | (F.col(version) >= F.col("stored_version")))
-        .drop("stored_version")
+    return arriving.select(outcome.alias("outcome")).agg(
+        *[F.count_if(F.col("outcome") == o).alias(o) for o in ["inserted", "updated", "skipped_older", "unchanged"]]
+    )
+
+
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How many rows are found only in ``after`` (``rows_added``) and only in ``before`` (``rows_removed``), repeats counted."""
+    gained = (
+        after.withColumn("gained", F.lit(1))
+        .unionByName(before.withColumn("gained", F.lit(-1)))
+        .groupBy(*after.columns)
+        .agg(F.sum("gained").alias("gained"))
+    )
+    return gained.agg(
+        F.coalesce(F.sum(F.greatest("gained", F.lit(0))), F.lit(0)).alias("rows_added"),
+        F.coalesce(F.sum(F.greatest(-F.col("gained"), F.lit(0))), F.lit(0)).alias("rows_removed"),
     )
 
 

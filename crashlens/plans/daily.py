@@ -7,12 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.operators import cleaning, reports
+from crashlens.operators import cleaning, models, reports
+from crashlens.operators.refresh import row_changes
+from crashlens.plans.refresh import AFTER_REFRESH_SQL, merge_latest, pending_months, set_pending, write_latest_versions
 from crashlens.plans.star import build_models
 from crashlens.plans.warehouse import LANDING_TABLE, WAREHOUSE_TABLE, load_warehouse_from_files
-from crashlens.plans.workspace import STAGED_CRASHES_SQL, new_workspace
+from crashlens.plans.workspace import STAGED_CRASHES_SQL, STAGED_SELECT, new_workspace
 from crashlens.operators.quality import check_unique
-from crashlens.schema import MODELS, UNIQUE_ID_MODELS
+from crashlens.schema import LOCATION_DIM, MEASURES, MODELS, STAGING, UNIQUE_ID_MODELS
 from crashlens.session import use_database
 from crashlens.sources.csv import csv_scan_kept
 from crashlens.sources.parquet import parquet_sink
@@ -30,6 +32,67 @@ REPORTS = {
 }
 
 
+def publish_from_warehouse(spark: SparkSession, warehouse: str, database: str) -> dict[str, str]:
+    """Replace the models, the uniqueness test results and the dashboard tables; returns the table or view of each model and report."""
+    names = build_models(spark, spark.table(warehouse), database)
+    checks = [
+        check_unique(spark.table(names[m]), "collision_id").select(F.lit(m).alias("model"), "collision_id", "row_count")
+        for m in UNIQUE_ID_MODELS
+    ]
+    materialize_table(checks[0].unionByName(checks[1]).unionByName(checks[2]), f"{database}.uniqueness_failures")
+    staged = spark.table(names["staging_accidents"])
+    return names | {name: materialize_table(build(staged), f"{database}.{name}") for name, build in REPORTS.items()}
+
+
+def merge_into_warehouse(spark: SparkSession, refresh_rows: DataFrame, database: str = DATABASE) -> DataFrame:
+    """Merge a later extract into the warehouse table of ``database``; returns the latest version of each id in it.
+
+    What the change report needs of the state before is kept beside the tables until all of them are up to date: the
+    warehouse rows that the merge replaces, the location dimension and the dashboard tables.
+    """
+    warehouse = f"{database}.{WAREHOUSE_TABLE}"
+    latest = write_latest_versions(spark, warehouse, refresh_rows)
+    if not pending_months(spark, warehouse):  # else a lost run has kept it already
+        table = spark.table(warehouse)
+        replaced = table.join(latest.select("collision_id"), "collision_id", "left_semi")
+        materialize_table(replaced.select(*table.columns), f"{warehouse}__before")
+        for name in [LOCATION_DIM, *REPORTS]:
+            materialize_table(spark.table(f"{database}.{name}"), f"{database}.{name}__before")
+    merge_latest(spark, warehouse, latest)
+    return latest
+
+
+def refresh_warehouse_job(spark: SparkSession, refresh_rows: DataFrame, database: str = DATABASE) -> DataFrame:
+    """Merge a later extract into the warehouse of the daily rebuild and bring everything built on it up to date.
+
+    Returns for each relation its rows and how many of them the extract added and removed. A run that was lost is finished
+    by running it again with the same extract; changes are then still counted from before the lost run.
+    Changes of tables with a crash id are found among the refreshed ids alone.
+    """
+    warehouse = f"{database}.{WAREHOUSE_TABLE}"
+    latest = merge_into_warehouse(spark, refresh_rows, database)
+    names = {"warehouse": warehouse} | publish_from_warehouse(spark, warehouse, database)
+    table, replaced = spark.table(warehouse), spark.table(f"{warehouse}__before")
+    arrived = table.join(latest.select("collision_id"), "collision_id", "left_semi").select(*table.columns)
+    arrived = spark.table(materialize_table(arrived, f"{warehouse}__after"))
+
+    def by_id(rows: DataFrame) -> dict[str, DataFrame]:
+        staged = models.staging_accidents(rows)
+        return {"warehouse": rows, STAGING: staged, **models.star_schema(staged)}
+
+    before, after = by_id(replaced), by_id(arrived)
+    for name in [LOCATION_DIM, *REPORTS]:
+        before[name], after[name] = spark.table(f"{database}.{name}__before"), spark.table(names[name])
+    parts = []
+    for name in ["warehouse", *MODELS, *REPORTS]:
+        rows = spark.table(names[name]).select(F.count(F.lit(1))).scalar()
+        changes = row_changes(before[name], after[name])
+        parts.append(changes.select(F.lit(name).alias("relation"), rows.alias("row_count"), "rows_added", "rows_removed"))
+    report = materialize_table(reduce(DataFrame.unionByName, parts), f"{database}.refresh_changes")
+    set_pending(spark, warehouse, [])
+    return spark.table(report)
+
+
 def daily_refresh_job(spark: SparkSession, raw_path: str, output: str, database: str = DATABASE, csv: bool = False) -> DataFrame:
     """Rebuild everything from the raw files at ``raw_path`` into ``output`` and report each stage's row count.
 
@@ -46,14 +109,7 @@ def daily_refresh_job(spark: SparkSession, raw_path: str, output: str, database:
     warehouse = load_warehouse_from_files(
         spark, f"{output}/cleaned", f"{database}.{LANDING_TABLE}", f"{database}.{WAREHOUSE_TABLE}"
     )
-    names = build_models(spark, spark.table(warehouse), database)
-    checks = [
-        check_unique(spark.table(names[m]), "collision_id").select(F.lit(m).alias("model"), "collision_id", "row_count")
-        for m in UNIQUE_ID_MODELS
-    ]
-    materialize_table(checks[0].unionByName(checks[1]).unionByName(checks[2]), f"{database}.uniqueness_failures")
-    staged = spark.table(names["staging_accidents"])
-    report_tables = {name: materialize_table(build(staged), f"{database}.{name}") for name, build in REPORTS.items()}
+    names = publish_from_warehouse(spark, warehouse, database)
 
     def count(table: str) -> DataFrame:
         return spark.table(table).select(F.count(F.lit(1)).alias("row_count"))
@@ -65,8 +121,7 @@ def daily_refresh_job(spark: SparkSession, raw_path: str, output: str, database:
         "raw": fixed(raw_rows.get["n"]),
         "cleaned": fixed(kept_rows.get["n"]),
         "warehouse": count(warehouse),
-        **{m: count(names[m]) for m in MODELS},
-        **{name: count(t) for name, t in report_tables.items()},
+        **{name: count(names[name]) for name in [*MODELS, *REPORTS]},
     }
     parts = [df.select(F.lit(stage).alias("stage"), "row_count") for stage, df in stages.items()]
     result = reduce(DataFrame.unionByName, parts)
@@ -96,3 +151,36 @@ UNION ALL SELECT 'accidents_by_hour', (SELECT count(DISTINCT hour(crash_timestam
 UNION ALL SELECT 'contributing_factor_share', (SELECT count(DISTINCT contributing_factor) FROM staged)
 UNION ALL SELECT 'riskiest_neighborhoods',
   (SELECT least(10, count(*)) FROM (SELECT DISTINCT borough, zip_code FROM staged))"""
+
+
+# DuckDB SQL stating the rows of each relation after crash_refresh is merged, and those added and removed.
+_FACT_TOTALS = ", ".join(f"sum({m})" for m in MEASURES)
+_RELATIONS = {
+    "warehouse": "SELECT * FROM {rows}",
+    "staging_accidents": "SELECT * FROM {staged}",
+    "accidents_fact": f"SELECT collision_id, crash_date, crash_time, crash_timestamp, {_FACT_TOTALS} FROM {{staged}} GROUP BY 1, 2, 3, 4",
+    "location_dim": "SELECT DISTINCT zip_code, borough, street_name FROM {staged}",
+    "contributing_factors_dim": "SELECT collision_id, contributing_factor FROM {staged}",
+    "vehicle_types_dim": "SELECT collision_id, vehicle_type FROM {staged}",
+    "accidents_by_borough": "SELECT borough, count(*), sum(persons_injured), sum(persons_killed) FROM {staged} GROUP BY 1",
+    "accidents_by_hour": "SELECT hour(crash_timestamp), count(*) FROM {staged} GROUP BY 1",
+    "contributing_factor_share": (
+        "SELECT contributing_factor, count(*), count(*) / (SELECT count(*) FROM {staged}) FROM {staged} GROUP BY 1"),
+    "riskiest_neighborhoods": (
+        "SELECT borough, zip_code, count(*), sum(persons_injured), sum(persons_killed) FROM {staged} GROUP BY 1, 2"
+        " ORDER BY 3 DESC, 5 DESC, 4 DESC, 1, 2 LIMIT 10"),
+}
+
+
+def _changes_sql(name: str, relation: str) -> str:
+    before, after = (f"({relation.format(rows=r, staged=s)})" for r, s in [("cleaned", "staged"), ("after", "staged_after")])
+    return (
+        f"SELECT '{name}' AS relation, (SELECT count(*) FROM {after}) AS row_count,"
+        f" (SELECT count(*) FROM ({after} EXCEPT ALL {before})) AS rows_added,"
+        f" (SELECT count(*) FROM ({before} EXCEPT ALL {after})) AS rows_removed"
+    )
+
+
+REFRESH_WAREHOUSE_SQL = f"""{AFTER_REFRESH_SQL}, staged AS ({STAGED_SELECT}),
+staged_after AS ({STAGED_SELECT.replace("FROM cleaned", "FROM after")})
+{" UNION ALL ".join(_changes_sql(n, r) for n, r in _RELATIONS.items())}"""

@@ -31,7 +31,7 @@ def pending_months(spark: SparkSession, table: str) -> list:
     return [r[0] for r in spark.table(name).collect()] if spark.catalog.tableExists(name) else []
 
 
-def _set_pending(spark: SparkSession, table: str, months: list) -> None:
+def set_pending(spark: SparkSession, table: str, months: list) -> None:
     rows = spark.createDataFrame([(m,) for m in sorted(months)], f"{MONTH_COLUMN} date")
     materialize_table(rows.coalesce(1), f"{table}__pending")
 
@@ -44,9 +44,13 @@ def apply_refresh(spark: SparkSession, table: str, refresh_rows: DataFrame) -> t
     only the touched months.  Returns the months table's name, the touched months and
     the months left empty.
     """
+    return merge_latest(spark, table, write_latest_versions(spark, table, refresh_rows))
+
+
+def write_latest_versions(spark: SparkSession, table: str, refresh_rows: DataFrame) -> DataFrame:
+    """The latest cleaned version of each id in raw refresh rows, written next to ``table``."""
     cleaned = materialize_table(refresh.clean_refresh(refresh_rows), f"{table}__refresh")
-    latest_table = materialize_table(refresh.latest_versions(spark.table(cleaned)), f"{table}__latest")
-    return merge_latest(spark, table, spark.table(latest_table))
+    return spark.table(materialize_table(refresh.latest_versions(spark.table(cleaned)), f"{table}__latest"))
 
 
 def rows_in_buckets_of(spark: SparkSession, table: str, latest: DataFrame) -> DataFrame:
@@ -108,7 +112,7 @@ def merge_latest(
         after = kept.select(*columns).unionByName(incoming.select(*columns))
         emptied = [tuple(r[c] for c in partitions) for r in rows if r["rows_after"] == 0]
         if report:  # noted before the table changes, so that a rerun after a lost job still knows them
-            _set_pending(spark, table, {*pending_months(spark, table), *touched})
+            set_pending(spark, table, {*pending_months(spark, table), *touched})
         replace_partitions(spark, with_partitions(after, buckets), table, partitions, emptied)
     return months_table, touched, emptied_months
 
@@ -122,7 +126,7 @@ def refresh_fact(spark: SparkSession, crash_table: str, fact_table: str) -> None
     held = {r[0] for r in changed.select(MONTH_COLUMN).distinct().collect()}
     fact = with_month(models.accidents_fact(models.staging_accidents(changed.select(*CLEANED_COLUMNS))), "crash_date")
     replace_partitions(spark, fact, fact_table, MONTH_COLUMN, [m for m in months if m not in held])
-    _set_pending(spark, crash_table, [])
+    set_pending(spark, crash_table, [])
 
 
 def _crash_table(spark: SparkSession, data_dir: str, ws: Workspace) -> str:
@@ -194,7 +198,7 @@ def late_reported_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB SQL stating each refresh job's result over crash_records and crash_refresh.
-_REFRESH_SQL = f"""{CLEANED_CRASHES_SQL}, {cleaned_rows_sql('crash_refresh', 'cleaned_refresh', 'extracted_at')},
+AFTER_REFRESH_SQL = f"""{CLEANED_CRASHES_SQL}, {cleaned_rows_sql('crash_refresh', 'cleaned_refresh', 'extracted_at')},
 versions AS (SELECT DISTINCT * FROM cleaned_refresh),
 latest AS (
   SELECT v.* FROM versions v
@@ -207,7 +211,7 @@ after AS (
 )"""
 
 _VERSION = ", ".join(CLEANED_COLUMNS)
-CRASH_VERSION_HISTORY_SQL = f"""{_REFRESH_SQL},
+CRASH_VERSION_HISTORY_SQL = f"""{AFTER_REFRESH_SQL},
 starts AS (SELECT DISTINCT {_VERSION} FROM cleaned),
 only_start AS (SELECT collision_id, any_value(row({_VERSION})) AS content FROM starts GROUP BY 1 HAVING count(*) = 1),
 ordered AS (
@@ -222,8 +226,8 @@ first_change AS (SELECT collision_id, min(extracted_at) AS valid_to FROM opened
 SELECT {_VERSION}, CAST(NULL AS TIMESTAMP) AS valid_from, valid_to FROM starts LEFT JOIN first_change USING (collision_id)
 UNION ALL
 SELECT {_VERSION}, extracted_at, lead(extracted_at) OVER (PARTITION BY collision_id ORDER BY extracted_at) FROM opened"""
-UPSERT_CRASH_REFRESH_SQL = f"{_REFRESH_SQL} SELECT * FROM after"
-MONTHS_TOUCHED_BY_REFRESH_SQL = f"""{_REFRESH_SQL},
+UPSERT_CRASH_REFRESH_SQL = f"{AFTER_REFRESH_SQL} SELECT * FROM after"
+MONTHS_TOUCHED_BY_REFRESH_SQL = f"""{AFTER_REFRESH_SQL},
 b AS (SELECT *, count(*) AS n FROM cleaned GROUP BY ALL),
 a AS (SELECT *, count(*) AS n FROM after GROUP BY ALL),
 diff AS (
@@ -243,14 +247,14 @@ SELECT m.crash_month,
   (SELECT count(*) FROM cleaned c WHERE date_trunc('month', c.crash_date) = m.crash_month) AS rows_before,
   (SELECT count(*) FROM after c WHERE date_trunc('month', c.crash_date) = m.crash_month) AS rows_after
 FROM months m"""
-INCREMENTAL_FACT_REFRESH_SQL = f"""{_REFRESH_SQL}
+INCREMENTAL_FACT_REFRESH_SQL = f"""{AFTER_REFRESH_SQL}
 SELECT collision_id, crash_date, crash_time, crash_timestamp,
     sum(persons_injured) AS total_persons_injured, sum(persons_killed) AS total_persons_killed,
     sum(pedestrians_injured) AS total_pedestrians_injured, sum(pedestrians_killed) AS total_pedestrians_killed,
     sum(cyclists_injured) AS total_cyclists_injured, sum(cyclists_killed) AS total_cyclists_killed,
     sum(motorists_injured) AS total_motorists_injured, sum(motorists_killed) AS total_motorists_killed
 FROM after GROUP BY 1, 2, 3, 4"""
-REFRESH_CHANGE_SUMMARY_SQL = f"""{_REFRESH_SQL},
+REFRESH_CHANGE_SUMMARY_SQL = f"""{AFTER_REFRESH_SQL},
 per_id AS (
   SELECT l.collision_id, count(c.collision_id) AS table_rows,
     count(*) FILTER (WHERE c.collision_id IS NOT NULL AND c.crash_date = l.crash_date

@@ -90,7 +90,7 @@ _CLEANED_NOT_NULL = " AND ".join(
               "contributing_factor", "collision_id", "vehicle_type"]
 )
 
-_STAGED_SELECT = """SELECT md5(CAST(collision_id AS VARCHAR) || '-' || CAST(zip_code AS VARCHAR)) AS collision_key,
+STAGED_SELECT = """SELECT md5(CAST(collision_id AS VARCHAR) || '-' || CAST(zip_code AS VARCHAR)) AS collision_key,
     CAST(collision_id AS BIGINT) AS collision_id, CAST(zip_code AS BIGINT) AS zip_code,
     array_to_string(list_transform(string_split(lower(borough), ' '), lambda w: upper(w[1]) || w[2:]), ' ') AS borough,
     street_name, crash_timestamp, crash_date, crash_time,
@@ -118,7 +118,7 @@ CLEANED_CRASHES_SQL = f"""WITH parsed0 AS (
 
 # The cleaning CTEs plus ``staged``, the staging rows of crash_records.
 STAGED_CRASHES_SQL = f"""{CLEANED_CRASHES_SQL}, staged AS (
-  {_STAGED_SELECT}
+  {STAGED_SELECT}
 )"""
 
 

@@ -6,6 +6,9 @@ stored one never replaces it, and a batch replayed after a restart changes nothi
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +19,7 @@ from crashlens.schema import CLEANED_COLUMNS
 from crashlens.sources.tables import materialize_table, partition_by_month
 
 VERSION_COLUMN = "extracted_at"
+DELIVERY_COLUMN = "delivered_on"
 
 
 def create_versioned_table(
@@ -29,13 +33,20 @@ def create_versioned_table(
     return partition_by_month(rows, table, "crash_date", id_buckets=id_buckets)
 
 
-def merge_refresh_batch(spark: SparkSession, table: str, batch: DataFrame) -> list:
-    """Merge one batch of raw refresh rows into ``table``; returns the months rewritten."""
+def merge_refresh_batch(
+    spark: SparkSession, table: str, batch: DataFrame, audit: Callable[[DataFrame, DataFrame], None] | None = None
+) -> list:
+    """Merge one batch of raw refresh rows into ``table``; returns the months rewritten.
+
+    ``audit`` is called before the merge with the table's rows and the latest version of each id in the batch.
+    """
     cleaned = materialize_table(refresh.clean_refresh(batch), f"{table}__batch_clean")
     latest = refresh.latest_versions(spark.table(cleaned))
     stored = rows_in_buckets_of(spark, table, spark.table(cleaned))
-    newer = refresh.newer_than_stored(stored, latest, VERSION_COLUMN)
-    staged = materialize_table(newer, f"{table}__batch")
+    if audit:
+        audit(stored, latest)
+    newest = refresh.newest_of_stored_and_latest(stored, latest, VERSION_COLUMN)
+    staged = materialize_table(newest, f"{table}__batch")
     _, touched, _ = merge_latest(spark, table, spark.table(staged), report=False)
     return touched
 
@@ -54,6 +65,42 @@ def stream_refresh_into(
     return writer.start()
 
 
+def merge_delivery(spark: SparkSession, table: str, audit_table: str, delivery: DataFrame, batch_id: int, day: date) -> None:
+    """Merge the raw refresh rows of one delivery into ``table`` and add a row of its outcomes to ``audit_table``.
+
+    The row is written before the table changes. A batch replayed after a restart finds it and only finishes the merge.
+    """
+    label = [F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(day).alias(DELIVERY_COLUMN)]
+    known = spark.catalog.tableExists(audit_table) and not spark.table(audit_table).where(
+        (F.col("batch_id") == batch_id) & (F.col(DELIVERY_COLUMN) == F.lit(day))
+    ).isEmpty()
+
+    def audit(stored: DataFrame, latest: DataFrame) -> None:
+        outcomes = refresh.merge_outcomes(stored, latest, VERSION_COLUMN)
+        outcomes.select(*label, *outcomes.columns).write.mode("append").format("parquet").saveAsTable(audit_table)
+
+    merge_refresh_batch(spark, table, delivery, None if known else audit)
+
+
+def stream_deliveries_into(
+    spark: SparkSession, stream: DataFrame, table: str, audit_table: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Start merging a stream of deliveries (raw refresh rows with ``delivered_on``) into the versioned ``table``.
+
+    Deliveries that land together are merged one after another, by day. ``audit_table`` gets a row for each of them.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        days = [r[0] for r in batch.select(DELIVERY_COLUMN).distinct().collect()]  # one value per delivery
+        for day in sorted(days):
+            merge_delivery(batch.sparkSession, table, audit_table, batch.where(F.col(DELIVERY_COLUMN) == F.lit(day)), batch_id, day)
+
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def dedupe_stream(stream: DataFrame, keys: list[str] | None = None, watermark: str | None = None) -> DataFrame:
     """Drop rows that repeat an earlier row's ``keys`` (default: collision_id and extracted_at).
 

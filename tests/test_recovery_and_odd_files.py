@@ -15,8 +15,9 @@ from crashlens.plans import refresh as refresh_jobs
 from crashlens.plans.workspace import new_workspace
 from crashlens.sources.csv import csv_scan_directory, csv_scan_typed, csv_sink
 from crashlens.sources.tables import materialize_table, partition_by_month, with_month
-from crashlens.streaming.refresh import create_versioned_table, merge_refresh_batch
+from crashlens.streaming.refresh import create_versioned_table, merge_delivery, merge_refresh_batch
 from tests.fixtures import crash, raw_rows
+from tests.oracle import assert_same_rows
 
 EXTRACTED = datetime.datetime(2021, 1, 1)
 
@@ -104,3 +105,30 @@ def test_one_crash_id_with_many_rows_is_spread_over_files(spark):
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     files = spark.table(table).where("collision_id = 1").groupBy(F.input_file_name()).count().collect()
     assert len(files) > 1
+
+
+def test_warehouse_refresh_finishes_a_lost_run_and_changes_nothing_when_repeated(spark, data_root):
+    ws, data_dir = new_workspace(spark, "t_refresh"), os.path.join(data_root, "sf0.001")
+    daily.daily_refresh_job(spark, os.path.join(data_dir, "crash_records.parquet"), ws.folder, ws.database)
+    extract = spark.read.parquet(os.path.join(data_dir, "crash_refresh.parquet"))
+    daily.merge_into_warehouse(spark, extract, ws.database)  # the first run is lost here
+    assert_same_rows(daily.refresh_warehouse_job(spark, extract, ws.database), data_dir, daily.REFRESH_WAREHOUSE_SQL)
+    again = daily.refresh_warehouse_job(spark, extract, ws.database)
+    assert again.where("rows_added <> 0 or rows_removed <> 0").isEmpty()
+
+
+def test_merge_audit_counts_each_outcome_once_and_keeps_its_row_on_replay(spark):
+    ws, day = new_workspace(spark, "t_audit"), datetime.date(2021, 4, 1)
+    start = raw_rows(spark, [crash(1), crash(2), crash(3), crash(3)])
+    table, audit = create_versioned_table(spark, cleaning.clean_crashes(start), ws.table("crashes")), ws.table("audit")
+    first = _extract(spark, crash(1), crash(2, injured=1), crash(3), crash(4), crash(4))
+    older = _extract(spark, crash(2, injured=9)).withColumn("extracted_at", F.lit(datetime.datetime(2020, 6, 1)).cast("timestamp_ntz"))
+    second = older.unionByName(_extract(spark, crash(4, injured=5)))
+    for _ in range(2):
+        merge_delivery(spark, table, audit, first, 0, day)
+    merge_delivery(spark, table, audit, second, 1, day.replace(year=2022))
+    merge_delivery(spark, table, audit, _extract(spark, crash(9, borough=None)), 2, day.replace(year=2023))
+    counted = spark.table(audit).orderBy("batch_id").select("inserted", "updated", "skipped_older", "unchanged").collect()
+    assert [tuple(r) for r in counted] == [(1, 2, 0, 1), (0, 0, 1, 1), (0, 0, 0, 0)]
+    held = {(r.collision_id, r.persons_injured) for r in spark.table(table).collect()}
+    assert held == {(1, 0), (2, 1), (3, 0), (4, 0)}  # at equal times the version delivered first stays
