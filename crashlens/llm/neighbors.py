@@ -14,7 +14,7 @@ from crashlens.llm.common import materialize
 #: Trees, and bits of a hash string.
 TREES, BITS = 64, 32
 #: The search goes up the trees until, added up, they hold this share of a block's vectors, and LEAST_HELD at least.
-HELD_SHARE, LEAST_HELD = 0.3, 4000
+HELD_SHARE, LEAST_HELD = 0.4, 6000
 #: Vectors of a block and queries of a chunk: what one task holds.
 BLOCK_VECTORS, CHUNK_QUERIES = 16_384, 4_096
 
