@@ -15,6 +15,8 @@ from crashlens.llm.common import materialize
 TREES, BITS = 64, 32
 #: The search goes up the trees until, added up, they hold this share of a block's vectors, and LEAST_HELD at least.
 HELD_SHARE, LEAST_HELD = 0.4, 6000
+#: Vectors longer than this many times a block's median length are compared with every query.
+LONG = 1.1
 #: Vectors of a block and queries of a chunk: what one task holds.
 BLOCK_VECTORS, CHUNK_QUERIES = 16_384, 4_096
 
@@ -24,6 +26,8 @@ class PrefixForest:
 
     def __init__(self, vectors: np.ndarray, seed: int = 5):
         self.vectors = vectors
+        lengths = np.linalg.norm(vectors, axis=1)
+        self.long = lengths > LONG * np.median(lengths)
         self.planes = np.random.default_rng(seed).standard_normal((TREES, vectors.shape[1], BITS))
         strings = self.hashes(vectors)
         self.order = np.argsort(strings, axis=1, kind="stable")
@@ -34,10 +38,12 @@ class PrefixForest:
         return np.stack([((vectors @ planes) > 0) @ weights for planes in self.planes])
 
     def candidates(self, queries: np.ndarray, wanted: float) -> Iterator[np.ndarray]:
-        """For each query, the vectors that share its longest prefixes.
+        """For each query, the vectors that share its longest prefixes, and all long ones.
 
         Every tree starts from the whole hash string. All trees shorten the prefix by one bit at a
         time, together, until added up they hold ``wanted`` vectors or the prefix is empty.
+        Hash strings tell directions only, while a long vector has a large inner product at a wide
+        angle too; so the long ones, at most half of all, do not depend on them.
         """
         strings = self.hashes(queries)
         low, high = np.zeros((2, TREES, len(queries)), np.int64)
@@ -49,7 +55,7 @@ class PrefixForest:
                 high[t, climbing] = np.searchsorted(self.sorted[t], prefix + (1 << dropped))
             climbing = climbing[(high[:, climbing] - low[:, climbing]).sum(axis=0) < wanted]
         for q in range(len(queries)):
-            near = np.zeros(len(self.vectors), bool)
+            near = self.long.copy()
             for order, a, b in zip(self.order, low[:, q], high[:, q], strict=True):
                 near[order[a:b]] = True
             yield np.flatnonzero(near)
