@@ -34,11 +34,18 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return judged.where((F.col("lang_pred") != UNKNOWN) & told).select(docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, which tells apart different texts that share an id or have none; rows with an id come first."""
+    text = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+    return docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", text.alias("text_hash")))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates; a document without an id stays."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    alone = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return alone.select(docs.columns).union(docs.where("doc_id is null"))
+    """Keep one document of each group of near duplicates, whether ids are shared or missing."""
+    keyed = with_row_key(docs)
+    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    kept = groups.where("kept").select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,10 +56,10 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources wants it, once for each copy."""
-    copies = mix_sources(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))).where("copies > 0")
-    taken = materialize(copies.select("doc_id", "copies"), "mix").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    repeated = docs.join(taken.withColumnRenamed("doc_id", "taken_id"), F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    keyed = with_row_key(docs)
+    copies = mix_sources(keyed.select(F.col("row_key").alias("doc_id"), "source", word_count(F.col("text")).alias("size"))).where("copies > 0")
+    taken = materialize(copies.select(F.col("doc_id").alias("row_key"), "copies"), "mix").groupBy("row_key").agg(F.max("copies").alias("copies"))
+    return keyed.join(taken, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -26,3 +28,19 @@ def test_language_stage_drops_texts_of_no_single_language(spark):
 def test_language_stage_keeps_texts_without_any_label(spark):
     docs = spark.createDataFrame([(1, "ab cab", None, "s"), (2, "12 34", None, "s"), (3, None, None, "s"), (4, "é", None, "s")], SCHEMA)
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 4}
+
+
+def test_one_of_each_group_with_shared_and_missing_ids(spark):
+    long = " ".join(f"word{i}" for i in range(300))
+    other, third = long.replace("word", "term"), long.replace("word", "name")
+    rows = [(1, long), (1, other), (2, long + " more"), (None, long + " end"), (None, third), (None, third + " end"), (3, other), (4, "alone"), (4, "alone")]
+    docs = spark.createDataFrame([(i, t, None, "s") for i, t in rows], SCHEMA)
+    kept = [(r.doc_id, r.text.split()[0]) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == [(1, "term0"), (1, "word0"), (4, "alone"), (None, "name0")]
+
+
+def test_mix_counts_texts_with_one_id_apart(spark):
+    docs = spark.createDataFrame([(None if i % 2 else 7, f"text {i}", None, "ab"[i % 3 == 0]) for i in range(60)], SCHEMA)
+    single = docs.withColumn("doc_id", F.monotonically_increasing_id()).localCheckpoint()
+    mixed, expected = (corpus_pipeline.mixed_sources(spark, d, "").groupBy("source").count().collect() for d in (docs, single))
+    assert all(abs(dict(mixed)[s] - n) <= 1 for s, n in expected)
