@@ -1,7 +1,7 @@
 """Prepare a training corpus: five stages, each written as Parquet and read again by the next.
 
 Every stage takes (spark, docs, data_dir) and returns the documents that go on; the last one
-returns their places in packed training sequences.
+returns their token ids, packed into training sequences.
 """
 
 from __future__ import annotations
@@ -63,8 +63,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Places of the documents' tokens in sequences of 4,096."""
-    return pack_pieces(tokenize_pieces(docs, tokenizer_file("word_bpe_49k.json"), with_ids=False))
+    """The documents' token ids, with their places in sequences of 4,096."""
+    return pack_pieces(tokenize_pieces(docs, tokenizer_file("word_bpe_49k.json")))
 
 
 STAGES = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 from pyspark.sql import functions as F
 
@@ -44,3 +45,9 @@ def test_mix_counts_texts_with_one_id_apart(spark):
     single = docs.withColumn("doc_id", F.monotonically_increasing_id()).localCheckpoint()
     mixed, expected = (corpus_pipeline.mixed_sources(spark, d, "").groupBy("source").count().collect() for d in (docs, single))
     assert all(abs(dict(mixed)[s] - n) <= 1 for s, n in expected)
+
+
+def test_packing_stage_returns_token_ids(spark):
+    docs = spark.createDataFrame([(1, "one two three", None, "s"), (2, "four", None, "s")], SCHEMA)
+    rows = corpus_pipeline.packed(spark, docs, "").collect()
+    assert len(rows) == 2 and all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in rows)
