@@ -16,21 +16,23 @@ from crashlens.llm.mixing import mix_sources, word_count
 from crashlens.llm.packing import pack_pieces, tokenize_pieces
 from crashlens.llm.secret_scan import scan_secrets
 
-#: One language must be likelier than all others together. Whole texts in a learned language score 0.58 or more;
-#: texts of a few words can score less and are too short to be judged.
-LEAST_SCORE, LEAST_JUDGED = 0.5, 40
+#: Least share of the way from a guess among the languages (score 1 / n) to certainty (score 1). Whole texts in one of
+#: four learned languages go 0.12 of it or more; texts of a few words can stay below and are too short to be judged.
+LEAST_CERTAINTY, LEAST_JUDGED = 0.06, 40
+
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents whose language the network can tell; those without any letter go.
 
-    A text of LEAST_JUDGED characters or more needs a score of LEAST_SCORE. Where no document has a
+    A text of LEAST_JUDGED characters or more needs LEAST_CERTAINTY. Where no document has a
     label there is no network to judge them, and all documents with letters stay.
     """
     network = learn_languages(docs)
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_language(docs, network, keep=docs.columns)
-    told = (F.col("score") >= LEAST_SCORE) | (F.length("text") < LEAST_JUDGED)
+    guess = 1 / len(network.languages)
+    told = (F.col("score") >= guess + LEAST_CERTAINTY * (1 - guess)) | (F.length("text") < LEAST_JUDGED)
     return judged.where((F.col("lang_pred") != UNKNOWN) & told).select(docs.columns)
 
 
