@@ -12,6 +12,7 @@ from crashlens.llm.minhash import near_duplicates
 from crashlens.llm.mixing import mix_sources, word_count
 from crashlens.llm.neighbors import nearest_neighbors
 from crashlens.llm.packing import pack_pieces, tokenize_pieces
+from crashlens.llm.quality import judge_quality
 from crashlens.llm.repeated_text import remove_repeats
 from crashlens.llm.secret_scan import scan_secrets
 from crashlens.llm.token_counts import count_tokens, word_pieces
@@ -71,3 +72,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     mixed = mix_sources(docs)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
+    judged = judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")

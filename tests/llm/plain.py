@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from itertools import combinations
 
 
@@ -67,3 +68,14 @@ def license_phrases(text: str | None) -> tuple[int, int, int | None, int | None,
     places = [(i, label) for p, label in phrases.items() for i in range(len(words)) if words[i : i + len(p.split())] == p.split()]
     at = [i for i, _ in places]
     return len(words), len(at), min(at, default=None), max(at, default=None), ",".join(sorted({x for _, x in places}))
+
+
+def quality_counts(text: str | None) -> tuple[int, int, int, int, int]:
+    """Words, their characters, symbols, lines equal to an earlier one, words in windows of three that come twice."""
+    text = text or ""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+    often = {w for w, n in Counter(windows).items() if n > 1}
+    repeated = {i + k for i, w in enumerate(windows) if w in often for k in range(3)}
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
