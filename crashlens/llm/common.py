@@ -110,6 +110,13 @@ FOLDED_VALUES = BYTE_VALUES.copy()
 FOLDED_VALUES[65:91] = BYTE_VALUES[97:123]
 
 
+def byte_characters() -> dict[int, str]:
+    """The character by which byte-level vocabularies write each byte: printable ones as they are, the others from code point 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     with np.errstate(over="ignore"):
         return np.multiply.accumulate(np.r_[np.uint64(1), np.full(n - 1, base, np.uint64)])

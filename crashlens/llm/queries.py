@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.llm.alignment import align_tokens
 from crashlens.llm.common import read_table, tokenizer_file
+from crashlens.llm.filter_audit import audit_filters
 from crashlens.llm.language import identify_language, learn_languages
 from crashlens.llm.license_scan import scan_licenses
 from crashlens.llm.minhash import near_duplicates
@@ -78,3 +80,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
     judged = judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in every order in which they could run, for each language."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual its pairs of tokens are."""
+    docs = read_table(spark, data_dir, "documents")
+    return align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))

@@ -79,3 +79,29 @@ def quality_counts(text: str | None) -> tuple[int, int, int, int, int]:
     often = {w for w, n in Counter(windows).items() if n > 1}
     repeated = {i + k for i, w in enumerate(windows) if w in often for k in range(3)}
     return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+
+
+def aligned_tokens(texts: list[str | None], byte_level, pieces, byte_of: dict[str, int]) -> list[tuple]:
+    """(n_a, n_b, n_groups, n_links, n_best, count_sum, groups) of each text, from whole texts and all pairs of tokens."""
+    documents, counts = [], Counter()
+    for text in texts:
+        a = byte_level.encode(" " + text, add_special_tokens=False) if text else None
+        a = [(i, bytes(byte_of[c] for c in t)) for i, t in zip(a.ids, a.tokens, strict=True)] if text else []
+        b = [(i, bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode()) for i in (pieces.encode(text) if text else []) for p in [pieces.id_to_piece(i)]]
+        if {b"".join(t for _, t in side) for side in (a, b)} != {(" " + (text or "")).encode()}:
+            a = b = []
+        spans = []
+        for side in (a, b):
+            end, spans = 0, [*spans, []]
+            for i, t in side:
+                spans[-1].append((i, end, end + len(t)))
+                end += len(t)
+        cuts = sorted({e for _, _, e in spans[0]} & {e for _, _, e in spans[1]})
+        ids = [[",".join(str(i) for i, s, e in side if low <= s and e <= high) for side in spans] for low, high in zip([0, *cuts], cuts)]
+        links = [(i, j) for i, s, e in spans[0] for j, t, f in spans[1] if s < f and t < e]
+        counts.update(links)
+        documents.append((len(a), len(b), len(cuts), links, ";".join("|".join(g) for g in ids)))
+    highest = {}
+    for (_, j), n in counts.items():
+        highest[j] = max(n, highest.get(j, 0))
+    return [(a, b, g, len(links), sum(counts[x] == highest[x[1]] for x in links), sum(counts[x] for x in links), text) for a, b, g, links, text in documents]
