@@ -271,7 +271,8 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> Data
     """
     index = materialize(index_alignments(docs, byte_level_file, piece_file), "alignments")
     scores = pair_counts(index).select("pair", "count", "best", (F.col("n_docs") == 1).alias("lone"))
-    postings = index.where("pair is not null").select("block", "pair", "plane", "documents").join(scores, "pair").drop("pair")
+    postings = index.where("pair is not null").select("block", "pair", "plane", "documents")
+    postings = postings.join(scores.hint("merge"), "pair").drop("pair")  # both sides grow with the corpus
     schema = "block long, place int, n_best long, count_sum long, n_lone long"
     scored = postings.groupBy("block").applyInArrow(_return_scores, schema)
     totals = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum", "n_lone")]
