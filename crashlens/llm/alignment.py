@@ -72,7 +72,9 @@ class _Vocabularies:
 
     def _encode(self, strings: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of all strings, end to end, and how many each has. Every string starts with a space."""
-        a = [e.ids for e in self.a.encode_batch_fast(strings, add_special_tokens=False)]
+        a = []
+        for i in range(0, len(strings), 2_000):  # encodings hold much more than ids
+            a += [e.ids for e in self.a.encode_batch_fast(strings[i : i + 2_000], add_special_tokens=False)]
         b = self.b.encode([s[1:] for s in strings], num_threads=1)
         b = [ids if s != " " else [self.lone_space] for ids, s in zip(b, strings, strict=True)]
         return [(np.array([i for ids in lists for i in ids], np.int64), np.array([len(ids) for ids in lists], np.int64)) for lists in (a, b)]
@@ -147,9 +149,8 @@ def _bitmaps(pair: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, pa.Array,
     return owner[rows], maps, np.add.reduceat(np.bitwise_count(bits).astype(np.int64), rows)
 
 
-def _planes(links: np.ndarray, place: np.ndarray) -> Iterator[dict[str, pa.Array]]:
-    """The index of one block. Plane 0 of a pair holds the documents with it; plane k those that have bit k - 1 in their number of further links."""
-    pairs, number = np.unique(links, return_inverse=True)
+def _planes(pairs: np.ndarray, number: np.ndarray, place: np.ndarray) -> Iterator[dict[str, pa.Array]]:
+    """The index of one block, from the number of each link's pair and its document's place. Plane 0 of a pair holds the documents with it; plane k those that have bit k - 1 in their number of further links."""
     found, times = np.unique((number << 20) | place, return_counts=True)
     pair, place, more = found >> 20, found & 0xFFFFF, times - 1
     for plane in range(int(more.max(initial=0)).bit_length() + 1):
@@ -181,8 +182,9 @@ def _block(texts: pa.Array, vocabularies: _Vocabularies) -> tuple[dict[str, pa.A
     for i, begin, end in zip(some[fits], ends[:-1], ends[1:], strict=True):
         digests[i] = hashlib.sha256(groups[begin : end - 1]).hexdigest()
     linked = made.n_links[own]
-    links = made.links[_ranges((np.cumsum(made.n_links) - made.n_links)[own], linked)]
-    return {k: pa.array(v) for k, v in counts.items()} | {"groups_sha256": pa.array(digests, pa.string())}, _planes(links, np.repeat(place, linked))
+    pairs, number = np.unique(made.links, return_inverse=True)
+    number = number[_ranges((np.cumsum(made.n_links) - made.n_links)[own], linked)]
+    return {k: pa.array(v) for k, v in counts.items()} | {"groups_sha256": pa.array(digests, pa.string())}, _planes(pairs, number, np.repeat(place, linked))
 
 
 _DOCUMENT = "place int, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
