@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.common import byte_characters, materialize, text_bytes
+from crashlens.llm.common import byte_characters, materialize, ranges, text_bytes, text_slices
 
 #: Bytes of text whose documents share a block of the index. A longer text has a block of its own.
 BLOCK_BYTES = 6 << 20
@@ -25,12 +25,6 @@ def _table(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return text_bytes(pa.array(tokens, pa.large_binary()))
 
 
-def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The numbers start, start + 1, ... of all ranges, one after the other."""
-    ends = np.cumsum(counts)
-    return np.repeat(starts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
-
-
 def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Sums of consecutive runs of ``counts`` values."""
     upto = np.r_[0, np.cumsum(values)]
@@ -86,7 +80,7 @@ class _Vocabularies:
         lengths = at[ids + 1] - at[ids]
         fits = _sums(lengths, counts) == sizes
         own = np.repeat(fits, counts)
-        written = token_bytes[_ranges(at[ids[own]], lengths[own])]
+        written = token_bytes[ranges(at[ids[own]], lengths[own])]
         wrong = written != flat[np.repeat(fits, sizes)]
         fits[fits] = _sums(wrong, sizes[fits]) == 0
         return fits
@@ -103,7 +97,7 @@ class _Vocabularies:
         cuts = np.intersect1d(*ends, assume_unique=True)
         first = np.searchsorted(ends[1], ends[0] - lengths[0], "right")
         overlaps = np.searchsorted(ends[1] - lengths[1], ends[0], "left") - first
-        links = (np.repeat(ids[0], overlaps) << 32) | ids[1][_ranges(first, overlaps)]
+        links = (np.repeat(ids[0], overlaps) << 32) | ids[1][ranges(first, overlaps)]
         group_a, group_b = (np.searchsorted(cuts, e) for e in ends)
         closed_a, closed_b = cuts[group_a] == ends[0], cuts[group_b] == ends[1]
         listed = np.empty(len(ids[0]) + len(ids[1]), np.int64)
@@ -183,7 +177,7 @@ def _block(texts: pa.Array, vocabularies: _Vocabularies) -> tuple[dict[str, pa.A
         digests[i] = hashlib.sha256(groups[begin : end - 1]).hexdigest()
     linked = made.n_links[own]
     pairs, number = np.unique(made.links, return_inverse=True)
-    number = number[_ranges((np.cumsum(made.n_links) - made.n_links)[own], linked)]
+    number = number[ranges((np.cumsum(made.n_links) - made.n_links)[own], linked)]
     return {k: pa.array(v) for k, v in counts.items()} | {"groups_sha256": pa.array(digests, pa.string())}, _planes(pairs, number, np.repeat(place, linked))
 
 
@@ -213,15 +207,12 @@ def index_alignments(docs: DataFrame, byte_level_file: str, piece_file: str) ->
                 "block": pa.int64(), "doc_id": batch.column(0).type, "place": pa.int32(), **dict.fromkeys(("n_a", "n_b", "n_groups", "n_links"), pa.int64()),
                 "groups_sha256": pa.string(), "pair": pa.int64(), "plane": pa.int32(), "bits": pa.int64(), "documents": pa.binary(),
             }
-            upto = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False).astype(np.int64))
-            begin = 0
-            while begin < batch.num_rows:
-                end = max(int(np.searchsorted(upto, (upto[begin - 1] if begin else 0) + BLOCK_BYTES, "right")), begin + 1)
-                counts, planes = _block(batch.column(1).slice(begin, end - begin), vocabularies)
-                yield row({"doc_id": batch.column(0).slice(begin, end - begin), "place": pa.array(np.arange(end - begin)), **counts}, end - begin)
+            for part in text_slices(batch, 1, limit=BLOCK_BYTES):
+                counts, planes = _block(part.column(1), vocabularies)
+                yield row({"doc_id": part.column(0), "place": pa.array(np.arange(part.num_rows)), **counts}, part.num_rows)
                 for plane in planes:
                     yield row(plane, len(plane["pair"]))
-                begin, block = end, block + 1
+                block += 1
 
     return source.mapInArrow(run, schema)
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from crashlens.session import new_run_folder
 
 #: Bytes of text that array code works on at a time, so that its temporary arrays stay in a few tens of MB.
 CHUNK_BYTES = 1 << 20
+#: Bytes of text in the part of an Arrow batch that is worked on at a time; a longer text is a part of its own.
+SLICE_BYTES = 2 << 20
 #: White space of the corpus word rules: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE_BYTES = b"\x20\x09\x0a\x0b\x0c\x0d"
 
@@ -38,6 +41,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def text_slices(batch: pa.RecordBatch, *texts: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with at most ``limit`` bytes in its text columns, or with one row."""
+    sizes = sum(pc.binary_length(batch.column(i)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) for i in texts)
+    upto, begin = np.r_[0, np.cumsum(sizes)], 0
+    while begin < batch.num_rows:
+        end = max(int(np.searchsorted(upto, upto[begin] + limit, "right")) - 1, begin + 1)
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
 def add_columns(
     df: DataFrame,
     fields: list[StructField],
@@ -58,8 +71,8 @@ def add_columns(
     names = kept + [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for batch in text_slices(whole, at):
                 columns = batch.columns[: len(kept)]
                 yield pa.RecordBatch.from_arrays([*columns, *compute(batch.column(at).fill_null(""))], names=names)
 
@@ -117,6 +130,12 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of all ranges, one after the other."""
+    ends = np.cumsum(counts)
+    return np.repeat(starts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     with np.errstate(over="ignore"):
         return np.multiply.accumulate(np.r_[np.uint64(1), np.full(n - 1, base, np.uint64)])
