@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.common import materialize
+from crashlens.llm.common import byte_characters, materialize, ranges, text_bytes, text_slices
 
 CAPACITY = 4096
 END_ID = 2
@@ -25,15 +25,11 @@ LEAST_CUT = 64
 #: Rows of a class are split into groups of about this many, each packed on its own.
 GROUP_PIECES = 20_000
 MEMO_STRINGS = 700_000
-#: Characters of a text that are tokenized at a time.
-SLICE_CHARS = 1 << 20
 
 
 # A word of Latin letters and the sign after it. Such words the tokenizer only lower-cases.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
-# The characters by which byte-level vocabularies write bytes: printable ones as they are, the others from 256 on.
-_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_WRITTEN = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_WRITTEN = {b: c for b, c in byte_characters().items() if ord(c) != b}
 
 
 class _Ids(dict):
@@ -67,19 +63,36 @@ class _Ids(dict):
             for s, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
                 self[s] = np.array(e.ids, "<u4").tobytes()
 
-    def of(self, text: str) -> bytes:
-        parts, begin = [], 0
-        while begin < len(text):
-            end = text.find(" ", begin + SLICE_CHARS)
-            end = len(text) if end < 0 else end
-            strings = text[begin:end].replace("\n", " ").split(" ")
-            if len(self) > MEMO_STRINGS:
-                self.clear()
-                self.words.clear()
-            self._add([s for s in dict.fromkeys(strings) if s not in self])
-            parts.append(b"".join(map(self.__getitem__, strings)))
-            begin = end
-        return b"".join(parts)
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each followed by the end id, and the n + 1 places where they start.
+
+        Texts are cut before each string, so a string brings the white space after it along.
+        Equal strings are looked up once.
+        """
+        flat, offsets = text_bytes(texts)
+        space = (flat == 0x20) | (flat == 0x0A)
+        cut = ~space
+        cut[1:] &= space[:-1]
+        cut[offsets[:-1][np.diff(offsets) > 0]] = True
+        starts = np.flatnonzero(cut)
+        buffers = [None, pa.py_buffer(np.r_[starts, len(flat)].astype(np.int64)), pa.py_buffer(flat)]
+        coded = pa.LargeStringArray.from_buffers(len(starts), *buffers[1:]).dictionary_encode()
+        strings = [s.replace("\n", " ").strip(" ") for s in coded.dictionary.to_pylist()]
+        if len(self) > MEMO_STRINGS:
+            self.clear()
+            self.words.clear()
+        self._add([s for s in dict.fromkeys(strings) if s not in self])
+        known = [self[s] for s in strings]
+        ids, sizes = np.frombuffer(b"".join(known), "<u4"), np.array([len(k) // 4 for k in known], np.int64)
+        own = coded.indices.to_numpy()
+        counts = sizes[own]
+        # the end id goes behind the last string of its text
+        upto = np.r_[0, np.cumsum(counts)][np.searchsorted(starts, offsets)] + np.arange(len(offsets))
+        out = np.full(upto[-1], END_ID, "<u4")
+        inside = np.ones(len(out), bool)
+        inside[upto[1:] - 1] = False
+        out[inside] = ids[ranges((np.cumsum(sizes) - sizes)[own], counts)]
+        return out, upto
 
 
 @lru_cache(maxsize=2)
@@ -118,14 +131,14 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = _ids(shared.value).of
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, 1)):
             rows = []
-            for i, text in enumerate(batch.column(1).to_pylist()):
-                ids = memoryview(ids_of(text or "") + np.array([END_ID], "<u4").tobytes())
-                start, total = 0, len(ids) // 4
+            ids, upto = ids_of(batch.column(1).fill_null(""))
+            for i, (begin, total) in enumerate(zip(upto[:-1].tolist(), np.diff(upto).tolist(), strict=True)):
+                start = 0
                 for length, slots in cut_lengths(total, capacity):
-                    piece = ids[4 * start : 4 * (start + length)]
-                    rows.append((i, start, length, slots, zlib.crc32(piece), total) + (bytes(piece),) * with_ids)
+                    piece = ids[begin + start : begin + start + length]
+                    rows.append((i, start, length, slots, zlib.crc32(piece), total) + (piece.tobytes(),) * with_ids)
                     start += length
             if rows:
                 first, *rest = zip(*rows, strict=True)
