@@ -5,7 +5,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from bisect import bisect_left
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,8 +28,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}")
 # Strings that are random by design and no secrets: UUIDs, and digests of the usual lengths.
-_PUBLIC = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}")
-_IDENTIFIER = re.compile(r"[A-Za-z]*[a-z]{3,}[A-Za-z]*[0-9]{0,4}|[A-Z]{3,}[0-9]{0,4}|[0-9]{1,8}|[a-z]{1,2}")
+DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
+_PUBLIC = re.compile("|".join([r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", *(f"[0-9a-fA-F]{{{n}}}" for n in DIGEST_LENGTHS)]))
+_NAME = re.compile(r"([A-Za-z]+)[0-9]{0,4}|[0-9]{1,8}")
+_WORD = re.compile(r"[a-z]{3}|^[A-Z]{3,}$")
 _PARTS = re.compile(r"[+/_=-]+")
 
 
@@ -41,7 +45,11 @@ def _encoding(ranks: bytes):
 
 def _is_identifier(string: str) -> bool:
     """Words, numbers and version marks joined by signs, as names, paths and dates are."""
-    return all(_IDENTIFIER.fullmatch(part) for part in _PARTS.split(string) if part)
+    for part in filter(None, _PARTS.split(string)):
+        name = _NAME.fullmatch(part)
+        if not name or name[1] and not _WORD.search(name[1]) and not (len(part) < 3 and part.isalpha() and part.islower()):
+            return False
+    return True
 
 
 def find_secrets(text: str, encoding) -> list[tuple[int, str, int]]:
@@ -53,10 +61,11 @@ def find_secrets(text: str, encoding) -> list[tuple[int, str, int]]:
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = list(spans)
+    known = sorted(spans)
+    starts, ends = [s for s, _, _ in known], [0, *accumulate((e for _, _, e in known), max)]
     for m in _CANDIDATE.finditer(text):
         string = m.group()
-        if any(s < m.end() and m.start() < e for s, _, e in known) or _PUBLIC.fullmatch(string) or _is_identifier(string):
+        if ends[bisect_left(starts, m.end())] > m.start() or _PUBLIC.fullmatch(string) or _is_identifier(string):
             continue
         if len(string) < MOST_CHARS_PER_TOKEN * len(encoding.encode_ordinary(string)):
             spans.append((m.start(), 3, m.end()))
