@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from crashlens.llm.common import materialize, mix
+from crashlens.llm.common import materialize, mix, text_slices
 from crashlens.llm.linking import link_groups
 
 #: Places of the walk that a fingerprint samples, 8 bits each.
@@ -61,7 +61,7 @@ def walk_fingerprints(texts: list[str]) -> np.ndarray:
     All texts take the same random walk: at each step the character under the pointer decides by a
     shared random bit whether the pointer moves on. After an edit two walks soon fall into step
     again, so the share of differing steps follows the edit distance. A fingerprint keeps the
-    characters at sampled steps only. The walks of a batch advance together.
+    characters at sampled steps only, drawn from all steps up to the end of the text. The walks of a batch advance together.
     """
     lengths = np.array([len(t) for t in texts], np.int64)
     codes = np.frombuffer("".join(f"{t}\0" for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -70,15 +70,20 @@ def walk_fingerprints(texts: list[str]) -> np.ndarray:
     ends = np.cumsum(lengths + 1) - 1
     values[ends] = 0
     values = np.r_[values, np.zeros(GRAM, np.uint8)]
-    # a walk of twice the length comes to the end of the text; stay just before it
-    steps = np.maximum((lengths * 1.9).astype(np.int64), 1)
-    samples = np.stack([r[np.searchsorted(r, steps - 1, "right") - 1] for r in _records()], axis=1)
+    # A walk moves on at half of its steps. With so many steps it ends before the text does less than once in ten million times.
+    steps = (2 * lengths + 8 * np.sqrt(lengths)).astype(np.int64) + 32
+    # Each sample has three steps to choose from, as the last ones can lie behind the end of the text.
+    records = _records()
+    last = np.stack([np.searchsorted(r, steps - 1, "right") - 1 for r in records], axis=1)
+    samples = np.stack([[r[np.maximum(at - back, 0)] for back in range(3)] for r, at in zip(records, last.T, strict=True)], axis=0)
+    samples = samples.transpose(2, 0, 1).reshape(len(texts), -1)
     order = np.argsort(-steps, kind="stable")
     sampled = samples[order].ravel()
     by_step = np.argsort(sampled, kind="stable")
     cuts = np.searchsorted(sampled[by_step], np.arange(0, steps.max(initial=1) + _BLOCK, _BLOCK))
     places = np.zeros(sampled.size, np.int64)
-    pointers, left = (ends - lengths)[order], steps[order]
+    pointers, left, stops = (ends - lengths)[order], steps[order], ends[order]
+    walked = np.zeros(len(order), np.int64)  # steps before the end of the text
     for block in range(len(cuts) - 1):
         active = int(np.searchsorted(-left, -block * _BLOCK, "left"))
         pointers = pointers[:active]
@@ -87,11 +92,14 @@ def walk_fingerprints(texts: list[str]) -> np.ndarray:
         for s in range(_BLOCK):
             track[s] = pointers
             pointers = pointers + moves[s].take(values.take(pointers))
+        walked[:active] += (track < stops[:active]).sum(axis=0)
         own = by_step[cuts[block] : cuts[block + 1]]
-        places[own] = track[sampled[own] - block * _BLOCK, own // SAMPLES]
+        places[own] = track[sampled[own] - block * _BLOCK, own // samples.shape[1]]
     back = np.empty(len(order), np.int64)
     back[order] = np.arange(len(order))
-    places = places.reshape(-1, SAMPLES)[back]
+    places, samples = (x.reshape(-1, SAMPLES, 3) for x in (places.reshape(samples.shape)[back], samples))
+    chosen = (samples < walked[back][:, None, None]).argmax(axis=2)[:, :, None]
+    places, samples = (np.take_along_axis(x, chosen, axis=2)[:, :, 0] for x in (places, samples))
     grams = samples.astype(np.uint64)
     stop = ends[:, None]
     for i in range(GRAM):
@@ -119,8 +127,8 @@ def add_fingerprints(
     names = [*kept, *texts.values(), *alike]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for batch in text_slices(whole, *range(len(kept), len(kept) + len(texts))):
                 columns = [c.fill_null("").to_pylist() for c in batch.columns[len(kept) :]]
                 prints = np.split(walk_fingerprints([t for c in columns for t in c]), len(columns))
                 made = dict(zip(texts.values(), prints, strict=True))
