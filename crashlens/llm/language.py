@@ -71,7 +71,7 @@ def _bytes_at(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return np.where(inside, flat[np.minimum(at, len(flat) - 1)], 0)
 
 
-def train_network(texts: list[str], labels: list[str], steps: int = 600, rate: float = 0.01, seed: int = 7) -> ByteNetwork:
+def train_network(texts: list[str | bytes], labels: list[str], steps: int = 600, rate: float = 0.01, seed: int = 7) -> ByteNetwork:
     """Fit the network to labelled texts in ``steps`` batches of 64 windows, with the Adam optimizer."""
     languages = sorted(set(labels))
     rng = np.random.default_rng(seed)
@@ -85,7 +85,7 @@ def train_network(texts: list[str], labels: list[str], steps: int = 600, rate: f
     )
     if len(languages) < 2:
         return net
-    flat, offsets = text_bytes(pa.array(texts, pa.string()))
+    flat, offsets = text_bytes(pa.array([t.encode() if isinstance(t, str) else t for t in texts], pa.binary()))
     starts, owner = _windows(flat, offsets)
     order = rng.permutation(len(starts))
     _, rank = np.unique(owner[order], return_inverse=True)
@@ -119,18 +119,23 @@ def train_network(texts: list[str], labels: list[str], steps: int = 600, rate: f
 
 
 def learn_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> ByteNetwork | None:
-    """Train on at most ``sample_texts`` rows of each language of (text, lang), drawn by a hash of the row; None without any."""
+    """Train on windows of about ``sample_texts`` texts of each language of (text, lang); None without any.
+
+    Texts are drawn by their hash, and SAMPLE_WINDOWS windows of each from anywhere in the text, so the same rows always
+    train the same network. Only windows reach the driver, from at most twice as many texts as asked for.
+    """
     rows = labelled.where("text is not null and lang is not null and length(text) > 0").select("text", "lang")
     counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    texts, labels = [], []
-    if counts:
-        share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 1.3 * sample_texts / n))))
-        drawn = rows.where(F.rand(11) < share[F.col("lang")])
-        ranked = drawn.withColumn("text", F.substring("text", 1, 50 * WINDOW)).limit(2 * sample_texts * len(counts)).collect()
-        for row in sorted(ranked, key=lambda r: (r["lang"], r["text"])):
-            texts.append(row["text"])
-            labels.append(row["lang"])
-    return train_network(texts, labels) if texts else None
+    if not counts:
+        return None
+    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 1.3 * sample_texts / n))))
+    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
+    data, last = F.col("text").cast("binary"), F.greatest(F.octet_length("text") - (WINDOW - 1), F.lit(1))
+    windows = [F.substring(data, F.pmod(F.xxhash64("text", F.lit(k)), last).cast("int") + 1, F.lit(WINDOW)) for k in range(SAMPLE_WINDOWS)]
+    sampled = drawn.select("lang", F.array_distinct(F.array(*windows)).alias("windows")).distinct()
+    chosen = sampled.orderBy(F.hash("windows"), "lang", "windows").limit(2 * sample_texts * len(counts)).collect()
+    pairs = [(bytes(w), row["lang"]) for row in chosen for w in row["windows"]]
+    return train_network(*map(list, zip(*pairs, strict=True)))
 
 
 def identify_language(docs: DataFrame, network: ByteNetwork | None, text: str = "text", keep: list[str] | None = None) -> DataFrame:
