@@ -6,7 +6,7 @@ returns their token ids, packed into training sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.common import materialize, tokenizer_file
@@ -14,7 +14,7 @@ from crashlens.llm.language import UNKNOWN, identify_language, learn_languages
 from crashlens.llm.minhash import near_duplicates
 from crashlens.llm.mixing import mix_sources, word_count
 from crashlens.llm.packing import pack_pieces, tokenize_pieces
-from crashlens.llm.secret_scan import scan_secrets
+from crashlens.llm.secret_scan import DIGEST_LENGTHS, scan_secrets
 
 #: Least share of the way from a guess among the languages (score 1 / n) to certainty (score 1). Whole texts in one of
 #: four learned languages go 0.12 of it or more; texts of a few words can stay below and are too short to be judged.
@@ -51,9 +51,15 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a secret."""
+    """Drop documents that hold a secret. A hexadecimal string of a digest's length, as commits and files are cited by, is none by itself."""
     scanned = scan_secrets(docs, tokenizer_file("byte_bpe_50k.tiktoken"), keep=docs.columns)
-    return scanned.where("spans = ''").select(docs.columns)
+
+    def is_digest(span: Column) -> Column:
+        kind, start, end = (F.split(span, ":")[i] for i in range(3))
+        return (kind == "hex") & (end.cast("int") - start.cast("int")).isin(*DIGEST_LENGTHS)
+
+    secret = F.exists(F.split("spans", ","), lambda span: (span != "") & ~is_digest(span))
+    return scanned.where(~secret).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
