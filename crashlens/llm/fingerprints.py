@@ -10,9 +10,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
-from crashlens.llm.common import materialize, mix, text_slices
+from crashlens.llm.common import materialize, mix, text_bytes, text_slices
 from crashlens.llm.linking import link_groups
 
 #: Places of the walk that a fingerprint samples, 8 bits each.
@@ -115,7 +115,7 @@ def likeness(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 def add_fingerprints(
     df: DataFrame, texts: dict[str, str], alike: dict[str, tuple[str, str]] | None = None, keep: list[str] | None = None
 ) -> DataFrame:
-    """Add fingerprints of text columns, as hex digits, and the likeness of pairs of them.
+    """Add fingerprints of text columns, as bytes, and the likeness of pairs of them.
 
     ``texts`` maps text columns to the new columns; ``alike`` maps a new column to two of those.
     Null counts as empty. Equal texts have equal fingerprints; repeated rows are treated alike.
@@ -135,18 +135,18 @@ def add_fingerprints(
                 yield pa.RecordBatch.from_arrays(
                     [
                         *batch.columns[: len(kept)],
-                        *(pa.array([row.tobytes().hex() for row in p], pa.string()) for p in prints),
+                        *(pa.array([row.tobytes() for row in p], pa.binary()) for p in prints),
                         *(pa.array(likeness(made[a], made[b])) for a, b in alike.values()),
                     ],
                     names=names,
                 )
 
-    fields = [StructField(n, StringType()) for n in texts.values()] + [StructField(n, DoubleType()) for n in alike]
+    fields = [StructField(n, BinaryType()) for n in texts.values()] + [StructField(n, DoubleType()) for n in alike]
     return source.mapInArrow(run, StructType([*source.schema.fields[: len(kept)], *fields]))
 
 
 def _bytes(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(bytes.fromhex("".join(column.to_pylist())), np.uint8).reshape(-1, SAMPLES)
+    return text_bytes(column)[0].reshape(-1, SAMPLES)
 
 
 def group_by_fingerprint(df: DataFrame, fingerprint: str = "fingerprint", least: float = LEAST_LIKENESS) -> DataFrame:
@@ -169,10 +169,6 @@ def group_by_fingerprint(df: DataFrame, fingerprint: str = "fingerprint", least:
                 offsets = pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32))
                 yield pa.RecordBatch.from_arrays([batch.column("node"), pa.ListArray.from_arrays(offsets, keys.ravel().view(np.int64))], names=["node", "bands"])
 
-    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([bytes.fromhex(p) for p in batch.column("print").to_pylist()], pa.binary())], names=["node", "sketch"])
-
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
@@ -194,7 +190,7 @@ def group_by_fingerprint(df: DataFrame, fingerprint: str = "fingerprint", least:
     members = prints.mapInArrow(bands, schema).select("node", F.explode("bands").alias("bucket"))
     in_bucket = F.count("*").over(Window.partitionBy("bucket"))
     members = materialize(members.withColumn("n", in_bucket).where("n > 1"), "members")
-    roots = link_groups(members, prints.mapInArrow(sketches, "node long, sketch binary"), least, confirm, describe, prepare)
-    grouped = df.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("group_id"))
-    return grouped.join(smallest, "root").drop("root", "node")
+    roots = link_groups(members, prints.withColumnRenamed("print", "sketch"), least, confirm, describe, prepare)
+    nodes = df.groupBy("node").agg(F.min("doc_id").alias("first")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    smallest = nodes.groupBy("root").agg(F.min("first").alias("group_id"))
+    return df.join(nodes.join(smallest, "root").select("node", "group_id"), "node").drop("node")
