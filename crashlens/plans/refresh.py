@@ -188,8 +188,8 @@ def crash_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each crash with the time span in which it was current, for reports as of a past date."""
     ws = new_workspace(spark, "version_history")
     start = spark.table(materialize_table(refresh.start_history(cleaned_crashes(spark, data_dir)), ws.table("start")))
-    arrived = refresh.clean_refresh(read_table(spark, data_dir, "crash_refresh"))
-    return spark.table(materialize_table(refresh.extend_history(start, arrived), ws.table("crash_history")))
+    arrived = materialize_table(refresh.clean_refresh(read_table(spark, data_dir, "crash_refresh")), ws.table("arrived"))
+    return spark.table(materialize_table(refresh.extend_history(start, spark.table(arrived)), ws.table("crash_history")))
 
 
 def late_reported_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
