@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.keys import dimension_key, surrogate_key
+from crashlens.functions.keys import NULL_KEY_PART, dimension_key, surrogate_key
 from crashlens.functions.text import title_case
 from crashlens.schema import FACT_KEYS, LOCATION_COLUMNS, MEASURES
 
@@ -33,6 +33,16 @@ def staging_accidents(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def staging_select(table: str) -> str:
+    """:func:`staging_accidents` of the cleaned crashes in ``table`` as SQL, for views that outlive a session."""
+    key = ", ".join(f"coalesce(CAST({c} AS STRING), '{NULL_KEY_PART}')" for c in ("collision_id", "zip_code"))
+    return f"""SELECT md5(concat_ws('-', {key})) AS collision_key,
+      CAST(collision_id AS BIGINT) AS collision_id, CAST(zip_code AS BIGINT) AS zip_code, initcap(borough) AS borough,
+      street_name, crash_timestamp, crash_date, crash_time,
+      {", ".join(f"CAST({m} AS BIGINT) AS {m}" for m in MEASURES)}, contributing_factor, vehicle_type
+    FROM {table}"""
+
+
 def accidents_fact(staged: DataFrame) -> DataFrame:
     """One row per (collision_id, crash_date, crash_time, crash_timestamp) with the measures summed.
 

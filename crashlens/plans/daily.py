@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 from crashlens.operators import cleaning, models, reports
 from crashlens.operators.refresh import row_changes
 from crashlens.plans.refresh import AFTER_REFRESH_SQL, merge_latest, pending_months, set_pending, write_latest_versions
-from crashlens.plans.star import build_models
 from crashlens.plans.warehouse import LANDING_TABLE, WAREHOUSE_TABLE, load_warehouse_from_files
 from crashlens.plans.workspace import STAGED_CRASHES_SQL, STAGED_SELECT, new_workspace
 from crashlens.operators.quality import check_unique
 from crashlens.schema import LOCATION_DIM, MEASURES, MODELS, STAGING, UNIQUE_ID_MODELS
 from crashlens.session import use_database
-from crashlens.sources.csv import csv_scan_kept
+from crashlens.sources.csv import KEPT_TYPES, csv_scan_directory, csv_scan_kept
 from crashlens.sources.parquet import parquet_sink
 from crashlens.sources.raw import read_raw_feed
-from crashlens.sources.tables import materialize_table
+from crashlens.sources.tables import materialize_table, materialize_view, publish_view
 
 #: Database of the daily tables; every run replaces them under the same names.
 DATABASE = "crash_warehouse"
@@ -34,13 +33,18 @@ REPORTS = {
 
 def publish_from_warehouse(spark: SparkSession, warehouse: str, database: str) -> dict[str, str]:
     """Replace the models, the uniqueness test results and the dashboard tables; returns the table or view of each model and report."""
-    names = build_models(spark, spark.table(warehouse), database)
+    view = materialize_view(models.staging_accidents(spark.table(warehouse)), STAGING)
+    return {STAGING: view} | publish_models(spark, spark.table(view), database)
+
+
+def publish_models(spark: SparkSession, staged: DataFrame, database: str) -> dict[str, str]:
+    """Replace the four models, the uniqueness test results and the dashboard tables built on ``staged``."""
+    names = {name: materialize_table(df, f"{database}.{name}") for name, df in models.star_schema(staged).items()}
     checks = [
         check_unique(spark.table(names[m]), "collision_id").select(F.lit(m).alias("model"), "collision_id", "row_count")
         for m in UNIQUE_ID_MODELS
     ]
     materialize_table(checks[0].unionByName(checks[1]).unionByName(checks[2]), f"{database}.uniqueness_failures")
-    staged = spark.table(names["staging_accidents"])
     return names | {name: materialize_table(build(staged), f"{database}.{name}") for name, build in REPORTS.items()}
 
 
@@ -129,6 +133,37 @@ def daily_refresh_job(spark: SparkSession, raw_path: str, output: str, database:
     return spark.table(materialize_table(result, f"{database}.stage_row_counts")).orderBy(order)
 
 
+#: The published name of each relation of :func:`rebuild_from_csv_job` that is not a model or report.
+CLEANED_RELATION, PARTITIONED_RELATION = "pre_processed", "pre_processed_partitioned"
+
+
+def rebuild_from_csv_job(spark: SparkSession, folder: str, output: str, database: str = DATABASE) -> dict[str, str]:
+    """Rebuild everything from the CSV files that have landed in ``folder``, as relations of ``database`` for any later session.
+
+    Each file's columns are bound by its own header. Every run replaces all relations under the same names: the
+    cleaned crashes, these partitioned by month, the staging view, the models, the uniqueness test
+    results and the dashboard tables. Returns the name of each relation and whether it is a table or a view.
+    """
+    database = use_database(spark, database, f"{output}/tables")
+    cleaned = f"{output}/cleaned"
+    parquet_sink(cleaning.clean_crashes(csv_scan_directory(spark, folder, KEPT_TYPES, strict=False)), cleaned)
+    warehouse = load_warehouse_from_files(spark, cleaned, f"{database}.{CLEANED_RELATION}", f"{database}.{PARTITIONED_RELATION}")
+    view = publish_view(spark, f"{database}.{STAGING}", models.staging_select(warehouse))
+    publish_models(spark, spark.table(view), database)
+    return dict.fromkeys([CLEANED_RELATION, PARTITIONED_RELATION, *MODELS, *REPORTS], "table") | {STAGING: "view"}
+
+
+def relation_counts(spark: SparkSession, database: str, kinds: dict[str, str]) -> DataFrame:
+    """``(name, kind, row_count)`` of relations, as ``spark`` finds them in the catalog; one of another kind is an error."""
+    parts = []
+    for name, kind in kinds.items():
+        found = "view" if spark.catalog.getTable(f"{database}.{name}").tableType == "VIEW" else "table"
+        if found != kind:
+            raise ValueError(f"{database}.{name} is a {found}, not a {kind}")
+        parts.append(spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("name"), F.lit(kind).alias("kind"), "row_count"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rebuild over ``crash_records``, into a fresh workspace; returns each stage's row count."""
     ws = new_workspace(spark, "daily")
@@ -184,3 +219,10 @@ def _changes_sql(name: str, relation: str) -> str:
 REFRESH_WAREHOUSE_SQL = f"""{AFTER_REFRESH_SQL}, staged AS ({STAGED_SELECT}),
 staged_after AS ({STAGED_SELECT.replace("FROM cleaned", "FROM after")})
 {" UNION ALL ".join(_changes_sql(n, r) for n, r in _RELATIONS.items())}"""
+
+# The rows of each relation after a rebuild from CSV files that hold crash_records.
+REBUILD_FROM_CSV_SQL = f"""WITH stages AS ({DAILY_REFRESH_SQL})
+SELECT 'pre_processed' AS name, 'table' AS kind, row_count FROM stages WHERE stage = 'cleaned'
+UNION ALL SELECT CASE stage WHEN 'warehouse' THEN 'pre_processed_partitioned' ELSE stage END,
+  CASE stage WHEN 'staging_accidents' THEN 'view' ELSE 'table' END, row_count
+FROM stages WHERE stage NOT IN ('raw', 'cleaned')"""

@@ -6,12 +6,15 @@ header name (never by position) and converts them with the cleaning rules.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from crashlens.functions.dates import datetime_part, format_time, parse_date
 from crashlens.schema import DROPPED_COLUMNS, RAW_TYPES, normalized_name
+from crashlens.session import new_run_folder
 
 # A header row, doubled quotes inside quoted text, and line breaks there. A file with line breaks in
 # its text can't be split, so the sink limits the rows of each file.
@@ -78,10 +81,13 @@ def csv_scan_typed(spark: SparkSession, path: str | list[str], types: dict[str,
     return bind_by_name(csv_text_scan(spark, path), types or RAW_TYPES)
 
 
+#: The columns that cleaning keeps; in CSV files the others may be absent.
+KEPT_TYPES = {name: kind for name, kind in RAW_TYPES.items() if name not in DROPPED_COLUMNS}
+
+
 def csv_scan_kept(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read the columns that cleaning keeps from raw crash CSV files; the others may be absent."""
-    kept = {name: kind for name, kind in RAW_TYPES.items() if name not in DROPPED_COLUMNS}
-    return bind_by_name(csv_text_scan(spark, path), kept, strict=False)
+    return bind_by_name(csv_text_scan(spark, path), KEPT_TYPES, strict=False)
 
 
 def csv_scan_inferred(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -99,18 +105,45 @@ def csv_scan_inferred(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return df.withColumns(fixes) if fixes else df
 
 
-def csv_scan_directory(spark: SparkSession, folder: str, types: dict[str, str] | None = None) -> DataFrame:
-    """Read every ``*.csv`` file directly inside ``folder`` as one typed table.
+def landed_csv_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """Every file directly inside ``folder`` whose name ends in ``.csv``, grouped by its header row.
 
-    Other files (markers, ``.txt``, ``.csv.tmp``) and files in sub-folders are not read. Spark leaves out
-    files whose name starts with ``_`` or ``.``; a CSV file named so is an error, not a gap.
+    Spark never lists files whose name starts with ``_`` or ``.``. Such a file is copied to a fresh folder under another
+    name, a few kilobytes at a time. Of the others only the first line is read here. Files without one are left out.
+    """
+    jvm, conf = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs, copies, groups = path.getFileSystem(conf), None, {}
+    for status in fs.listStatus(path):
+        file = status.getPath()
+        if not status.isFile() or not file.getName().endswith(".csv"):
+            continue
+        stream = fs.open(file)
+        try:
+            header = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+        finally:
+            stream.close()
+        if not header:
+            continue
+        if file.getName()[0] in "_.":
+            copies = copies or new_run_folder(spark, "hidden-csv")
+            copy = jvm.org.apache.hadoop.fs.Path(f"{copies}/hidden{file.getName()}")
+            jvm.org.apache.hadoop.fs.FileUtil.copy(fs, file, copy.getFileSystem(conf), copy, False, conf)
+            file = copy
+        groups.setdefault(header, []).append(file.toString())
+    return groups
+
+
+def csv_scan_directory(spark: SparkSession, folder: str, types: dict[str, str] | None = None, strict: bool = True) -> DataFrame:
+    """Read every ``*.csv`` file directly inside ``folder`` as one typed table, columns bound by each file's own header.
+
+    Other files (markers, ``.txt``, ``.csv.tmp``) and files in sub-folders are not read. With ``strict``, a header that
+    does not name exactly the declared columns is an error; else only missing ones are. A folder without CSV files is an error.
     """
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    listed = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).listStatus(path)
-    hidden = [n for n in (s.getPath().getName() for s in listed) if n[0] in "_." and n.endswith(".csv")]
-    if hidden:
-        raise ValueError(f"Spark does not read CSV files with such names: {hidden}")
-    return csv_scan_typed(spark, f"{folder.rstrip('/')}/*.csv", types)
+    groups = landed_csv_files(spark, folder)
+    if not groups:
+        raise ValueError(f"{folder} has no CSV file with a header")
+    return reduce(DataFrame.unionByName, (bind_by_name(csv_text_scan(spark, files), types or RAW_TYPES, strict) for files in groups.values()))
 
 
 def csv_sink(df: DataFrame, path: str) -> None:

@@ -24,6 +24,12 @@ def materialize_view(df: DataFrame, name: str) -> str:
     return name
 
 
+def publish_view(spark: SparkSession, name: str, select: str) -> str:
+    """Publish the SQL statement ``select`` as a catalog view, which later sessions find too."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select}")
+    return name
+
+
 def materialize_table(
     df: DataFrame, name: str, partition_by: list[str] | None = None, rebalance: bool = True
 ) -> str:

@@ -114,7 +114,7 @@ def test_warehouse_layout_and_partition_pruning(spark, data_root):
     assert spark.table(table).count() == rows
 
 
-def test_files_with_different_column_orders_are_not_misread(spark):
+def test_files_with_different_column_orders_are_read_by_their_own_headers(spark):
     folder = tempfile.mkdtemp(prefix="crashlens-orders-")
     ws = new_workspace(spark, "t_orders")
     raw = _odd_feed(spark)
@@ -123,5 +123,5 @@ def test_files_with_different_column_orders_are_not_misread(spark):
     for name in ("a", "b"):
         src = glob.glob(ws.path(name).replace("file:", "") + "/*.csv")[0]
         os.rename(src, f"{folder}/{name}.csv")
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        csv_scan_directory(spark, folder).collect()
+    twice = csv_scan_typed(spark, f"{folder}/a.csv")
+    assert sorted(csv_scan_directory(spark, folder).collect(), key=str) == sorted(twice.union(twice).collect(), key=str)

@@ -74,12 +74,35 @@ def test_line_break_in_a_street_survives_csv(spark):
     assert [r.on_street_name for r in csv_scan_typed(spark, ws.path("feed")).collect()] == ["MAIN\nSTREET"]
 
 
-def test_csv_file_that_spark_would_skip_is_an_error(spark, tmp_path):
-    (tmp_path / "_late.csv").write_text("collision_id\n1\n")
-    with pytest.raises(ValueError, match="_late.csv"):
+def test_csv_files_with_hidden_names_are_read(spark, tmp_path):
+    for name, number in [("_late.csv", 1), (".early.csv", 2), ("plain.csv", 3), ("_other.txt", 4), ("empty.csv", None)]:
+        (tmp_path / name).write_text(f"street,collision_id\n\"MAIN\nSTREET\",{number}\n" if number else "")
+    read = csv_scan_directory(spark, str(tmp_path), {"collision_id": "bigint", "street": "string"})
+    assert sorted(map(tuple, read.collect())) == [(i, "MAIN\nSTREET") for i in (1, 2, 3)]
+    assert (tmp_path / "_late.csv").exists() and (tmp_path / ".early.csv").exists()
+
+
+def test_folder_without_csv_files_is_an_error(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("collision_id\n1\n")
+    with pytest.raises(ValueError, match="no CSV file"):
         csv_scan_directory(spark, str(tmp_path))
 
 
+def test_rebuild_is_found_by_a_new_session(spark, tmp_path):
+    """A second run replaces the first one's relations, and the staging view equals the staging rows."""
+    ws = new_workspace(spark, "t_rebuild")
+    for run in range(2):
+        rows = raw_rows(spark, [crash(i, street=f"{run} AVENUE") for i in range(2 + run)])
+        csv_sink(rows.drop("latitude") if run else rows, ws.path(f"landing{run}"))
+        kinds = daily.rebuild_from_csv_job(spark, ws.path(f"landing{run}"), ws.folder, ws.database)
+    later = spark.newSession()
+    counts = {r.name: r.row_count for r in daily.relation_counts(later, ws.database, kinds).collect()}
+    assert counts["pre_processed"] == counts["staging_accidents"] == counts["accidents_fact"] == 3 and len(counts) == 11
+    staged = models.staging_accidents(spark.table(ws.table("pre_processed")))
+    view = later.table(ws.table("staging_accidents"))
+    assert view.schema.simpleString() == staged.schema.simpleString() and sorted(view.collect()) == sorted(staged.collect())
+
+
 def test_time_with_a_trailing_line_break_is_null(spark):
     times = spark.createDataFrame([("2:39\n",), ("2:39",)], "t string")
     assert [r[0] for r in times.select(format_time(F.col("t"))).collect()] == [None, "02:39:00"]
