@@ -24,7 +24,7 @@ SLACK = 0.04
 LEAST_CUT = 64
 #: Rows of a class are split into groups of about this many, each packed on its own.
 GROUP_PIECES = 20_000
-MEMO_STRINGS = 150_000
+MEMO_STRINGS = 500_000
 
 
 # A word of Latin letters and the sign after it. Such words the tokenizer only lower-cases.
