@@ -22,7 +22,8 @@ def _harm() -> list[Column]:
     ]
 
 
-def _risk_order(*tie_breakers: str) -> list[Column]:
+def risk_order(*tie_breakers: str) -> list[Column]:
+    """Most crashes first, then most deaths, then most injuries."""
     return [
         F.col("accidents").desc(),
         F.col("persons_killed").desc(),
@@ -79,7 +80,7 @@ def riskiest_neighborhoods(staged: DataFrame, k: int = 10) -> DataFrame:
     return (
         staged.groupBy("borough", "zip_code")
         .agg(*_harm())
-        .orderBy(*_risk_order("zip_code", "borough"))
+        .orderBy(*risk_order("zip_code", "borough"))
         .limit(k)
     )
 
@@ -90,7 +91,7 @@ def riskiest_neighborhoods_by_year(staged: DataFrame, k: int = 10) -> DataFrame:
         extract_year("crash_date").alias("crash_year"), "borough", "zip_code"
     ).agg(*_harm())
     rank = F.row_number().over(
-        Window.partitionBy("crash_year").orderBy(*_risk_order("zip_code", "borough"))
+        Window.partitionBy("crash_year").orderBy(*risk_order("zip_code", "borough"))
     )
     return (
         per_year.withColumn("rank", rank)
@@ -104,7 +105,7 @@ def riskiest_streets(staged: DataFrame, k: int = 10) -> DataFrame:
     return (
         staged.groupBy("borough", "street_name")
         .agg(*_harm())
-        .orderBy(*_risk_order("borough", "street_name"))
+        .orderBy(*risk_order("borough", "street_name"))
         .limit(k)
     )
 
