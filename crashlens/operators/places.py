@@ -27,14 +27,15 @@ def _number(c: str) -> Column:
     return F.when(text.rlike(_DECIMAL), F.trim(text)).try_cast("double")
 
 
-def crash_places(raw: DataFrame) -> DataFrame:
-    """Raw crashes with usable coordinates: id, title-cased borough, ZIP code (null where missing) and point of the unit sphere."""
+def crash_places(raw: DataFrame, *keep: Column) -> DataFrame:
+    """Raw crashes with usable coordinates: id, title-cased borough, ZIP code (null where missing), point of the unit sphere, and ``keep``."""
     area = [title_case(empty_to_null(F.col("borough").cast("string"))).alias("borough"), lenient_integer(F.col("zip_code").cast("string")).alias("zip_code")]
-    rows = raw.select("collision_id", *area, _number("latitude").alias("lat"), _number("longitude").alias("lon"))
+    rows = raw.select("collision_id", *area, *keep, _number("latitude").alias("lat"), _number("longitude").alias("lon"))
     rows = rows.where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180) & ((F.col("lat") != 0) | (F.col("lon") != 0)))
     lat, lon = F.radians("lat"), F.radians("lon")
     point = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
-    return rows.select("collision_id", "borough", "zip_code", *(p.alias(n) for p, n in zip(point, _POINT, strict=True)))
+    kept = [c for c in rows.columns if c not in ("lat", "lon")]
+    return rows.select(*kept, *(p.alias(n) for p, n in zip(point, _POINT, strict=True)))
 
 
 def _cells(level: int | Column) -> list[Column]:

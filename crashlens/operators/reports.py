@@ -180,3 +180,34 @@ def vehicle_pairs(raw: DataFrame) -> DataFrame:
     return crashes.groupBy("pair").agg(F.count("collision_id").alias("crashes"), F.count_if("fatal").alias("fatal_crashes")).select(
         "pair.*", "crashes", "fatal_crashes"
     )
+
+
+def _month_start_from(c: str) -> Column:
+    """The first month that starts at ``c`` or later."""
+    start = F.trunc(c, "month")
+    return F.when(F.col(c) > start, F.add_months(start, 1)).otherwise(start)
+
+
+def riskiest_as_of_months(history: DataFrame, first: str, last: str, k: int = 10) -> DataFrame:
+    """The k riskiest (borough, zip_code) areas as of the first day of each month from ``first`` to ``last``.
+
+    A version of a crash counts from the first such day after the crash on which it was current.  It is added to its area
+    in that month and taken off in the month when it ends, so no version is copied to all the dates between.
+    """
+    known = history.withColumn("known", F.date_add("crash_date", 1))
+    begins = F.greatest(_month_start_from("known"), _month_start_from("valid_from"), F.lit(first).cast("date"))
+    spans = known.select("borough", F.col("zip_code").cast("bigint").alias("zip_code"), "persons_injured", "persons_killed",
+                         begins.alias("begins"), _month_start_from("valid_to").alias("ends"))
+    spans = spans.where(F.col("ends").isNull() | (F.col("ends") > F.col("begins")))
+    steps = F.array(F.struct(F.col("begins").alias("month"), F.lit(1).alias("sign")), F.struct(F.col("ends").alias("month"), F.lit(-1).alias("sign")))
+    steps = spans.select("borough", "zip_code", "persons_injured", "persons_killed", F.inline(steps)).where(F.col("month") <= F.lit(last).cast("date"))
+    measures = {"accidents": F.col("sign"), **{m: F.col("sign") * F.col(m) for m in ("persons_injured", "persons_killed")}}
+    changes = steps.groupBy("borough", "zip_code", "month").agg(*[F.sum(v).alias(m) for m, v in measures.items()])
+
+    in_time = Window.partitionBy("borough", "zip_code").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(in_time), -1), F.lit(last).cast("date"))
+    totals = changes.select("borough", "zip_code", "month", until.alias("until"), *[F.sum(m).over(in_time).alias(m) for m in measures])
+    dates = F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("report_date")
+    rank = F.row_number().over(Window.partitionBy("report_date").orderBy(*risk_order("zip_code", "borough")))
+    ranked = totals.where("accidents > 0").select(dates, "borough", "zip_code", *measures).withColumn("rank", rank).where(F.col("rank") <= k)
+    return ranked.select("report_date", "rank", "borough", "zip_code", *measures)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.functions.dates import parse_date
+from crashlens.operators import near_repeats as repeats
 from crashlens.operators import places
 from crashlens.plans.workspace import new_workspace, raw_crashes
 from crashlens.sources.tables import materialize_table
@@ -30,6 +32,31 @@ def locate_unplaced_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return unplaced.drop("borough", "zip_code").join(areas, ["scope", "x", "y", "z"]).select("collision_id", "area.borough", "area.zip_code", "distance_m")
 
 
+def near_repeat_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each crash, how many others happened within 200 m and seven days of it, before or after."""
+    ws = new_workspace(spark, "near_repeats")
+    day = parse_date(F.col("crash_date").cast("string")).alias("crash_date")
+    crashes = materialize_table(places.crash_places(raw_crashes(spark, data_dir), day).where("crash_date IS NOT NULL"), ws.table("places"))
+    spots = materialize_table(repeats.crash_spots(spark.table(crashes)), ws.table("spots"))
+    return repeats.near_repeats(spark.table(spots))
+
+
+# DuckDB SQL that compares all crashes of neighbouring days.
+NEAR_REPEAT_CRASHES_SQL = r"""WITH parsed AS (
+  SELECT DISTINCT collision_id, TRY_CAST(latitude AS DOUBLE) AS lat, TRY_CAST(longitude AS DOUBLE) AS lon,
+    CASE WHEN regexp_full_match(crash_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(crash_date, '%m/%d/%Y')::DATE
+         WHEN regexp_full_match(crash_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(crash_date, '%Y-%m-%d')::DATE END AS day
+  FROM crash_records
+), usable AS (
+  SELECT * FROM parsed WHERE day IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND (lat <> 0 OR lon <> 0)
+), pairs AS (
+  SELECT DISTINCT a.collision_id, b.collision_id AS other
+  FROM (SELECT *, unnest(range(-7, 8)) AS gap FROM usable) a JOIN usable b ON b.day = a.day + CAST(gap AS INTEGER) AND a.collision_id <> b.collision_id
+  WHERE 2 * 6371000 * asin(sqrt(sin(radians(a.lat - b.lat) / 2) ** 2 + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(a.lon - b.lon) / 2) ** 2)) <= 200
+)
+SELECT collision_id, count(other) AS near_repeats FROM (SELECT DISTINCT collision_id FROM usable) LEFT JOIN pairs USING (collision_id) GROUP BY 1"""
+
+
 # DuckDB SQL that compares every crash without an area with every crash that has one.
 LOCATE_UNPLACED_CRASHES_SQL = r"""WITH parsed AS (
   SELECT collision_id,

@@ -42,3 +42,20 @@ def test_points_all_over_the_sphere(spark, tmp_path):
 def test_without_any_placed_crash(spark, tmp_path):
     raw_rows(spark, [crash(1, borough=None, latitude="1", longitude="1")]).write.parquet(f"{tmp_path}/crash_records.parquet")
     assert places.locate_unplaced_crashes(spark, str(tmp_path)).count() == 0
+
+
+def test_near_repeats_in_a_dense_spot(spark, tmp_path):
+    """Many crashes at one point, ids with several places and days, repeated rows, cell borders, unreadable dates and places."""
+    rng, rows = random.Random(5), []
+    for i in range(1_200):
+        lat, lon = rng.choice([(40.7, -74.0), (40.7, -74.0), (0.0005, 180.0), (-0.0005, -180.0), (89.9999, 10.0)])
+        spread = rng.choice([0, 0, 1e-3, 4e-3])
+        place = {"latitude": f"{lat + rng.uniform(-spread, spread) * (lat < 89):.7f}", "longitude": f"{lon + rng.uniform(0, spread) * (abs(lon) < 180):.7f}"}
+        rows.append(crash(i if i % 5 else i % 50, date=f"{rng.randint(1, 2):02d}/{rng.randint(1, 28):02d}/2020", **place))
+    rows += [crash(5_000, date="02/30/2020", latitude="40.7", longitude="-74.0"), crash(5_001, latitude="0", longitude="0"), crash(5_002, latitude="-50", longitude="1")]
+    raw_rows(spark, rows + rows[:60]).write.parquet(f"{tmp_path}/crash_records.parquet")
+    found = {r.collision_id: r.near_repeats for r in places.near_repeat_crashes(spark, str(tmp_path)).collect()}
+    with duckdb.connect() as db:
+        db.sql(f"CREATE VIEW crash_records AS FROM '{tmp_path}/crash_records.parquet/*.parquet'")
+        assert found == dict(db.sql(places.NEAR_REPEAT_CRASHES_SQL).fetchall())
+    assert found[5_002] == 0 and max(found.values()) > 100 and sum(found.values()) % 2 == 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from crashlens.plans import daily, dashboard, ingest, refresh, star, warehouse
+from crashlens.plans import daily, dashboard, ingest, past_reports, places, refresh, star, warehouse
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -66,6 +66,8 @@ CASES = {
     "refresh_change_summary": (refresh.refresh_change_summary, refresh.REFRESH_CHANGE_SUMMARY_SQL),
     "crash_version_history": (refresh.crash_version_history, refresh.CRASH_VERSION_HISTORY_SQL),
     "late_reported_crashes": (refresh.late_reported_crashes, refresh.LATE_REPORTED_CRASHES_SQL),
+    "near_repeat_crashes": (places.near_repeat_crashes, places.NEAR_REPEAT_CRASHES_SQL),
+    "reports_as_of_dates": (past_reports.reports_as_of_dates, past_reports.REPORTS_AS_OF_DATES_SQL),
     "refresh_audit": (refresh.refresh_audit, refresh.REFRESH_AUDIT_SQL),
     "daily_refresh": (daily.daily_refresh, daily.DAILY_REFRESH_SQL),
 }
@@ -78,6 +80,7 @@ ODD = [
     "riskiest_streets", "upsert_crash_refresh", "months_touched_by_refresh", "incremental_fact_refresh",
     "refresh_change_summary", "late_reported_crashes", "zip_codes_in_several_boroughs", "daily_refresh",
     "injury_total_mismatches", "street_spelling_variants", "refresh_audit",
+    "near_repeat_crashes", "reports_as_of_dates",
 ]
 
 
