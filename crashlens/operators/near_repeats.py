@@ -25,18 +25,28 @@ def crash_spots(crashes: DataFrame) -> DataFrame:
     return rows.join(repeated, "collision_id", "left").withColumn("several", F.coalesce("several", F.lit(False)))
 
 
-def near_spots(a: DataFrame, b: DataFrame, metres: float, days: int) -> DataFrame:
-    """Rows of ``a`` joined with the rows of ``b`` at most ``metres`` and ``days`` away; spots of ``b`` become ``near_x`` and so on."""
-    chord = 2 * math.sin(metres / EARTH_RADIUS_M / 2)
+def chord_length(metres: float) -> float:
+    """Straight-line distance, on the unit sphere, of two points ``metres`` apart on the ground."""
+    return 2 * math.sin(metres / EARTH_RADIUS_M / 2)
+
+
+def near_spots(a: DataFrame, b: DataFrame, metres: float, days: int | None = None) -> DataFrame:
+    """Rows of ``a`` joined with the rows of ``b`` at most ``metres`` and ``days`` away; spots of ``b`` become ``near_x`` and so on.
+
+    Without ``days`` only the distance counts and spots have no ``crash_date``.
+    """
+    chord = chord_length(metres)
     reach, edge = chord * (1 + 1e-6), 2 * chord
     held, touched = a, b.withColumnsRenamed({c: f"near_{c}" for c in SPOT})
     for p, c in zip(SPOT[:3], _CELL, strict=False):
         held = held.withColumn(c, F.floor((F.col(p) + 1) / edge))
         touched = touched.withColumn(c, F.explode(F.sequence(*[F.floor((F.col(f"near_{p}") + side * reach + 1) / edge) for side in (-1, 1)])))
+    apart = sum(((F.col(p) - F.col(f"near_{p}")) * (F.col(p) - F.col(f"near_{p}")) for p in SPOT[:3]), F.lit(0.0))
+    if days is None:
+        return held.join(touched, _CELL[:3]).where(apart <= chord * chord).drop(*_CELL)
     held = held.withColumn("ct", F.floor(F.unix_date("crash_date") / (2 * days)))
     ends = [F.floor((F.unix_date("near_crash_date") + side * days) / (2 * days)) for side in (-1, 1)]
     touched = touched.withColumn("ct", F.explode(F.sequence(*ends)))
-    apart = sum(((F.col(p) - F.col(f"near_{p}")) * (F.col(p) - F.col(f"near_{p}")) for p in SPOT[:3]), F.lit(0.0))
     near = (apart <= chord * chord) & (F.abs(F.datediff("crash_date", "near_crash_date")) <= days)
     return held.join(touched, _CELL).where(near).drop(*_CELL)
 

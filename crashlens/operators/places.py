@@ -22,7 +22,8 @@ _CELL, _POINT = ["cx", "cy", "cz"], ["x", "y", "z"]
 _DECIMAL = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\s*$"
 
 
-def _number(c: str) -> Column:
+def degrees(c: str) -> Column:
+    """Decimal text as a number; null for any other text."""
     text = F.col(c).cast("string")
     return F.when(text.rlike(_DECIMAL), F.trim(text)).try_cast("double")
 
@@ -30,7 +31,7 @@ def _number(c: str) -> Column:
 def crash_places(raw: DataFrame, *keep: Column) -> DataFrame:
     """Raw crashes with usable coordinates: id, title-cased borough, ZIP code (null where missing), point of the unit sphere, and ``keep``."""
     area = [title_case(empty_to_null(F.col("borough").cast("string"))).alias("borough"), lenient_integer(F.col("zip_code").cast("string")).alias("zip_code")]
-    rows = raw.select("collision_id", *area, *keep, _number("latitude").alias("lat"), _number("longitude").alias("lon"))
+    rows = raw.select("collision_id", *area, *keep, degrees("latitude").alias("lat"), degrees("longitude").alias("lon"))
     rows = rows.where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180) & ((F.col("lat") != 0) | (F.col("lon") != 0)))
     lat, lon = F.radians("lat"), F.radians("lon")
     point = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]

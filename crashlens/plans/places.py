@@ -1,4 +1,4 @@
-"""Jobs over the coordinates of crashes."""
+"""Jobs over the coordinates and street names of crashes."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.dates import parse_date
+from crashlens.operators import hotspots, places, street_names
 from crashlens.operators import near_repeats as repeats
-from crashlens.operators import places
-from crashlens.plans.workspace import new_workspace, raw_crashes
+from crashlens.plans.workspace import new_workspace, raw_crashes, staged_crashes
 from crashlens.sources.tables import materialize_table
 
 
@@ -41,6 +41,44 @@ def near_repeat_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.near_repeats(spark.table(spots))
 
 
+def crash_hotspots(spark: SparkSession, data_dir: str, metres: float = 150, at_least: int = 5, per_10_000: int = 3) -> DataFrame:
+    """Places where crashes cluster: chains of points that each have many crashes within ``metres``."""
+    ws = new_workspace(spark, "hotspots")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        return spark.table(materialize_table(df, ws.table(name)))
+
+    fatal = F.coalesce(F.col("number_of_persons_killed") > 0, F.lit(False)).alias("fatal")
+    kept = [fatal, places.degrees("latitude").alias("latitude"), places.degrees("longitude").alias("longitude")]
+    crashes = written(places.crash_places(raw_crashes(spark, data_dir), *kept), "places")
+    dense = written(hotspots.dense_points(crashes, metres, at_least, per_10_000), "dense_points")
+    groups = hotspots.smallest_linked(hotspots.linked_cells(dense, metres), lambda df, step: written(df, f"links_{step}"))
+    return hotspots.hotspots(crashes, dense, groups)
+
+
+# DuckDB SQL that compares all rows and follows their links one by one.
+CRASH_HOTSPOTS_SQL = r"""WITH RECURSIVE parsed AS (
+  SELECT collision_id, number_of_persons_killed > 0 AS fatal, TRY_CAST(latitude AS DOUBLE) AS lat, TRY_CAST(longitude AS DOUBLE) AS lon FROM crash_records
+), usable AS MATERIALIZED (
+  SELECT * FROM parsed WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND (lat <> 0 OR lon <> 0)
+), points AS MATERIALIZED (
+  SELECT row_number() OVER () AS p, lat, lon, list(DISTINCT collision_id) AS ids FROM usable GROUP BY lat, lon
+), near AS MATERIALIZED (
+  SELECT a.p, b.p AS q, b.ids FROM points a JOIN points b ON b.lat BETWEEN a.lat - 0.002 AND a.lat + 0.002
+  WHERE 2 * 6371000 * asin(sqrt(sin(radians(a.lat - b.lat) / 2) ** 2 + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(a.lon - b.lon) / 2) ** 2)) <= 150
+), dense AS MATERIALIZED (
+  SELECT p FROM (SELECT p, unnest(ids) AS id FROM near) GROUP BY p
+  HAVING count(DISTINCT id) >= 5 AND count(DISTINCT id) * 10000 >= 3 * (SELECT count(DISTINCT collision_id) FROM usable)
+), links AS MATERIALIZED (
+  SELECT p, q FROM near WHERE p IN (FROM dense) AND q IN (FROM dense)
+), reached AS (
+  SELECT p, p AS q FROM dense UNION SELECT r.p, l.q FROM reached r JOIN links l ON l.p = r.q
+), grouped AS (SELECT p, min(q) AS hotspot FROM reached GROUP BY p)
+SELECT min(collision_id) AS first_collision_id, count(DISTINCT collision_id) AS crashes, count(DISTINCT collision_id) FILTER (WHERE fatal) AS fatal_crashes,
+  min(lat) AS south, max(lat) AS north, min(lon) AS west, max(lon) AS east
+FROM grouped JOIN points USING (p) JOIN usable USING (lat, lon) GROUP BY hotspot"""
+
+
 # DuckDB SQL that compares all crashes of neighbouring days.
 NEAR_REPEAT_CRASHES_SQL = r"""WITH parsed AS (
   SELECT DISTINCT collision_id, TRY_CAST(latitude AS DOUBLE) AS lat, TRY_CAST(longitude AS DOUBLE) AS lon,
@@ -78,3 +116,9 @@ LOCATE_UNPLACED_CRASHES_SQL = r"""WITH parsed AS (
 )
 SELECT any_value(collision_id) AS collision_id, arg_min(borough, (zip_code, borough)) AS borough, min(zip_code) AS zip_code, min(nearest_m) AS distance_m
 FROM near WHERE distance_m <= nearest_m + 0.001 GROUP BY n"""
+
+
+def similar_street_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of street names in one borough and ZIP code that differ by one or two letters, with the crashes of each."""
+    names = materialize_table(street_names.area_names(staged_crashes(spark, data_dir)), new_workspace(spark, "street_names").table("names"))
+    return street_names.similar_names(spark.table(names))

@@ -59,3 +59,18 @@ def test_near_repeats_in_a_dense_spot(spark, tmp_path):
         db.sql(f"CREATE VIEW crash_records AS FROM '{tmp_path}/crash_records.parquet/*.parquet'")
         assert found == dict(db.sql(places.NEAR_REPEAT_CRASHES_SQL).fetchall())
     assert found[5_002] == 0 and max(found.values()) > 100 and sum(found.values()) % 2 == 0
+
+
+def test_hotspots_along_a_chain(spark, tmp_path):
+    """A long street of crashes is one hotspot; a far group, one repeated id, a group over the date line and lone crashes."""
+    rows = [crash(i, killed=int(i % 50 == 0), latitude=f"{40 + (i % 70) * 0.0009:.6f}", longitude="-74") for i in range(100, 450)]
+    rows += [crash(500 + i, latitude="41.5", longitude=f"{-74 + i * 1e-5:.6f}") for i in range(5)]
+    rows += [crash(600, latitude="42", longitude="-74", injured=i) for i in range(9)]  # one id, so not dense
+    rows += [crash(700 + i, latitude="10", longitude="179.9999" if i % 2 else "-179.9999") for i in range(6)]
+    rows += [crash(800 + i, latitude=f"{-i}", longitude="20") for i in range(1, 5)]
+    raw_rows(spark, rows + rows[:40]).write.parquet(f"{tmp_path}/crash_records.parquet")
+    found = sorted(map(tuple, places.crash_hotspots(spark, str(tmp_path)).collect()))
+    with duckdb.connect() as db:
+        db.sql(f"CREATE VIEW crash_records AS FROM '{tmp_path}/crash_records.parquet/*.parquet'")
+        assert found == sorted(db.sql(places.CRASH_HOTSPOTS_SQL).fetchall())
+    assert [r[:3] for r in found] == [(100, 350, 7), (500, 5, 0), (700, 6, 0)]

@@ -67,6 +67,7 @@ CASES = {
     "crash_version_history": (refresh.crash_version_history, refresh.CRASH_VERSION_HISTORY_SQL),
     "late_reported_crashes": (refresh.late_reported_crashes, refresh.LATE_REPORTED_CRASHES_SQL),
     "near_repeat_crashes": (places.near_repeat_crashes, places.NEAR_REPEAT_CRASHES_SQL),
+    "crash_hotspots": (places.crash_hotspots, places.CRASH_HOTSPOTS_SQL),
     "reports_as_of_dates": (past_reports.reports_as_of_dates, past_reports.REPORTS_AS_OF_DATES_SQL),
     "refresh_audit": (refresh.refresh_audit, refresh.REFRESH_AUDIT_SQL),
     "daily_refresh": (daily.daily_refresh, daily.DAILY_REFRESH_SQL),
@@ -80,7 +81,7 @@ ODD = [
     "riskiest_streets", "upsert_crash_refresh", "months_touched_by_refresh", "incremental_fact_refresh",
     "refresh_change_summary", "late_reported_crashes", "zip_codes_in_several_boroughs", "daily_refresh",
     "injury_total_mismatches", "street_spelling_variants", "refresh_audit",
-    "near_repeat_crashes", "reports_as_of_dates",
+    "near_repeat_crashes", "crash_hotspots", "reports_as_of_dates",
 ]
 
 
