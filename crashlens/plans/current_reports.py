@@ -2,7 +2,8 @@
 
 Beside a table that takes deliveries (:mod:`crashlens.plans.deliveries`) lie ``<name>__tallies``, with one partition of
 added and retracted counts for each delivery, and the log ``<name>__report_changes``.  A delivery reads the rows of its own
-crash ids only.  All steps can be repeated; the last one marks the delivery as reported.
+crash ids only.  All steps can be repeated; the last one marks the delivery as reported.  After a delivery is withdrawn,
+start the reports anew.
 """
 
 from __future__ import annotations
