@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from crashlens.operators import tallies
 from crashlens.operators.deliveries import DELIVERY_COLUMN, merged_select
 from crashlens.operators.models import staging_accidents
-from crashlens.plans.deliveries import arrivals, create_delivered_table, merge_delivery, readers_condition, stored_table
+from crashlens.plans.deliveries import arrivals, create_delivered_table, delivery_days, merge_delivery, readers_condition, stored_table
 from crashlens.plans.workspace import CLEANED_CRASHES_SQL, cleaned_crashes, cleaned_rows_sql, new_workspace
 from crashlens.sources.tables import materialize_table
 
@@ -28,6 +28,10 @@ def report_table(name: str, report: str) -> str:
     return f"{name}__{report}"
 
 
+def _mark_reported(spark: SparkSession, log: str, day: str) -> None:
+    spark.sql(f"ALTER TABLE {log} SET TBLPROPERTIES ('reported.{day}' = 'true')")
+
+
 def _write_reports(name: str, rows: DataFrame) -> None:
     tables = tallies.report_tables(rows)
     with ThreadPoolExecutor(len(tables)) as pool:  # four small jobs at a time
@@ -35,12 +39,19 @@ def _write_reports(name: str, rows: DataFrame) -> None:
 
 
 def start_reports(spark: SparkSession, name: str) -> None:
-    """Count the crash table ``name`` once, in full, and write its four reports."""
+    """Count the crash table ``name`` once, in full, and write its four reports.
+
+    Deliveries that it has taken count as reported. An earlier log stays.
+    """
     counted = tallies.tally(staging_accidents(spark.table(name)).withColumn("weight", F.lit(1)))
     start = counted.withColumn(DELIVERY_COLUMN, F.lit(None).cast("date"))
     materialize_table(start, f"{name}__tallies", [DELIVERY_COLUMN], rebalance=False)
     kinds = "report string, item string, measure string, value_before bigint, value_after bigint, delivered_on date"
-    materialize_table(spark.createDataFrame([], kinds), f"{name}__report_changes", [DELIVERY_COLUMN], rebalance=False)
+    log = f"{name}__report_changes"
+    if not spark.catalog.tableExists(log):
+        materialize_table(spark.createDataFrame([], kinds), log, [DELIVERY_COLUMN], rebalance=False)
+    for day in delivery_days(spark, name):
+        _mark_reported(spark, log, day)
     _write_reports(name, tallies.report_rows(spark.table(f"{name}__tallies")))
 
 
@@ -49,8 +60,8 @@ def report_delivery(spark: SparkSession, name: str, day: str, rows: DataFrame) -
 
     Finish one delivery before the next. One that was reported before changes nothing.
     """
-    log, mark = f"{name}__report_changes", f"reported.{day}"
-    if spark.sql(f"SHOW TBLPROPERTIES {log}").where(F.col("key") == mark).count():
+    log = f"{name}__report_changes"
+    if spark.sql(f"SHOW TBLPROPERTIES {log}").where(F.col("key") == f"reported.{day}").count():
         return
     merge_delivery(spark, name, day, rows)
     stored, deliveries, others = stored_table(spark, name), f"{name}__deliveries", readers_condition(spark, name)
@@ -66,7 +77,7 @@ def report_delivery(spark: SparkSession, name: str, day: str, rows: DataFrame) -
     earlier = tallies.report_rows(kept.where(~F.col(DELIVERY_COLUMN).eqNullSafe(F.lit(day).cast("date"))))
     _add_partition(tallies.changed_figures(earlier, now), log, day)
     _write_reports(name, now)
-    spark.sql(f"ALTER TABLE {log} SET TBLPROPERTIES ('{mark}' = 'true')")
+    _mark_reported(spark, log, day)
 
 
 def _add_partition(df: DataFrame, table: str, day: str) -> None:

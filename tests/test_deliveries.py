@@ -83,6 +83,14 @@ def test_withdrawn_delivery_gives_back_what_it_replaced(spark, table):
     assert _found(spark, table) == Counter({(1, 0): 2, (2, 0): 1, (3, 0): 1})
 
 
+def _assert_rebuilt(spark, table):
+    staged = models.staging_accidents(spark.table(table).select(*CLEANED_COLUMNS))
+    for report in ("accidents_by_borough", "accidents_by_hour", "contributing_factor_share", "riskiest_neighborhoods"):
+        kept = spark.table(current_reports.report_table(table, report))
+        rebuilt = getattr(reports, report)(staged)
+        assert kept.columns == rebuilt.columns and spark_rows(kept) == spark_rows(rebuilt)
+
+
 def test_reports_stay_equal_to_a_rebuild(spark, table, monkeypatch):
     """Also when a run stops before the reports are written, and after a replay."""
     current_reports.start_reports(spark, table)
@@ -95,10 +103,13 @@ def test_reports_stay_equal_to_a_rebuild(spark, table, monkeypatch):
     for day, rows in (("2021-04-01", first), ("2022-04-01", second), ("2021-04-01", first)):
         current_reports.report_delivery(spark, table, day, rows)
 
-    staged = models.staging_accidents(spark.table(table).select(*CLEANED_COLUMNS))
-    for report in ("accidents_by_borough", "accidents_by_hour", "contributing_factor_share", "riskiest_neighborhoods"):
-        kept = spark.table(current_reports.report_table(table, report))
-        rebuilt = getattr(reports, report)(staged)
-        assert kept.columns == rebuilt.columns and spark_rows(kept) == spark_rows(rebuilt)
+    _assert_rebuilt(spark, table)
     logged = [tuple(r)[1:] for r in spark.table(f"{table}__report_changes").select(*current_reports.CHANGE_COLUMNS).where("delivered_on = '2022-04-01'").collect()]
     assert sorted(logged) == [("accidents_by_hour", "0", "accidents", 1, None), ("accidents_by_hour", "1", "accidents", None, 1)]
+
+    deliveries.withdraw_delivery(spark, table, "2022-04-01")
+    current_reports.start_reports(spark, table)
+    for day, rows in (("2021-04-01", first), ("2022-04-01", second)):
+        current_reports.report_delivery(spark, table, day, rows)
+    _assert_rebuilt(spark, table)
+    assert spark.table(f"{table}__report_changes").where("delivered_on = '2022-04-01'").count() == 2
