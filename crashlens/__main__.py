@@ -23,6 +23,7 @@ REPORTS = [
     "riskiest_streets",
     "vulnerable_road_users_by_borough",
     "monthly_crash_trend",
+    "neighborhood_alerts",
     "borough_hour_heatmap",
     "weekday_hour_heatmap",
     "factor_share_by_borough",

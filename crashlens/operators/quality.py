@@ -165,6 +165,18 @@ def injury_total_mismatches(staged: DataFrame) -> DataFrame:
     )
 
 
+def value_shapes(df: DataFrame) -> DataFrame:
+    """Formats of every text column: runs of letters as A, digits as 9, all else as it is, with row counts and the smallest value.
+
+    Equal values are counted first, so each distinct value is rewritten and sorted once, however many rows hold it.
+    Nulls have a row of their own, with null as shape and example.
+    """
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    values = df.unpivot([], texts, "column_name", "example").groupBy("column_name", "example").agg(F.count(F.lit(1)).alias("row_count"))
+    shape = F.regexp_replace(F.translate("example", "012345678", "9" * 9), r"\p{L}+", "A").alias("shape")
+    return values.groupBy("column_name", shape).agg(F.sum("row_count").alias("row_count"), F.min("example").alias("example"))
+
+
 # Whitespace that street spellings vary in: space, tab, line breaks and the no-break space.
 STREET_SPACE = "[ \t\r\n\u00a0]"
 

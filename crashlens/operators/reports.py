@@ -128,6 +128,26 @@ def monthly_crash_trend(staged: DataFrame) -> DataFrame:
     return staged.groupBy(truncate_month("crash_date").alias("crash_month"), "borough").agg(*_harm())
 
 
+def neighborhood_alerts(staged: DataFrame, least: int = 3, deviations: int = 3) -> DataFrame:
+    """Months in which a (borough, zip_code) area had at least ``least`` crashes and far more than in the 12 months before.
+
+    Far more means above their mean by over ``deviations`` standard deviations.  Months without crashes count as 0, and are
+    never written out: they add nothing to either sum.  Both sides are compared as whole numbers, so rounding cannot decide.
+    """
+    month_number = (F.year("crash_month") * 12 + F.month("crash_month")).alias("month_number")
+    by_month = staged.groupBy("borough", "zip_code", truncate_month("crash_date").alias("crash_month")).agg(F.count(F.lit(1)).alias("accidents"))
+    months = by_month.select("*", month_number)
+    year_before = Window.partitionBy("borough", "zip_code").orderBy("month_number").rangeBetween(-12, -1)
+    n = F.col("accidents").cast("decimal(18,0)")
+    sums = {"total": F.coalesce(F.sum(n).over(year_before), F.lit(0)), "squares": F.coalesce(F.sum(n * n).over(year_before), F.lit(0))}
+    above = (12 * n - F.col("total")).cast("decimal(19,0)")
+    spread = (12 * F.col("squares") - F.col("total") * F.col("total")) * deviations**2
+    flagged = (F.col("accidents") >= least) & (above > 0) & (above * above > spread)
+    first = months.select(F.min("month_number")).scalar()
+    usual = (F.col("total").cast("double") / 12).alias("usual_accidents")
+    return months.withColumns(sums).where(flagged & (F.col("month_number") >= first + 12)).select("borough", "zip_code", "crash_month", "accidents", usual)
+
+
 def fatal_crashes_by_factor(joined: DataFrame) -> DataFrame:
     """Per factor: fact rows with a death, and the deaths summed, from the fact joined to its factors."""
     return joined.groupBy("contributing_factor").agg(

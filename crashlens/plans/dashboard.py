@@ -54,6 +54,11 @@ def monthly_crash_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_crash_trend(staged_crashes(spark, data_dir))
 
 
+def neighborhood_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a neighborhood had far more crashes than in the year before."""
+    return reports.neighborhood_alerts(staged_crashes(spark, data_dir))
+
+
 def borough_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes per borough and hour of day."""
     return reports.borough_hour_heatmap(staged_crashes(spark, data_dir))
@@ -155,3 +160,19 @@ pairs AS (
   FROM vehicles, range(1, 5) AS a(i), range(2, 6) AS b(j) WHERE i < j AND j <= len(types))
 SELECT vehicle_a, vehicle_b, count(DISTINCT collision_id) AS crashes, count(DISTINCT collision_id) FILTER (WHERE fatal) AS fatal_crashes
 FROM pairs GROUP BY ALL"""
+
+# Every month of every neighborhood is written out here, with the 12 months before it.
+NEIGHBORHOOD_ALERTS_SQL = f"""{STAGED_CRASHES_SQL}, months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(crash_date)), date_trunc('month', max(crash_date)), INTERVAL 1 MONTH)) AS DATE) AS crash_month
+  FROM staged
+), counts AS (
+  SELECT a.borough, a.zip_code, m.crash_month, count(s.collision_id) AS accidents
+  FROM (SELECT DISTINCT borough, zip_code FROM staged) a CROSS JOIN months m
+  LEFT JOIN staged s ON s.borough = a.borough AND s.zip_code = a.zip_code AND date_trunc('month', s.crash_date) = m.crash_month
+  GROUP BY ALL
+), years AS (
+  SELECT *, list(accidents) OVER (PARTITION BY borough, zip_code ORDER BY crash_month ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING) AS before FROM counts
+)
+SELECT borough, zip_code, crash_month, accidents, list_sum(before) / 12.0 AS usual_accidents FROM years
+WHERE len(before) = 12 AND accidents >= 3 AND 12 * accidents > list_sum(before)
+  AND (12 * accidents - list_sum(before)) ** 2 > 9 * (12 * list_sum(list_transform(before, lambda n: n * n)) - list_sum(before) ** 2)"""

@@ -120,6 +120,11 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def value_shapes_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text formats that each raw column holds, so that a new one shows before cleaning drops its rows."""
+    return quality.value_shapes(raw_crashes(spark, data_dir))
+
+
 def null_loss_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows each cleaned column loses to nulls, and rows with any null."""
     return cleaning.null_loss_by_column(raw_crashes(spark, data_dir))
@@ -220,3 +225,9 @@ TITLE_CASE_FUNCTION_SQL = f"""{CLEANED_CRASHES_SQL}
 SELECT borough, array_to_string(list_transform(string_split(lower(borough), ' '),
   lambda w: upper(w[1]) || w[2:]), ' ') AS borough_title FROM (SELECT DISTINCT borough FROM cleaned)"""
 STRICT_TIME_CAST_SQL = f"{CLEANED_CRASHES_SQL} SELECT collision_id, crash_time FROM cleaned"
+
+VALUE_SHAPES_SQL = r"""SELECT column_name, regexp_replace(regexp_replace(value, '[0-9]', '9', 'g'), '\p{L}+', 'A', 'g') AS shape,
+  count(*) AS row_count, min(value) AS example
+FROM (SELECT COLUMNS(lambda c: c <> 'collision_id' AND NOT starts_with(c, 'number_of')) FROM crash_records)
+UNPIVOT INCLUDE NULLS (value FOR column_name IN (*))
+GROUP BY ALL"""

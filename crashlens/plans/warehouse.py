@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators.cleaning import clean_crashes
 from crashlens.plans.workspace import CLEANED_CRASHES_SQL, Workspace, new_workspace, raw_crashes
+from crashlens.sources.layout import files_by_value, store_layout
 from crashlens.sources.parquet import parquet_sink
 from crashlens.sources.tables import load_table_truncate, month_range_filter, partition_by_month
 
 LANDING_TABLE = "crashes_landing"
 WAREHOUSE_TABLE = "crashes"
+#: Columns that readers of the crash table filter by, alone or together.
+FILTER_COLUMNS = ["borough", "zip_code", "crash_date"]
 
 
 def load_warehouse_from_files(spark: SparkSession, cleaned_files: str, landing: str, table: str) -> str:
@@ -50,6 +53,14 @@ def crashes_in_date_range(
     return crashes_between(spark, table, start, end)
 
 
+def multi_column_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crash table stored for filters on borough, ZIP code or date alone, and how many of its files each value needs."""
+    ws = new_workspace(spark, "layout")
+    parquet_sink(clean_crashes(raw_crashes(spark, data_dir)), ws.path("cleaned"))
+    table = store_layout(spark.read.parquet(ws.path("cleaned")), ws.table(WAREHOUSE_TABLE), FILTER_COLUMNS)
+    return files_by_value(spark, table, FILTER_COLUMNS)
+
+
 # DuckDB SQL stating the warehouse table and a date-range read of it, used to test the jobs above.
 LOAD_WAREHOUSE_SQL = (
     f"{CLEANED_CRASHES_SQL} SELECT *, CAST(date_trunc('month', crash_timestamp) AS DATE) AS crash_month FROM cleaned"

@@ -16,6 +16,7 @@ CASES = {
     "accidents_by_hour": (dashboard.accidents_by_hour, dashboard.ACCIDENTS_BY_HOUR_SQL),
     "contributing_factor_share": (dashboard.contributing_factor_share, dashboard.CONTRIBUTING_FACTOR_SHARE_SQL),
     "factor_share_by_borough": (dashboard.factor_share_by_borough, dashboard.FACTOR_SHARE_BY_BOROUGH_SQL),
+    "neighborhood_alerts": (dashboard.neighborhood_alerts, dashboard.NEIGHBORHOOD_ALERTS_SQL),
     "borough_hour_heatmap": (dashboard.borough_hour_heatmap, dashboard.BOROUGH_HOUR_HEATMAP_SQL),
     "weekday_hour_heatmap": (dashboard.weekday_hour_heatmap, dashboard.WEEKDAY_HOUR_HEATMAP_SQL),
     "monthly_crash_trend": (dashboard.monthly_crash_trend, dashboard.MONTHLY_CRASH_TREND_SQL),
@@ -50,6 +51,7 @@ CASES = {
     "csv_round_trip": (ingest.csv_round_trip, ingest.CSV_ROUND_TRIP_SQL),
     "compact_output": (ingest.compact_output, ingest.COMPACT_OUTPUT_SQL),
     "stage_row_counts": (ingest.stage_row_counts, ingest.STAGE_ROW_COUNTS_SQL),
+    "value_shapes_by_column": (ingest.value_shapes_by_column, ingest.VALUE_SHAPES_SQL),
     "null_loss_by_column": (ingest.null_loss_by_column, ingest.NULL_LOSS_BY_COLUMN_SQL),
     "rejected_crash_rows": (ingest.rejected_crash_rows, ingest.REJECTED_CRASH_ROWS_SQL),
     "duplicate_crash_rows": (ingest.duplicate_crash_rows, ingest.DUPLICATE_CRASH_ROWS_SQL),
@@ -82,6 +84,7 @@ ODD = [
     "refresh_change_summary", "late_reported_crashes", "zip_codes_in_several_boroughs", "daily_refresh",
     "injury_total_mismatches", "street_spelling_variants", "refresh_audit",
     "near_repeat_crashes", "crash_hotspots", "reports_as_of_dates",
+    "neighborhood_alerts", "value_shapes_by_column",
 ]
 
 
