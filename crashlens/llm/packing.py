@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -47,8 +48,9 @@ class _Ids(dict):
 
     def _word(self, word: str) -> bytes:
         if word not in self.words:
-            tokens = self.model.tokenize(word.encode().decode("latin-1").translate(_WRITTEN))
-            self.words[word] = np.array([t.id for t in tokens], "<u4").tobytes()
+            written = word if word.isascii() else word.encode().decode("latin-1").translate(_WRITTEN)
+            ids = [t.id for t in self.model.tokenize(written)]
+            self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
         return self.words[word]
 
     def _add(self, strings: list[str]) -> None:
@@ -66,22 +68,29 @@ class _Ids(dict):
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by the end id, and the n + 1 places where they start.
 
-        Texts are cut before each string, so a string brings the white space after it along.
-        Equal strings are looked up once.
+        Texts are cut at white space, and before a full stop or comma that ends a string after an ASCII letter, which the
+        tokenizer never joins to the word. Equal strings are looked up once.
         """
         flat, offsets = text_bytes(texts)
+        if not len(flat):
+            return np.full(len(texts), END_ID, "<u4"), np.arange(len(texts) + 1)
         space = (flat == 0x20) | (flat == 0x0A)
-        cut = ~space
-        cut[1:] &= space[:-1]
+        cut, last = np.ones(len(flat), bool), np.ones(len(flat), bool)
+        cut[1:] = space[:-1]
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
+        last[:-1] = cut[1:] | space[1:]
+        letter = ((flat | 0x20) >= 0x61) & ((flat | 0x20) <= 0x7A)
+        cut[1:] |= last[1:] & letter[:-1] & ~cut[1:] & ((flat[1:] == 0x2E) | (flat[1:] == 0x2C))
+        cut &= ~space
         starts = np.flatnonzero(cut)
-        buffers = [None, pa.py_buffer(np.r_[starts, len(flat)].astype(np.int64)), pa.py_buffer(flat)]
-        coded = pa.LargeStringArray.from_buffers(len(starts), *buffers[1:]).dictionary_encode()
-        strings = [s.replace("\n", " ").strip(" ") for s in coded.dictionary.to_pylist()]
+        dense = flat[~space]
+        places = np.r_[np.flatnonzero(cut[~space]), len(dense)].astype(np.int64)
+        coded = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(places), pa.py_buffer(dense)).dictionary_encode()
+        strings = coded.dictionary.to_pylist()
         if len(self) > MEMO_STRINGS:
             self.clear()
             self.words.clear()
-        self._add([s for s in dict.fromkeys(strings) if s not in self])
+        self._add([s for s in strings if s not in self])
         known = [self[s] for s in strings]
         ids, sizes = np.frombuffer(b"".join(known), "<u4"), np.array([len(k) // 4 for k in known], np.int64)
         own = coded.indices.to_numpy()
