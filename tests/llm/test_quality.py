@@ -50,7 +50,7 @@ def test_order_of_rules_does_not_change_the_verdict(spark):
     rules = quality.quality_rules()
     names = counted.select(quality.first_failure(rules).alias("a"), quality.first_failure(rules[::-1]).alias("b")).collect()
     assert all((r.a is None) == (r.b is None) for r in names)
-    assert {r.name for r in rules} == {r.a for r in names} | {r.b for r in names} - {None}
+    assert {r.name for r in rules} == ({r.a for r in names} | {r.b for r in names}) - {None}
 
 
 def test_rules_that_reject_more_for_their_time_come_first(spark):
