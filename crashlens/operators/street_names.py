@@ -1,7 +1,7 @@
 """Street names of one area that are probably misspellings of one another.
 
 Two names at most two changes apart share a third: cut one into three parts, and two changes leave one part whole, moved by
-at most two places.  Names are joined on such parts, so only likely pairs are compared letter by letter.
+no more places than changes lie before it.  Names are joined on such parts, so only likely pairs are compared letter by letter.
 """
 
 from __future__ import annotations
@@ -31,17 +31,26 @@ def _part(name: Column, whole: Column, nth: int, moved: Column | int = 0) -> Col
     return F.when((first >= 0) & (end + moved <= F.length(name)), F.substring(name, first + 1, end - start))
 
 
+def _moves(nth: int, fewer: int) -> range:
+    """How far part ``nth`` of a name with ``fewer`` letters may have moved: one whole part has at most ``nth`` changes before it and the rest behind it."""
+    behind = CHANGES - nth
+    return range(max(-nth, fewer - behind), min(nth, fewer + behind) + 1)
+
+
 def similar_names(names: DataFrame) -> DataFrame:
     """Pairs of :func:`area_names` with the same numbers that one or two inserted, deleted or replaced letters turn into each other."""
     name, length, parts = F.col("name"), F.length("name"), range(CHANGES + 1)
     keys = [*AREA, "numbers", "whole", "part"]
     own = F.array(*[F.struct(F.lit(n).alias("nth"), _part(name, length, n).alias("text")) for n in parts])
     shorter = names.select(*AREA, "numbers", name.alias("short"), F.col("accidents").alias("short_accidents"), length.alias("whole"), F.explode(own).alias("part"))
-    wholes = F.explode(F.sequence(F.greatest(length - CHANGES, F.lit(1)), length)).alias("whole")
-    moves = [F.struct(F.lit(n).alias("nth"), _part(name, F.col("whole"), n, m).alias("text")) for n in parts for m in range(-CHANGES, CHANGES + 1)]
-    longer = names.select("*", wholes).withColumn("part", F.explode(F.array_distinct(F.array(*moves)))).where("part.text IS NOT NULL")
+    found = [
+        F.struct((length - fewer).alias("whole"), F.struct(F.lit(n).alias("nth"), _part(name, length - fewer, n, moved).alias("text")).alias("part"))
+        for fewer in range(CHANGES + 1) for n in parts for moved in _moves(n, fewer)
+    ]
+    longer = names.select("*", F.explode(F.array(*found)).alias("found")).select(*names.columns, "found.*").where("whole > 0 AND part.text IS NOT NULL")
     distance = F.levenshtein("short", "name", CHANGES)
-    pairs = shorter.join(longer, keys).where((F.col("short") != name) & (distance >= 0))
+    # Parts outnumber names many times, which size estimates miss, so neither side may be sent whole to every task.
+    pairs = shorter.join(longer.hint("merge"), keys).where((F.col("short") != name) & (distance >= 0))
     in_order = F.col("short") < name
     sides = [F.struct(F.col("short").alias("street"), F.col("short_accidents").alias("accidents")), F.struct(name.alias("street"), F.col("accidents"))]
     pairs = pairs.select(*AREA, distance.alias("distance"), F.when(in_order, sides[0]).otherwise(sides[1]).alias("a"), F.when(in_order, sides[1]).otherwise(sides[0]).alias("b"))

@@ -49,3 +49,10 @@ def test_short_accented_and_padded_names(spark):
     rows = spark.createDataFrame([("Bronx", 10451 + i % 2, n) for i, n in enumerate(names)], "borough string, zip_code bigint, street_name string")
     found = {tuple(r) for r in street_names.similar_names(street_names.area_names(rows)).collect()}
     assert found == _all_pairs(rows.collect()) and len(found) > 100
+
+
+def test_parts_are_never_sent_whole_to_every_task(spark):
+    """Each name has many parts, so a table of names that looks small enough to copy everywhere is not."""
+    rows = spark.createDataFrame([("Bronx", 10451, "main road"), ("Bronx", 10451, "mani road")], "borough string, zip_code bigint, street_name string")
+    pairs = street_names.similar_names(street_names.area_names(rows))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString() and pairs.count() == 1
