@@ -52,7 +52,11 @@ def crash_hotspots(spark: SparkSession, data_dir: str, metres: float = 150, at_l
     kept = [fatal, places.degrees("latitude").alias("latitude"), places.degrees("longitude").alias("longitude")]
     crashes = written(places.crash_places(raw_crashes(spark, data_dir), *kept), "places")
     dense = written(hotspots.dense_points(crashes, metres, at_least, per_10_000), "dense_points")
-    groups = hotspots.smallest_linked(hotspots.linked_cells(dense, metres), lambda df, step: written(df, f"links_{step}"))
+    links = written(hotspots.linked_cells(dense, metres), "links")
+    groups = hotspots.smallest_linked(links, lambda df, step: written(df, f"links_{step}"))
+    missed = written(hotspots.missed_links(dense, groups, metres), "missed_links")
+    if not missed.isEmpty():
+        groups = hotspots.smallest_linked(groups.union(missed), lambda df, step: written(df, f"all_links_{step}"))
     return hotspots.hotspots(crashes, dense, groups)
 
 
