@@ -28,8 +28,9 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
-    "maxRecordsPerFile": "1000000",
 }
+#: Rows that a written CSV file holds at most.
+ROWS_PER_FILE = 1_000_000
 
 
 def _typed(column: str, kind: str) -> Column:
@@ -146,6 +147,6 @@ def csv_scan_directory(spark: SparkSession, folder: str, types: dict[str, str] |
     return reduce(DataFrame.unionByName, (bind_by_name(csv_text_scan(spark, files), types or RAW_TYPES, strict) for files in groups.values()))
 
 
-def csv_sink(df: DataFrame, path: str) -> None:
+def csv_sink(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Replace the CSV dataset at ``path``: a header row, no index column, text kept exactly."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", rows_per_file).csv(path)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the Parquet dataset at ``path`` with ``df``; tasks write in parallel."""
-    writer = df.write.mode("overwrite")
+def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None, rows_per_file: int = 0) -> None:
+    """Replace the Parquet dataset at ``path`` with ``df``; tasks write in parallel, ``rows_per_file`` at most to a file (0: any number)."""
+    writer = df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
