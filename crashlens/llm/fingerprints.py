@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
-from crashlens.llm.common import materialize, mix, text_bytes, text_slices
+from crashlens.llm.common import SLICE_BYTES, materialize, mix, text_bytes, text_slices
 from crashlens.llm.linking import link_groups
 
 #: Places of the walk that a fingerprint samples, 8 bits each.
@@ -24,16 +24,30 @@ BANDS, BAND_SAMPLES = 20, 5
 LEAST_LIKENESS = 0.8
 
 _BLOCK = 256  # steps of all walks taken between two clean-ups
+_FEW = 16  # so many walks or fewer are quicker one by one than together
 _SEED = 0xA24BAED4963EE407
 
 
-@lru_cache(maxsize=256)
+@lru_cache(maxsize=2048)
+def _packed_moves(block: int) -> np.ndarray:
+    at = np.arange(_BLOCK * 256, dtype=np.uint64) + np.uint64(block * _BLOCK * 256 + 1)
+    bits = (mix(at * np.uint64(_SEED)) >> np.uint64(63)).astype(np.uint8)
+    bits[::256] = 0
+    return np.packbits(bits)
+
+
 def _moves(block: int) -> np.ndarray:
     """For each step of a block and each character value, whether the walk moves on. Value 0, the end, holds it."""
-    at = np.arange(_BLOCK * 256, dtype=np.uint64) + np.uint64(block * _BLOCK * 256 + 1)
-    bits = (mix(at * np.uint64(_SEED)) >> np.uint64(63)).astype(np.int8).reshape(_BLOCK, 256)
-    bits[:, 0] = 0
-    return bits
+    return np.unpackbits(_packed_moves(block)).view(np.int8).reshape(_BLOCK, 256)
+
+
+def _walk_alone(values: bytes, pointer: int, moves: bytes) -> list[int]:
+    """Where one walk stands before each step of a block, and after the last one."""
+    track = [pointer]
+    for step in range(0, _BLOCK * 256, 256):
+        pointer += moves[step + values[pointer]]
+        track.append(pointer)
+    return track
 
 
 @lru_cache(maxsize=1)
@@ -84,14 +98,20 @@ def walk_fingerprints(texts: list[str]) -> np.ndarray:
     places = np.zeros(sampled.size, np.int64)
     pointers, left, stops = (ends - lengths)[order], steps[order], ends[order]
     walked = np.zeros(len(order), np.int64)  # steps before the end of the text
+    plain = b""
     for block in range(len(cuts) - 1):
         active = int(np.searchsorted(-left, -block * _BLOCK, "left"))
         pointers = pointers[:active]
-        moves = _moves(block)
-        track = np.empty((_BLOCK, active), np.int64)
-        for s in range(_BLOCK):
-            track[s] = pointers
-            pointers = pointers + moves[s].take(values.take(pointers))
+        if active <= _FEW:
+            plain, moves = plain or values.tobytes(), _moves(block).tobytes()
+            track = np.array([_walk_alone(plain, p, moves) for p in pointers.tolist()], np.int64).reshape(active, -1).T
+            track, pointers = track[:-1], track[-1]
+        else:
+            moves = _moves(block)
+            track = np.empty((_BLOCK, active), np.int64)
+            for s in range(_BLOCK):
+                track[s] = pointers
+                pointers = pointers + moves[s].take(values.take(pointers))
         walked[:active] += (track < stops[:active]).sum(axis=0)
         own = by_step[cuts[block] : cuts[block + 1]]
         places[own] = track[sampled[own] - block * _BLOCK, own // samples.shape[1]]
@@ -128,9 +148,11 @@ def add_fingerprints(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in text_slices(whole, *range(len(kept), len(kept) + len(texts))):
+            for batch in text_slices(whole, *range(len(kept), len(kept) + len(texts)), limit=2 * SLICE_BYTES):
                 columns = [c.fill_null("").to_pylist() for c in batch.columns[len(kept) :]]
-                prints = np.split(walk_fingerprints([t for c in columns for t in c]), len(columns))
+                at = {t: i for i, t in enumerate(dict.fromkeys(t for c in columns for t in c))}  # a text walks once, wherever it stands
+                walked = walk_fingerprints(list(at))
+                prints = [walked[[at[t] for t in c]] for c in columns]
                 made = dict(zip(texts.values(), prints, strict=True))
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.common import materialize
@@ -86,17 +86,18 @@ def link_groups(
        ``prepare`` gets the rows of a block and returns a function of a row and an array of rows
        that tells which of them it is linked to. Pairs are compared inside the task, and only links that join groups leave it.
     """
-    popular = members.groupBy("node").agg(F.sum("n").alias("popular"))
-    hubs = members.join(popular, "node").groupBy("bucket").agg(F.max(F.struct("popular", "node")).alias("hub"))
-    hubs = materialize(hubs.select("bucket", F.col("hub.node").alias("hub")), "hubs")
-    pairs = members.join(hubs, "bucket").where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+    of_node, of_bucket = Window.partitionBy("node"), Window.partitionBy("bucket")
+    members = members.select("bucket", "node", F.sum("n").over(of_node).alias("popular"))
+    members = members.select("bucket", "node", F.max(F.struct("popular", "node")).over(of_bucket)["node"].alias("hub"))
+    members = materialize(members, "hubs")
+    pairs = members.where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
     links = materialize(confirm(pairs.distinct()).select("a", "b"), "links")
     roots = connected(links)
 
-    grouped = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-    held = grouped.groupBy("bucket", "root").agg(F.count("*").alias("held"))
-    largest = held.groupBy("bucket").agg(F.max(F.struct("held", "root")).alias("most"), F.count("*").alias("groups")).where("groups > 1")
-    split = grouped.join(largest.select("bucket", F.col("most.root").alias("largest")), "bucket").join(hubs, "bucket")
+    grouped = members.join(roots, "node", "left").select("bucket", "node", "hub", F.coalesce("root", "node").alias("root"))
+    grouped = grouped.withColumn("held", F.count("*").over(Window.partitionBy("bucket", "root")))
+    groups = [F.max(F.struct("held", "root")).over(of_bucket)["root"].alias("largest"), (F.min("root").over(of_bucket) < F.max("root").over(of_bucket)).alias("several")]
+    split = materialize(grouped.select("bucket", "node", "hub", "root", *groups).where("several").drop("several"), "several")
     details = describe(split.select("node", "hub").distinct())
     split = materialize(split.join(details, ["node", "hub"]).join(sketches, "node"), "split")
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum(F.length("detail")) / BLOCK_BYTES))
