@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from crashlens.session import new_run_folder
+
 
 def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None, rows_per_file: int = 0) -> None:
     """Replace the Parquet dataset at ``path`` with ``df``; tasks write in parallel, ``rows_per_file`` at most to a file (0: any number)."""
@@ -14,8 +16,11 @@ def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 
 def compact_output(df: DataFrame, files: int = 1) -> DataFrame:
-    """Shuffle ``df`` into ``files`` partitions so that a sink writes that many data files.
+    """``df`` in ``files`` partitions, so that a sink writes that many data files.
 
-    The upstream plan stays parallel; only the final write runs in ``files`` tasks.
+    All tasks compute their rows and write them as compressed columns to a fresh folder in the cluster's shared
+    storage. Only those columns, a fraction of the size of shuffled rows, are read by the ``files`` last tasks.
     """
-    return df.repartition(files)
+    folder = new_run_folder(df.sparkSession, "parts")
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).coalesce(files)

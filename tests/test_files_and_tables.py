@@ -93,6 +93,18 @@ def test_compact_output_writes_one_file(spark):
     assert spark.read.parquet(ws.path("one")).count() == len(ODD_STREETS)
 
 
+def test_the_task_of_a_single_file_reads_columns(spark):
+    """Rows are not shuffled to the task that writes the file; without rows there is still one file."""
+    ws = new_workspace(spark, "t_compact_columns")
+    cleaned = cleaning.clean_crashes(_odd_feed(spark)).repartition(5)
+    for name, rows in {"some": cleaned, "none": cleaned.where("collision_id < 0")}.items():
+        single = compact_output(rows, 1)
+        assert "Exchange" not in single._jdf.queryExecution().toString()
+        parquet_sink(single, ws.path(name))
+        assert len(glob.glob(ws.path(name).replace("file:", "") + "/*.parquet")) == 1
+        assert sorted(spark.read.parquet(ws.path(name)).collect()) == sorted(rows.collect())
+
+
 def test_warehouse_layout_and_partition_pruning(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     ws = new_workspace(spark, "t_wh")
