@@ -23,9 +23,10 @@ CLASSES = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 14, 16, 20, 24, 32, 48, 64, 128, 256,
 SLACK = 0.04
 #: Shorter pieces are never cut.
 LEAST_CUT = 64
-#: Rows of a class are split into groups of about this many, each packed on its own.
-GROUP_PIECES = 20_000
-MEMO_STRINGS = 500_000
+#: Pieces of a class are split into groups of about this many pieces or filled sequences, each packed on its own.
+GROUP_PIECES, GROUP_SEQUENCES = 20_000, 1000
+#: Strings whose ids a task remembers. Common ones return soon after the memory is emptied, so more would cost room and save little time.
+MEMO_STRINGS = 100_000
 
 
 # A word of Latin letters and the sign after it. Such words the tokenizer only lower-cases.
@@ -170,8 +171,9 @@ def pack_pieces(pieces: DataFrame) -> DataFrame:
     only its last one can stay short. Repeated rows are packed as often as they come.
     """
     pieces = materialize(pieces, "pieces")
-    # A class holds at most as many groups as its pieces over GROUP_PIECES, rounded up.
-    groups = pieces.groupBy("slots").agg(F.ceil(F.count("*") / GROUP_PIECES).alias("groups"))
+    # A group of long pieces has fewer of them, so that the ids it brings together take some 16 MB.
+    most = F.least(F.lit(GROUP_PIECES), GROUP_SEQUENCES * F.col("slots"))
+    groups = pieces.groupBy("slots").agg(F.count("*").alias("n")).select("slots", F.ceil(F.col("n") / most).alias("groups"))
     tie = F.xxhash64("doc_id", "start", "ids_crc32")
     dealt = pieces.join(F.broadcast(groups), "slots").withColumn("tie", tie)  # one row a class, at most the capacity
     dealt = dealt.withColumn("group", F.pmod("tie", "groups"))
