@@ -25,8 +25,8 @@ SLACK = 0.04
 LEAST_CUT = 64
 #: Pieces of a class are split into groups of about this many pieces or filled sequences, each packed on its own.
 GROUP_PIECES, GROUP_SEQUENCES = 20_000, 1000
-#: Strings whose ids a task remembers. Common ones return soon after the memory is emptied, so more would cost room and save little time.
-MEMO_STRINGS = 100_000
+#: Strings whose ids a task remembers. Beyond that it keeps those of the texts at hand, most of which are common.
+MEMO_STRINGS = 300_000
 
 
 # A word of Latin letters and the sign after it. Such words the tokenizer only lower-cases.
@@ -45,19 +45,22 @@ class _Ids(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
-        self.model, self.words = self.tokenizer.model, {}
+        self.model = self.tokenizer.model
 
     def _word(self, word: str) -> bytes:
-        if word not in self.words:
+        known = self.get(word)
+        if known is None:
             written = word if word.isascii() else word.encode().decode("latin-1").translate(_WRITTEN)
             ids = [t.id for t in self.model.tokenize(written)]
-            self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
-        return self.words[word]
+            self[word] = known = struct.pack(f"<{len(ids)}I", *ids)
+        return known
 
     def _add(self, strings: list[str]) -> None:
         others = []
         for s in strings:
-            if plain := _PLAIN.fullmatch(s):
+            if s.isascii() and s.isalpha():
+                self[s] = self._word(s.lower())
+            elif plain := _PLAIN.fullmatch(s):
                 self[s] = self._word(plain[1].lower()) + (self._word(plain[2]) if plain[2] else b"")
             else:
                 others.append(s)
@@ -87,10 +90,11 @@ class _Ids(dict):
         dense = flat[~space]
         places = np.r_[np.flatnonzero(cut[~space]), len(dense)].astype(np.int64)
         coded = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(places), pa.py_buffer(dense)).dictionary_encode()
-        strings = coded.dictionary.to_pylist()
+        strings = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
         if len(self) > MEMO_STRINGS:
+            kept = {s: self[s] for s in strings if s in self}
             self.clear()
-            self.words.clear()
+            self.update(kept)
         self._add([s for s in strings if s not in self])
         known = [self[s] for s in strings]
         ids, sizes = np.frombuffer(b"".join(known), "<u4"), np.array([len(k) // 4 for k in known], np.int64)
