@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-# An optional sign and digits, then an optional fraction; group 1 is the integer part.
+# An optional sign and digits, the integer part, then an optional fraction.
 SIGNED_DECIMAL_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 
 
@@ -32,5 +32,5 @@ def lenient_integer(c: Column | str, to: str = "int", source_type: DataType | No
         return c.try_cast(to)
     if source_type is not None and not isinstance(source_type, StringType):
         c = c.cast("string")
-    digits = F.regexp_extract(F.trim(c), SIGNED_DECIMAL_PATTERN, 1)
-    return F.when(digits != "", digits).try_cast(to)
+    text = F.trim(c)
+    return F.when(text.rlike(SIGNED_DECIMAL_PATTERN), F.substring_index(text, ".", 1)).try_cast(to)

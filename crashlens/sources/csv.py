@@ -29,8 +29,8 @@ CSV_WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
 }
-#: Rows that a written CSV file holds at most.
-ROWS_PER_FILE = 1_000_000
+#: Rows that a written CSV file holds at most. One task reads a file, so small files keep all cores busy.
+ROWS_PER_FILE = 100_000
 
 
 def _typed(column: str, kind: str) -> Column:

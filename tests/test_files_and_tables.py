@@ -137,3 +137,10 @@ def test_files_with_different_column_orders_are_read_by_their_own_headers(spark)
         os.rename(src, f"{folder}/{name}.csv")
     twice = csv_scan_typed(spark, f"{folder}/a.csv")
     assert sorted(csv_scan_directory(spark, folder).collect(), key=str) == sorted(twice.union(twice).collect(), key=str)
+
+
+def test_large_tables_become_many_csv_files(spark, tmp_path):
+    """One task reads a CSV file, so a table in one partition still has to give several."""
+    csv_sink(spark.range(0, 250_000, 1, 1), f"{tmp_path}/rows")
+    assert len(list((tmp_path / "rows").glob("*.csv"))) == 3
+    assert spark.read.option("header", "true").csv(f"{tmp_path}/rows").distinct().count() == 250_000
