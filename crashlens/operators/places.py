@@ -1,12 +1,14 @@
-"""Nearest places on the sphere, found through a tree of grid cells.
+"""Nearest places on the sphere, found through the bounding boxes of groups of neighbours.
 
 Places are points of the unit sphere in three dimensions, so neither the poles nor the date line need care and
-straight-line distance orders them as distance along the surface does.  Each level of the tree splits a cell's
-edges in eight, down to cells of under a metre: a dense cell is split, never compared whole.
+straight-line distance orders them as distance along the surface does.  Groups hold equally many places however
+dense these lie, and a search only looks into groups whose box is near enough.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,11 +16,13 @@ from crashlens.functions.numbers import lenient_integer
 from crashlens.functions.text import empty_to_null, title_case
 
 EARTH_RADIUS_M = 6_371_000.0
-LEVELS = 8
+#: Places and searches are handled in groups of two to these powers.
+PLACE_BITS, SEARCH_BITS = 8, 10
 #: Places at most this much farther than the nearest one count as equally near.
 TIE_M = 0.001
 
-_CELL, _POINT = ["cx", "cy", "cz"], ["x", "y", "z"]
+_POINT, _LOW, _HIGH = ["x", "y", "z"], ["x0", "y0", "z0"], ["x1", "y1", "z1"]
+_SLACK = 2 * TIE_M / EARTH_RADIUS_M
 _DECIMAL = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\s*$"
 
 
@@ -39,11 +43,6 @@ def crash_places(raw: DataFrame, *keep: Column) -> DataFrame:
     return rows.select(*kept, *(p.alias(n) for p, n in zip(point, _POINT, strict=True)))
 
 
-def _cells(level: int | Column) -> list[Column]:
-    """The cell of a point at a level. Edges are halved three times a level, which numbers do without rounding."""
-    return [F.floor((F.col(p) + 1) * F.pow(F.lit(2.0), 3 * F.lit(level) - 1)).cast("int").alias(c) for p, c in zip(_POINT, _CELL, strict=True)]
-
-
 def _apart(a: list[Column], b: list[Column]) -> Column:
     return F.sqrt(sum(((p - q) * (p - q) for p, q in zip(a, b, strict=True)), F.lit(0.0)))
 
@@ -52,69 +51,78 @@ def _metres(chord: Column) -> Column:
     return 2 * EARTH_RADIUS_M * F.asin(F.least(chord / 2, F.lit(1.0)))
 
 
-def searchable_places(placed: DataFrame) -> DataFrame:
-    """Places with an area, once for each ``scope`` that a search can be limited to: anywhere, their borough, their ZIP code.
+def _between(low: list[Column], high: list[Column]) -> tuple[Column, Column]:
+    """The least and the greatest distance that a point between ``low`` and ``high`` can have from one in the row's box."""
+    ends = [(F.col(a), F.col(b)) for a, b in zip(_LOW, _HIGH, strict=True)]
+    gaps = [F.greatest(a - q, p - b, F.lit(0.0)) for p, q, (a, b) in zip(low, high, ends, strict=True)]
+    spans = [F.greatest(b - p, q - a) for p, q, (a, b) in zip(low, high, ends, strict=True)]
+    return F.sqrt(sum((g * g for g in gaps), F.lit(0.0))), F.sqrt(sum((s * s for s in spans), F.lit(0.0)))
+
+
+def _spread_bits(c: Column) -> Column:
+    """The low 32 bits of a number, each followed by a free bit."""
+    for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F), (2, 0x3333333333333333), (1, 0x5555555555555555)):
+        c = c.bitwiseOR(F.shiftleft(c, shift)).bitwiseAND(F.lit(mask))
+    return c
 
-    Of places at one point only the area that wins ties is kept.
+
+def neighbour_groups(points: DataFrame, name: str, bits: int, *first: str) -> DataFrame:
+    """Number groups of 2 ** ``bits`` neighbouring points in the column ``name``, sorted by the columns ``first`` before their place.
+
+    Latitude and longitude take turns in the bits of the sort key, so points that follow each other are mostly close.
     """
-    scopes = F.array(F.lit(""), F.concat(F.lit("b"), "borough"), F.concat(F.lit("z"), F.col("zip_code").cast("string")))
-    rows = placed.select(F.explode(scopes).alias("scope"), *_POINT, F.struct("zip_code", "borough").alias("area"))
-    return rows.groupBy("scope", *_POINT).agg(F.min("area").alias("area")).select("*", *_cells(LEVELS))
+    lat, lon = F.asin(F.greatest(F.least("z", F.lit(1.0)), F.lit(-1.0))) / math.pi + 0.5, F.atan2("y", "x") / (2 * math.pi) + 0.5
+    north, east = (_spread_bits(F.floor(share * (2**31 - 1)).cast("long")) for share in (lat, lon))
+    keyed = points.withColumn("key", F.shiftleft(north, 1).bitwiseOR(east))
+    ordered = keyed.repartitionByRange(*first, "key").sortWithinPartitions(*first, "key").drop("key")
+    return ordered.withColumn(name, F.shiftright(F.monotonically_increasing_id(), bits))  # the id counts the rows of each partition
+
+
+def _ends(low: list[str], high: list[str]) -> list[Column]:
+    return [F.min(p).alias(a) for p, a in zip(low, _LOW, strict=True)] + [F.max(p).alias(b) for p, b in zip(high, _HIGH, strict=True)]
 
 
-def place_tree(places: DataFrame) -> DataFrame:
-    """The occupied cells of all levels, each with one of its places as ``sample``."""
-    finest = places.groupBy("scope", *_CELL).agg(F.min(F.struct(*_POINT)).alias("sample"))
-    level = F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("level")
-    leveled = finest.select("scope", "sample", level, *_CELL)
-    shifted = [F.floor(F.col(c) / F.pow(F.lit(8), LEVELS - F.col("level"))).cast("int").alias(c) for c in _CELL]
-    return leveled.select("scope", "sample", "level", *shifted).groupBy("scope", "level", *_CELL).agg(F.min("sample").alias("sample"))
+def place_boxes(known: DataFrame) -> DataFrame:
+    """The bounding box of each group of places, and the scopes of searches that find a place there."""
+    areas = known.groupBy("box", "borough", "zip_code").agg(*_ends(_POINT, _POINT))
+    scopes = F.array_union(F.collect_set(F.concat(F.lit("b"), "borough")), F.collect_set(F.concat(F.lit("z"), F.col("zip_code").cast("string"))))
+    return areas.groupBy("box").agg(*_ends(_LOW, _HIGH), F.concat(F.array(F.lit("")), scopes).alias("scopes"))
 
 
-def search_starts(points: DataFrame, tree: DataFrame) -> DataFrame:
-    """Where the search of each distinct (scope, x, y, z) starts: the cells around it, at the level that fits its first ``reach``.
+def boxes_around(searches: DataFrame, boxes: DataFrame) -> DataFrame:
+    """For each group of searches, the boxes that can hold the nearest place of one of them.
 
-    The samples of all cells that hold the point give the reach: some place is that near.
-    Points whose scope has no place at all are left out.
+    Compares all groups with all boxes, which are far fewer than searches and places.
     """
-    held = points.distinct().withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS)))).select("scope", *_POINT, "level", *_cells(F.col("level")))
-    near = held.join(tree, ["scope", "level", *_CELL])
-    reach = F.min(_apart([F.col(p) for p in _POINT], [F.col(f"sample.{p}") for p in _POINT])).alias("reach")
-    found = near.groupBy("scope", *_POINT).agg(reach)
-    level = F.when(F.col("reach") > 0, F.floor(F.log2(2 / F.col("reach")) / 3)).otherwise(LEVELS)
-    found = found.withColumn("level", F.least(F.greatest(level, F.lit(0)), F.lit(LEVELS)).cast("int"))
-    scale, most = F.pow(F.lit(2.0), 3 * F.col("level") - 1), F.col("reach") + 1e-9
-    for p, c in zip(_POINT, _CELL, strict=True):  # the reach is no longer than an edge, so two or three cells an axis
-        ends = [F.floor((F.col(p) + side * most + 1) * scale).cast("int") for side in (-1, 1)]
-        found = found.withColumn(c, F.explode(F.sequence(*ends)))
-    return found
-
-
-def nearest_areas(starts: DataFrame, tree: DataFrame, places: DataFrame) -> DataFrame:
-    """The area of the nearest place for each point of :func:`search_starts`, and its distance along the surface.
-
-    Level by level, cells are replaced by the occupied cells inside them. Their samples shorten the reach, and cells
-    that lie wholly beyond it are left out, so a few cells a point remain however many places there are.
+    low, high = [f"from_{p}" for p in _POINT], [f"to_{p}" for p in _POINT]
+    ends = [F.min(p).alias(a) for p, a in zip(_POINT, low, strict=True)] + [F.max(p).alias(b) for p, b in zip(_POINT, high, strict=True)]
+    groups = searches.groupBy("scope", "search_group").agg(*ends)
+    boxes = boxes.repartition(32)
+    least, most = _between([F.col(c) for c in low], [F.col(c) for c in high])
+    in_scope = F.expr("array_contains(scopes, scope)")
+    reach = boxes.join(F.broadcast(groups), in_scope).groupBy(*groups.columns).agg(F.min(most).alias("reach"))
+    near = boxes.join(F.broadcast(reach), in_scope & (least <= F.col("reach") + _SLACK))
+    return near.select("scope", "search_group", "box", *_LOW, *_HIGH)
+
+
+def nearest_areas(searches: DataFrame, around: DataFrame, known: DataFrame) -> DataFrame:
+    """The area of the nearest place for each search (scope, x, y, z), and its distance along the surface.
+
+    The nearest place in the closest box gives the reach; then all boxes within it are searched.
+    Searches whose scope has no place at all are left out.
     """
-    slack = 2 * TIE_M / EARTH_RADIUS_M
-    point, query = [F.col(p) for p in _POINT], Window.partitionBy("scope", *_POINT)
-    columns = ["scope", *_POINT, "reach", *_CELL]
-    frontier = starts.where("level = 0").select(columns)
-    for level in range(1, LEVELS + 1):
-        parents = [F.floor(F.col(c) / 8).cast("int").alias(f"p{c}") for c in _CELL]
-        inside = tree.where(F.col("level") == level).select("scope", "sample", *_CELL, *parents)
-        rows = frontier.withColumnsRenamed({c: f"p{c}" for c in _CELL}).join(inside, ["scope", *(f"p{c}" for c in _CELL)])
-        edge = 2.0 ** (1 - 3 * level)
-        low = [F.col(c) * edge - 1 for c in _CELL]
-        closest = [F.greatest(a, F.least(p, a + edge)) for a, p in zip(low, point, strict=True)]
-        sampled = F.min(_apart(point, [F.col(f"sample.{p}") for p in _POINT])).over(query)
-        rows = rows.withColumn("reach", F.least("reach", sampled)).where(_apart(point, closest) <= F.col("reach") + slack)
-        frontier = rows.select(columns).union(starts.where(F.col("level") == level).select(columns))
-    there = places.select("scope", *_CELL, F.struct(*_POINT).alias("place"), "area")
-    found = frontier.join(there, ["scope", *_CELL])
-    found = found.withColumn("distance_m", _metres(_apart(point, [F.col(f"place.{p}") for p in _POINT])))
-    found = found.withColumn("nearest_m", F.min("distance_m").over(query)).where(F.col("distance_m") <= F.col("nearest_m") + TIE_M)
-    return found.groupBy("scope", *_POINT).agg(F.min("area").alias("area"), F.min("nearest_m").alias("distance_m"))
+    point, keys = [F.col(p) for p in _POINT], ["scope", *_POINT]
+    places = known.select("box", F.struct(*_POINT).alias("place"), F.struct("zip_code", "borough").alias("area"))
+    own = F.expr("scope = '' OR scope = concat('b', area.borough) OR scope = concat('z', CAST(area.zip_code AS STRING))")
+    apart = _apart(point, [F.col(f"place.{p}") for p in _POINT])
+
+    least, most = _between(point, point)
+    first = searches.join(around, ["scope", "search_group"]).groupBy(*keys, "search_group").agg(F.min_by("box", least + most).alias("box"))
+    reached = first.join(places, "box").where(own).groupBy(*keys, "search_group").agg(F.min(apart).alias("reach"))
+    visits = reached.join(around, ["scope", "search_group"]).where(least <= F.col("reach") + _SLACK).select(*keys, "reach", "box")
+    found = visits.join(places, "box").where(own & (apart <= F.col("reach") + _SLACK)).select(*keys, "area", _metres(apart).alias("distance_m"))
+    found = found.withColumn("nearest_m", F.min("distance_m").over(Window.partitionBy(*keys))).where(F.col("distance_m") <= F.col("nearest_m") + TIE_M)
+    return found.groupBy(*keys).agg(F.min("area").alias("area"), F.min("nearest_m").alias("distance_m"))
 
 
 def search_scope() -> Column:

@@ -24,11 +24,12 @@ def locate_unplaced_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     crashes = written(places.crash_places(raw_crashes(spark, data_dir)), "places")
     has_area = F.col("borough").isNotNull() & F.col("zip_code").isNotNull()
-    known = written(places.searchable_places(crashes.where(has_area)), "known_places")
-    tree = written(places.place_tree(known), "place_tree")
+    placed = crashes.where(has_area).select("x", "y", "z", "borough", "zip_code").distinct()
+    known = written(places.neighbour_groups(placed, "box", places.PLACE_BITS), "known_places")
     unplaced = crashes.where(~has_area).withColumn("scope", places.search_scope())
-    starts = written(places.search_starts(unplaced.select("scope", "x", "y", "z"), tree), "search_starts")
-    areas = places.nearest_areas(starts, tree, known)
+    searches = written(places.neighbour_groups(unplaced.select("scope", "x", "y", "z").distinct(), "search_group", places.SEARCH_BITS, "scope"), "searches")
+    boxes = written(places.place_boxes(known), "boxes")
+    areas = places.nearest_areas(searches, written(places.boxes_around(searches, boxes), "boxes_around"), known)
     return unplaced.drop("borough", "zip_code").join(areas, ["scope", "x", "y", "z"]).select("collision_id", "area.borough", "area.zip_code", "distance_m")
 
 

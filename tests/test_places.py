@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 
 import duckdb
+import numpy as np
+from pyspark.sql import functions as F
 
+from crashlens.operators import places as search
 from crashlens.plans import places
 from tests.fixtures import crash, raw_rows
 
@@ -39,6 +42,21 @@ def test_points_all_over_the_sphere(spark, tmp_path):
     _assert_all_pairs(str(tmp_path), found)
 
 
+def test_searches_among_many_boxes(spark):
+    """2,000 searches among 10,000 places in boxes of 16, against all distances."""
+    points = spark.range(12_000).select("id", F.radians(40 + F.rand(1)).alias("lat"), F.radians(F.rand(2) - 74).alias("lon"))
+    points = points.selectExpr("id", "cos(lat) * cos(lon) AS x", "cos(lat) * sin(lon) AS y", "sin(lat) AS z", "'' AS scope", "'Bronx' AS borough", "10451 AS zip_code").cache()
+    known = search.neighbour_groups(points.where("id < 10000").drop("id", "scope"), "box", 4).cache()
+    searches = search.neighbour_groups(points.where("id >= 10000").select("scope", "x", "y", "z"), "search_group", 4, "scope").cache()
+    around = search.boxes_around(searches, search.place_boxes(known)).cache()
+    groups, boxes = (df.select(c).distinct().count() for df, c in ((searches, "search_group"), (known, "box")))
+    assert boxes >= 625 and around.count() < groups * boxes / 4
+    found = search.nearest_areas(searches, around, known).select("x", "y", "z", "distance_m").toPandas().to_numpy()
+    places_at = known.select("x", "y", "z").toPandas().to_numpy()
+    nearest = [np.sqrt(((places_at - row[:3]) ** 2).sum(axis=1).min()) * search.EARTH_RADIUS_M for row in found]
+    assert len(found) == 2_000 and np.allclose(nearest, found[:, 3], atol=1e-3)
+
+
 def test_without_any_placed_crash(spark, tmp_path):
     raw_rows(spark, [crash(1, borough=None, latitude="1", longitude="1")]).write.parquet(f"{tmp_path}/crash_records.parquet")
     assert places.locate_unplaced_crashes(spark, str(tmp_path)).count() == 0
